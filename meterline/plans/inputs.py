@@ -73,9 +73,9 @@ def zones_after_zone_job(spark: SparkSession, folder: str) -> ZoneTables:
     return ZoneTables(zones, boroughs)
 
 
-def zone_tables(spark: SparkSession, folder: str) -> ZoneTables:
+def zone_tables(spark: SparkSession, folder: str, after_zone_job: ZoneTables | None = None) -> ZoneTables:
     """The zone dimension as a fresh load run leaves it: zones job, then lookup job."""
-    first = zones_after_zone_job(spark, folder)
+    first = after_zone_job or zones_after_zone_job(spark, folder)
     zones, boroughs = dimensions.load_lookup(first.zones, first.boroughs, zone_lookup(spark, folder))
     return ZoneTables(zones, boroughs)
 

@@ -54,7 +54,7 @@ def store_for(spark: SparkSession, folder: str) -> Store:
         if hit is not None:
             return hit
         zone_job = _checkpointed(inputs.zones_after_zone_job(spark, folder))
-        zones = _checkpointed(inputs.zone_tables(spark, folder))
+        zones = _checkpointed(inputs.zone_tables(spark, folder, after_zone_job=zone_job))
         target = run_folder(spark, "meterline-store")
         listing = bounded_broadcast(zones.listing())
         run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, target)
