@@ -396,3 +396,39 @@ def speed_by_hour(trips: DataFrame, start=None, end=None) -> DataFrame:
 def rank_rows(df: DataFrame, *order) -> DataFrame:
     """Number rows 1.. in the given order (for small, already-reduced results)."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def dashboard_window(trips: DataFrame, listing: DataFrame, start=None, end=None) -> DataFrame:
+    """Hourly demand and by-zone demand of one window from one scan and one shuffle.
+
+    Grouping sets aggregate the windowed trips by hour and by pickup zone in the
+    same pass; zone rows then meet the zone dimension.
+    """
+    rows = windowed(trips, start, end).select("pickup_hour", "pu_location_id", "fare_amount", "tip_pct")
+    both = rows.groupingSets([["pickup_hour"], ["pu_location_id"]], "pickup_hour", "pu_location_id").agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("trips"),
+        mean_of("fare_amount").alias("average_fare"),
+        mean_of("tip_pct").alias("average_tip_percent"),
+    )
+    hours = both.filter(F.col("_g") == 1).select(
+        F.lit("hour").alias("kind"),
+        F.col("pickup_hour").cast("int").alias("hour_or_zone"),
+        F.lit(None).cast("string").alias("zone"),
+        F.lit(None).cast("string").alias("borough"),
+        "trips",
+        "average_fare",
+        "average_tip_percent",
+    )
+    z = bounded_broadcast(listing.select("location_id", "zone", "borough"))
+    per_zone = both.filter(F.col("_g") == 2)
+    zones = per_zone.join(z, per_zone["pu_location_id"] == z["location_id"], "inner").select(
+        F.lit("zone").alias("kind"),
+        F.col("location_id").cast("int").alias("hour_or_zone"),
+        "zone",
+        "borough",
+        "trips",
+        "average_fare",
+        "average_tip_percent",
+    )
+    return hours.unionByName(zones).orderBy("kind", F.desc("trips"), "hour_or_zone")

@@ -8,11 +8,13 @@ dashboard starts with: no time window, metric `trips`, top 50 flows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.constants import TRIP_FACT_COLUMNS
-from meterline.operators import analytics, audit, geometry, validation
+from meterline.operators import analytics, audit, geometry, insights, validation
 from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
@@ -235,3 +237,117 @@ def load_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run zones, lookup and trips into a new store and report the rows of each stored table."""
     return load.run_full_load(spark, folder, run_folder(spark, "meterline-full-load"))
+
+
+def _window_tables(spark: SparkSession, folder: str, start=None, end=None):
+    s = store_for(spark, folder)
+    trips = s.trips()
+    return s, analytics.hourly_demand(trips, start, end), analytics.by_zone(trips, s.listing(), start, end)
+
+
+def _flows50(spark: SparkSession, folder: str) -> DataFrame:
+    return flows(spark, folder, 50)
+
+
+def top_zones_by_metric(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
+    _, _, zones = _window_tables(spark, folder, start, end)
+    return insights.top_zones_by_metric(zones, metric)
+
+
+def insight_peak_hour(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return insights.peak_hour(hourly_demand(spark, folder, start, end))
+
+
+def insight_top_zone(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return insights.top_zone(by_zone(spark, folder, start, end))
+
+
+def insight_corridor(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.corridor(_flows50(spark, folder))
+
+
+def insight_concentration(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return insights.concentration(by_zone(spark, folder, start, end))
+
+
+def insight_cards(spark: SparkSession, folder: str, start=None, end=None, show_flows: bool = True) -> DataFrame:
+    _, hourly, zones = _window_tables(spark, folder, start, end)
+    return insights.insight_cards(hourly, zones, _flows50(spark, folder), show_flows)
+
+
+def choropleth_values(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
+    s, _, zones = _window_tables(spark, folder, start, end)
+    polygons = geometry.zones_with_geometry(s.zones.listing_with_geometry())
+    return insights.choropleth_values(polygons, zones, metric)
+
+
+def choropleth_scale(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
+    s, _, zones = _window_tables(spark, folder, start, end)
+    polygons = geometry.zones_with_geometry(s.zones.listing_with_geometry())
+    return insights.choropleth_scale(polygons, zones, metric)
+
+
+def legend_bins(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
+    _, _, zones = _window_tables(spark, folder, start, end)
+    return insights.legend_bins(zones, metric)
+
+
+def metric_format(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    _, _, zones = _window_tables(spark, folder, start, end)
+    return insights.metric_format(zones)
+
+
+def flow_style(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.flow_style(_flows50(spark, folder))
+
+
+def flow_arcs(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.flow_arcs(_flows50(spark, folder))
+
+
+def window_presets(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.window_presets(data_range(spark, folder))
+
+
+def dashboard_window(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Hourly and by-zone figures of one window from a single pass over the windowed trips."""
+    s = store_for(spark, folder)
+    return analytics.dashboard_window(s.trips(), s.listing(), start, end)
+
+
+def hourly_json(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return insights.json_rows(hourly_demand(spark, folder, start, end), "pickup_hour").orderBy("pickup_hour")
+
+
+def _export(spark: SparkSession, result: DataFrame, order, name: str) -> DataFrame:
+    lines = insights.csv_lines(result, order)
+    insights.write_lines(lines, os.path.join(run_folder(spark, "meterline-export"), name))
+    return lines
+
+
+def export_hourly_csv(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    result = hourly_demand(spark, folder, start, end)
+    return _export(spark, result, [F.asc("pickup_hour")], "hourly_demand.csv")
+
+
+def export_zones_csv(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    result = by_zone(spark, folder, start, end)
+    return _export(spark, result, [F.desc("trips"), F.asc("location_id")], "zones.csv")
+
+
+def export_top_zones_csv(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
+    zones = by_zone(spark, folder, start, end)
+    top = insights.top_zones_by_metric(zones, metric).select("rank", F.col("location_id").alias("_id"))
+    result = top.join(zones, top["_id"] == zones["location_id"]).select("rank", *zones.columns)
+    ordered = insights.csv_lines(result, [F.asc("rank")])
+    header_fix = ordered.select(
+        "line_no",
+        F.when(F.col("line_no") == 1, F.lit(",".join(zones.columns))).otherwise(F.regexp_replace("line", r"^[^,]*,", "")).alias("line"),
+    )
+    insights.write_lines(header_fix, os.path.join(run_folder(spark, "meterline-export"), "top_zones.csv"))
+    return header_fix
+
+
+def export_flows_csv(spark: SparkSession, folder: str) -> DataFrame:
+    result = _flows50(spark, folder)
+    return _export(spark, result, [F.desc("trips"), F.asc("pu_location_id"), F.asc("do_location_id")], "flows.csv")
