@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.constants import TRIP_FACT_COLUMNS
-from meterline.operators import analytics, audit, geometry, insights, validation
+from meterline.operators import analytics, approximate, audit, geometry, insights, validation
 from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
@@ -351,3 +351,26 @@ def export_top_zones_csv(spark: SparkSession, folder: str, start=None, end=None,
 def export_flows_csv(spark: SparkSession, folder: str) -> DataFrame:
     result = _flows50(spark, folder)
     return _export(spark, result, [F.desc("trips"), F.asc("pu_location_id"), F.asc("do_location_id")], "flows.csv")
+
+
+def fare_quantiles_by_hour(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return approximate.fare_quantiles_by_hour(store_for(spark, folder).trips(), start, end)
+
+
+def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    s = store_for(spark, folder)
+    return approximate.approx_distinct_destinations(s.trips(), s.listing())
+
+
+def approx_top_flows(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
+    return approximate.approx_top_flows(store_for(spark, folder).trips(), top)
+
+
+def sampled_hourly_demand(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    return approximate.sampled_hourly_demand(store_for(spark, folder).trips(), fraction, seed)
+
+
+def ingest_chunk_dedup_parity(spark: SparkSession, folder: str, chunk_rows: int = 50_000) -> DataFrame:
+    """Audit of the trip ingest with duplicates removed only within row chunks of each file."""
+    s = store_for(spark, folder)
+    return approximate.chunked_audit(inputs.trip_records_with_row_ids(spark, folder), chunk_rows, s.listing())
