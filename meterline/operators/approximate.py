@@ -29,13 +29,25 @@ def fare_quantiles_by_hour(trips: DataFrame, start=None, end=None, accuracy: int
     )
 
 
-def approx_distinct_destinations(trips: DataFrame, listing: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pickup zone of the dimension: trips and the estimated number of distinct dropoff zones."""
-    agg = (
-        trips.filter(F.col("pu_location_id").isNotNull())
-        .groupBy("pu_location_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct("do_location_id", rsd).alias("distinct_destinations"))
-    )
+def approx_distinct_destinations(trips: DataFrame, listing: DataFrame, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
+    """Per pickup zone of the dimension: trips and the number of distinct dropoff zones.
+
+    method "pairs" (default) first reduces trips to distinct (pickup, dropoff)
+    pairs, a key space bounded by zones squared and combined map-side, then
+    counts pairs per pickup zone: exact, at the cost of a sketch. Method
+    "sketch" uses HyperLogLog++ with relative error `rsd`, for keys without
+    such a bound; it can be off by one on very small counts.
+    """
+    known = trips.filter(F.col("pu_location_id").isNotNull())
+    if method == "sketch":
+        agg = known.groupBy("pu_location_id").agg(
+            F.count(F.lit(1)).alias("trips"), F.approx_count_distinct("do_location_id", rsd).alias("distinct_destinations")
+        )
+    else:
+        pairs = known.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("n"))
+        agg = pairs.groupBy("pu_location_id").agg(
+            F.sum("n").cast("long").alias("trips"), F.count("do_location_id").cast("long").alias("distinct_destinations")
+        )
     ids = bounded_broadcast(listing.select(F.col("location_id").alias("_id")))
     return (
         agg.join(ids, agg["pu_location_id"] == ids["_id"], "left_semi")

@@ -205,8 +205,9 @@ def exact_fixed(x: Column, digits: int) -> Column:
     n = (ax * F.pow(F.lit(2.0), k)).cast(T.DecimalType(38, 0))
     two_k = F.pow(F.lit(2.0), k).cast(T.DecimalType(38, 0))
     half = F.pow(F.lit(2.0), k - 1).cast(T.DecimalType(38, 0))
-    q = ((n * F.lit(10 ** digits).cast(T.DecimalType(38, 0)) + half) / two_k).cast(T.DecimalType(38, 6))
-    q = F.floor(q).cast("long")
+    num = n * F.lit(10 ** digits).cast(T.DecimalType(38, 0)) + half
+    # Exact integer division: subtract the remainder first, so the quotient needs no rounding.
+    q = ((num - F.pmod(num, two_k)) / two_k).cast("long")
     small = ax < F.lit(1e-9)
     q = F.when(small, F.lit(0).cast("long")).otherwise(q)
     whole = F.floor(q / F.lit(10 ** digits)).cast("long").cast("string")
@@ -277,8 +278,9 @@ def flow_arcs(flows: DataFrame, samples: int = 40) -> DataFrame:
     d_lat, d_lng = e_lat - s_lat, e_lng - s_lng
     raw = F.sqrt(d_lat * d_lat + d_lng * d_lng)
     dist = F.when(raw == 0, F.lit(1e-9)).otherwise(raw)
-    c_lat = (s_lat + e_lat) / 2 + (-d_lng / dist) * dist * F.lit(0.18)
-    c_lng = (s_lng + e_lng) / 2 + (d_lat / dist) * dist * F.lit(0.18)
+    offset = dist * F.lit(0.18)
+    c_lat = (s_lat + e_lat) / 2 + (-d_lng / dist) * offset
+    c_lng = (s_lng + e_lng) / 2 + (d_lat / dist) * offset
     pts = flows.select(
         "pu_location_id", "do_location_id", s_lat.alias("sa"), s_lng.alias("sn"), e_lat.alias("ea"), e_lng.alias("en"),
         c_lat.alias("ca"), c_lng.alias("cn"), F.explode(F.sequence(F.lit(0), F.lit(samples))).alias("step"),
