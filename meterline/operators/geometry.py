@@ -8,7 +8,7 @@ the size of the zone files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.polygons import geojson_multipolygon, geometry_stats, round_geometry, with_measures
@@ -130,3 +130,129 @@ def borough_outlines(zone_rows: DataFrame) -> DataFrame:
         )
         .orderBy("borough")
     )
+
+
+# Distance (in the geometry's units, US survey feet for the polygon file) under which a
+# point counts as lying on an edge: shared edges and densified straight edges touch, not overlap.
+TOUCH_TOLERANCE = 0.01
+# How far beside an edge the interior probes sit (well above the tolerance, far below a zone's size).
+PROBE_OFFSET = 0.1
+
+
+def _edges(coords: Column) -> Column:
+    """Every ring edge of a geometry as struct(x1, y1, x2, y2)."""
+    rings = F.flatten(coords)
+    return F.flatten(
+        F.transform(
+            rings,
+            lambda ring: F.transform(
+                F.sequence(F.lit(0), F.size(ring) - 2),
+                lambda i: F.struct(
+                    ring[i][0].alias("x1"), ring[i][1].alias("y1"), ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")
+                ),
+            ),
+        )
+    )
+
+
+def _side(e, px: Column, py: Column) -> Column:
+    """Signed distance of (px, py) from the line through edge e (positive on its left)."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    length = F.sqrt(dx * dx + dy * dy)
+    return F.when(length > 0, (dx * (py - e["y1"]) - dy * (px - e["x1"])) / length).otherwise(F.lit(0.0))
+
+
+def _on_edge(e, px: Column, py: Column) -> Column:
+    """(px, py) lies within the tolerance of segment e."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / len2).otherwise(F.lit(0.0))
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
+    qx, qy = e["x1"] + t * dx - px, e["y1"] + t * dy - py
+    return F.sqrt(qx * qx + qy * qy) <= F.lit(TOUCH_TOLERANCE)
+
+
+def _strictly_inside(edges: Column, px: Column, py: Column) -> Column:
+    """Even-odd ray test (holes and parts included), false for points on the boundary."""
+    crossings = F.aggregate(
+        edges,
+        F.lit(0),
+        lambda acc, e: acc
+        + F.when(
+            ((e["y1"] > py) != (e["y2"] > py))
+            & (px < (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]),
+            1,
+        ).otherwise(0),
+    )
+    return (F.pmod(crossings, F.lit(2)) == 1) & ~F.exists(edges, lambda e: _on_edge(e, px, py))
+
+
+def _crosses(edges: Column, s) -> Column:
+    """Segment s properly crosses some edge (each strictly on opposite sides of the other)."""
+    tol = F.lit(TOUCH_TOLERANCE)
+
+    def proper(e):
+        a1, a2 = _side(e, s["x1"], s["y1"]), _side(e, s["x2"], s["y2"])
+        b1, b2 = _side(s, e["x1"], e["y1"]), _side(s, e["x2"], e["y2"])
+        return (((a1 > tol) & (a2 < -tol)) | ((a1 < -tol) & (a2 > tol))) & (((b1 > tol) & (b2 < -tol)) | ((b1 < -tol) & (b2 > tol)))
+
+    return F.exists(edges, proper)
+
+
+def zone_overlap_flags(shapes: DataFrame) -> DataFrame:
+    """Per zone id with shaped records: record count, and whether two different shapes overlap
+    in positive area (touching along edges or at points does not count).
+
+    Shapes are compared only within their zone id, one row per ordered pair of
+    distinct shapes (a repeated identical record is one shape); a zone's records
+    are few, and ids never meet each other. Within the row, every edge of the
+    first shape is probed against the second: its start vertex strictly inside,
+    a proper crossing, or a point just beside its midpoint inside both shapes.
+    """
+    recs = shapes.filter(F.col("LocationID").isNotNull() & (F.size("coordinates") > 0)).select(
+        F.col("LocationID").cast("int").alias("location_id"), "coordinates"
+    )
+    counts = recs.groupBy("location_id").agg(F.count(F.lit(1)).alias("records"))
+    edges = _edges(F.col("coordinates"))
+    distinct = recs.distinct().select("location_id", F.xxhash64(F.to_json("coordinates")).alias("shape_id"), edges.alias("edges"))
+    distinct = distinct.select(
+        "*",
+        F.array_min(F.transform("edges", lambda e: F.least(e["x1"], e["x2"]))).alias("bx0"),
+        F.array_max(F.transform("edges", lambda e: F.greatest(e["x1"], e["x2"]))).alias("bx1"),
+        F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"]))).alias("by0"),
+        F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"]))).alias("by1"),
+    )
+    a = distinct.select("location_id", F.col("shape_id").alias("a_id"), F.col("edges").alias("a_edges"))
+    b = distinct.select(
+        "location_id", F.col("shape_id").alias("b_id"), F.col("edges").alias("b_edges"), "bx0", "bx1", "by0", "by1"
+    )
+    pairs = a.join(b, "location_id").filter(F.col("a_id") != F.col("b_id"))
+    pad = F.lit(PROBE_OFFSET + TOUCH_TOLERANCE)
+    own, other = F.col("a_edges"), F.col("b_edges")
+
+    def probe(s):
+        dx, dy = s["x2"] - s["x1"], s["y2"] - s["y1"]
+        length = F.sqrt(dx * dx + dy * dy)
+        mx, my = (s["x1"] + s["x2"]) / 2, (s["y1"] + s["y2"]) / 2
+        nx = F.when(length > 0, -dy / length).otherwise(F.lit(0.0)) * F.lit(PROBE_OFFSET)
+        ny = F.when(length > 0, dx / length).otherwise(F.lit(0.0)) * F.lit(PROBE_OFFSET)
+        near = (
+            (F.greatest(s["x1"], s["x2"]) + pad >= F.col("bx0"))
+            & (F.least(s["x1"], s["x2"]) - pad <= F.col("bx1"))
+            & (F.greatest(s["y1"], s["y2"]) + pad >= F.col("by0"))
+            & (F.least(s["y1"], s["y2"]) - pad <= F.col("by1"))
+        )
+        # Two points just off the midpoint, one on each side: one of them lies inside the own shape.
+        beside = (_strictly_inside(other, mx + nx, my + ny) & _strictly_inside(own, mx + nx, my + ny)) | (
+            _strictly_inside(other, mx - nx, my - ny) & _strictly_inside(own, mx - nx, my - ny)
+        )
+        return near & (_strictly_inside(other, s["x1"], s["y1"]) | _crosses(other, s) | beside)
+
+    flagged = pairs.select("location_id", F.exists(own, probe).alias("hit")).groupBy("location_id").agg(
+        F.max(F.col("hit").cast("int")).alias("_hit")
+    )
+    return (
+        counts.join(flagged, "location_id", "left")
+        .select("location_id", "records", F.coalesce(F.col("_hit") == 1, F.lit(False)).alias("overlaps"))
+        .orderBy("location_id")
+    )

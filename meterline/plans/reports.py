@@ -374,3 +374,7 @@ def ingest_chunk_dedup_parity(spark: SparkSession, folder: str, chunk_rows: int
     """Audit of the trip ingest with duplicates removed only within row chunks of each file."""
     s = store_for(spark, folder)
     return approximate.chunked_audit(inputs.trip_records_with_row_ids(spark, folder), chunk_rows, s.listing())
+
+
+def zone_overlap_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return geometry.zone_overlap_flags(inputs.zone_shapes(spark, folder))

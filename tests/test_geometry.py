@@ -57,3 +57,38 @@ def test_area_and_centroid_with_hole_and_island_any_orientation(spark):
         assert math.isclose(got[i].centroid_lon, cx, rel_tol=1e-9)
         assert math.isclose(got[i].centroid_lat, cy, rel_tol=1e-9)
     assert math.isclose(got[0].geom_area, 13.0)
+
+
+def test_overlap_flags_tell_touching_from_overlapping(spark):
+    from meterline.operators.geometry import zone_overlap_flags
+
+    def square(x0, y0, w, n=1):
+        # n points per edge, so a densified outline differs from a plain one only in vertex count.
+        pts = []
+        corners = [(x0, y0), (x0 + w, y0), (x0 + w, y0 + w), (x0, y0 + w)]
+        for (ax, ay), (bx, by) in zip(corners, corners[1:] + corners[:1]):
+            for k in range(n):
+                pts.append([ax + (bx - ax) * k / n, ay + (by - ay) * k / n])
+        pts.append(pts[0])
+        return [[pts]]
+
+    rows = [
+        (1, 1, square(0.0, 0.0, 100.0)),
+        (2, 1, square(100.0, 0.0, 100.0)),  # shares an edge with record 1
+        (3, 2, square(0.0, 0.0, 100.0)),
+        (4, 2, square(50.0, 50.0, 100.0)),  # partial overlap
+        (5, 3, square(0.0, 0.0, 100.0)),
+        (6, 3, square(0.0, 0.0, 100.0, n=5)),  # same outline, more vertices
+        (7, 4, square(0.0, 0.0, 100.0)),
+        (8, 4, square(25.0, 25.0, 10.0)),  # inside the other
+        (9, 5, square(0.0, 0.0, 100.0)),
+        (10, 5, square(0.0, 0.0, 100.0)),  # a repeated record
+        (11, 6, square(0.0, 0.0, 100.0)),
+        (12, 6, square(200.0, 200.0, 10.0)),  # apart
+    ]
+    df = spark.createDataFrame(
+        [(r, z, "Polygon", g) for r, z, g in rows],
+        "record_no long, LocationID int, shape_type string, coordinates array<array<array<array<double>>>>",
+    )
+    got = {r.location_id: (r.records, r.overlaps) for r in zone_overlap_flags(df).collect()}
+    assert got == {1: (2, False), 2: (2, True), 3: (2, True), 4: (2, True), 5: (2, False), 6: (2, False)}
