@@ -132,6 +132,7 @@ def run_trip_ingest(
     if result.rows_in != result.rows_out + sum(result.by_reason.values()):
         raise AuditMismatch(f"rows in {result.rows_in} != rows out {result.rows_out} + drops {result.by_reason}")
     result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name))
+    write_summary(spark, result, os.path.join(store_folder, audit_name + "_summary"))
     return result
 
 
@@ -143,6 +144,26 @@ def write_audit_csv(spark: SparkSession, result: IngestResult, folder: str) -> s
     return folder
 
 
+SUMMARY_SCHEMA = "rows_in long, rows_out long, rows_dropped long, by_reason map<string,long>, fields_nulled map<string,long>"
+AUDIT_SCHEMA = "category string, reason string, count long"
+
+
+def write_summary(spark: SparkSession, result: IngestResult, folder: str) -> None:
+    """Store the run's one-row summary next to its audit file."""
+    s = result.summary()
+    row = [(s["rows_in"], s["rows_out"], s["rows_dropped"], s["by_reason"], s["fields_nulled"])]
+    spark.createDataFrame(row, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """The audit CSV of a run, in file order."""
+    return spark.read.schema(AUDIT_SCHEMA).option("header", True).csv(audit_path)
+
+
+def read_summary(spark: SparkSession, audit_path: str) -> DataFrame:
+    return spark.read.parquet(audit_path + "_summary")
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored fact: 26 columns, trip_id and the pickup_month partition column."""
     return spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)

@@ -154,11 +154,13 @@ def _audited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_log(_audited(spark, folder))
+    """The audit table the ingest run wrote (dropped rows, then nulled fields, by count)."""
+    return ingest.read_audit(spark, store_for(spark, folder).run.audit_path)
 
 
 def trip_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_summary(_audited(spark, folder))
+    """The one-row summary the ingest run stored."""
+    return ingest.read_summary(spark, store_for(spark, folder).run.audit_path)
 
 
 def audit_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class Store:
     fact: DataFrame
     run: ingest.IngestResult
     folder: str
+    timings: dict
 
     def listing(self) -> DataFrame:
         return self.zones.listing()
@@ -53,12 +55,15 @@ def store_for(spark: SparkSession, folder: str) -> Store:
         hit = _STORES.get(key)
         if hit is not None:
             return hit
+        t0 = time.time()
         zone_job = _checkpointed(inputs.zones_after_zone_job(spark, folder))
         zones = _checkpointed(inputs.zone_tables(spark, folder, after_zone_job=zone_job))
         target = run_folder(spark, "meterline-store")
         listing = bounded_broadcast(zones.listing())
+        t1 = time.time()
         run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, target)
+        t2 = time.time()
         fact = ingest.read_fact(spark, run.fact_path)
-        store = Store(zone_job, zones, fact, run, target)
+        store = Store(zone_job, zones, fact, run, target, {"zones_sec": t1 - t0, "ingest_sec": t2 - t1})
         _STORES[key] = store
         return store
