@@ -99,7 +99,8 @@ def load_zones(zones: DataFrame, boroughs: DataFrame, shapes: DataFrame) -> tupl
     Returns (zones, boroughs) after the merge.
     """
     dissolved = dissolve_zone_records(shapes)
-    boroughs2 = upsert_boroughs(boroughs, dissolved.select(F.col("borough").alias("name")))
+    names = shapes.filter(F.col("LocationID").isNotNull()).select(F.col("borough").alias("name"))
+    boroughs2 = upsert_boroughs(boroughs, names)
     with_ids = dissolved.join(
         F.broadcast(boroughs2.withColumnRenamed("name", "borough")), "borough", "left"
     ).select("location_id", "zone", "borough_id", "geometry")

@@ -61,12 +61,12 @@ def top_zone(zones: DataFrame) -> DataFrame:
         F.sum("trips").alias("total"),
         F.count(F.lit(1)).alias("n"),
     ).filter(F.col("n") > 0)
-    share = F.round(F.col("best.trips") / F.col("total") * F.lit(100.0), 1)
+    share = exact_fixed(F.col("best.trips") / F.col("total") * F.lit(100.0), 1)
     return agg.select(
         (-F.col("best.neg_id")).cast("int").alias("location_id"),
         zone_label(F.col("best.zone"), -F.col("best.neg_id"), F.col("best.borough")).alias("label"),
         F.col("best.trips").alias("trips"),
-        F.format_string("%.1f", share).alias("share_percent"),
+        share.alias("share_percent"),
     )
 
 

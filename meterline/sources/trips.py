@@ -29,6 +29,34 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV trip files (header line, every field as text) and parse them to raw types."""
+    text = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return parse_trip_text(text)
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern matches any file (answered by the file system, not by reading)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm_path)
+    return found is not None and len(found) > 0
+
+
+def read_trip_source(spark: SparkSession, folder: str, parquet_glob: str = "*.parquet", csv_glob: str = "*.csv") -> DataFrame:
+    """The monthly trip files of a folder: the parquet files, or the CSV files only when there is no parquet."""
+    parquet = f"{folder.rstrip('/')}/{parquet_glob}"
+    if has_files(spark, parquet):
+        return read_trip_files(spark, parquet)
+    return read_trip_csv(spark, f"{folder.rstrip('/')}/{csv_glob}")
+
+
 def read_trip_files_by_month(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read monthly files whose column types drift (int one month, double the next):
     each file is read alone, cast to the raw types, then all are stacked by name."""

@@ -46,24 +46,32 @@ def read_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+GEOJSON_SCHEMA = (
+    "features array<struct<type: string, "
+    "properties: struct<LocationID: long, zone: string, borough: string>, "
+    "geometry: struct<type: string, coordinates: string>>>"
+)
+
+
 def read_zone_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Polygon records from a GeoJSON FeatureCollection file, in the same shape as the parquet records.
+    """Polygon records from GeoJSON FeatureCollection files, shaped like the parquet records.
 
-    Polygon geometries get one extra nesting level so every record is a list of polygons.
+    Coordinates are read as raw JSON text (their nesting depth differs between
+    Polygon and MultiPolygon) and parsed per geometry type; a Polygon becomes a
+    one-part list of polygons. record_no is the feature's position in its file.
     """
-    doc = spark.read.option("multiLine", True).json(path)
+    doc = spark.read.schema(GEOJSON_SCHEMA).option("multiLine", True).json(path)
     feats = doc.select(F.posexplode("features").alias("record_no", "f"))
-    coords = F.col("f.geometry.coordinates")
+    kind = F.col("f.geometry.type")
+    text = F.col("f.geometry.coordinates")
+    coords = F.when(kind == "Polygon", F.array(F.from_json(text, "array<array<array<double>>>"))).when(
+        kind == "MultiPolygon", F.from_json(text, "array<array<array<array<double>>>>")
+    )
     return feats.select(
         F.col("record_no").cast("long"),
         F.col("f.properties.LocationID").cast("int").alias("LocationID"),
-        F.col("f.properties.zone").cast("string").alias("zone"),
-        F.col("f.properties.borough").cast("string").alias("borough"),
-        F.col("f.geometry.type").alias("shape_type"),
-        F.when(
-            F.col("f.geometry.type") == "Polygon",
-            F.array(F.from_json(F.to_json(coords), "array<array<array<double>>>")),
-        )
-        .otherwise(F.from_json(F.to_json(coords), "array<array<array<array<double>>>>"))
-        .alias("coordinates"),
+        F.col("f.properties.zone").alias("zone"),
+        F.col("f.properties.borough").alias("borough"),
+        kind.alias("shape_type"),
+        coords.alias("coordinates"),
     )

@@ -46,3 +46,47 @@ def test_validation_reports(spark):
     )
     r = validation.late_pickups(raw).first()
     assert (r.rows, r.null_pickup, r.before_month, r.after_month) == (4, 1, 1, 1)
+
+
+def test_csv_source_round_trip(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    text = spark.read.parquet(f"{odd}/trip_text_records.parquet")
+    folder = str(tmp_path / "csv")
+    (
+        text.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
+    got = trip_sources.read_trip_source(spark, folder)
+    want = trip_sources.parse_trip_text(text)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.select(F.count("*")).first()[0] == text.count()
+
+
+def test_geojson_source_round_trip(spark, small, tmp_path):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from meterline.sources.zones import read_zone_geojson
+
+    shapes = spark.read.parquet(f"{small}/zone_shapes.parquet").filter("coordinates is not null").orderBy("record_no")
+    features = []
+    for r in shapes.collect():
+        coords = r.coordinates if r.shape_type == "MultiPolygon" else r.coordinates[0]
+        features.append(
+            {
+                "type": "Feature",
+                "properties": {"LocationID": r.LocationID, "zone": r.zone, "borough": r.borough},
+                "geometry": {"type": r.shape_type, "coordinates": coords},
+            }
+        )
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    back = read_zone_geojson(spark, str(path)).orderBy("record_no").collect()
+    assert len(back) == len(features)
+    for original, got in zip(shapes.collect(), back):
+        assert got.LocationID == original.LocationID and got.zone == original.zone
+        assert got.coordinates == original.coordinates
