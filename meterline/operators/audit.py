@@ -92,23 +92,41 @@ def audit_summary(groups: DataFrame) -> DataFrame:
 def rejected_rows(raw_with_ids: DataFrame) -> DataFrame:
     """Every dropped input row, unchanged, with the single reason that removed it.
 
-    Rows failing a rule are a plain filter. For exact duplicates, each set of
-    equal surviving rows keeps the copy with the least row id (an aggregate,
-    combined map-side) and every other copy is quarantined by an anti join on
-    the unique row id, so no group of copies is ever gathered in one task.
-    `raw_with_ids` carries internal `__row_*` columns that identify each row.
+    Rows failing a rule are a plain filter. For exact duplicates, one aggregate
+    over the surviving rows (combined map-side, so a hot set of copies is reduced
+    before the shuffle) finds each set of equal rows with more than one copy and
+    the least row id among them. Those sets are joined back to the survivors on
+    every column (null equal to null) — broadcast when their count is small,
+    shuffled otherwise — and every copy but the least row id is quarantined. No
+    set of copies is gathered into one task. The sets are written to the
+    checkpoint folder before the join, so the aggregate runs once. `raw_with_ids` carries internal
+    `__row_*` columns that identify each row.
     """
+    from meterline.session import bounded_broadcast
+
     id_cols = [c for c in raw_with_ids.columns if c.startswith(cleaning.ROW_ID_PREFIX)]
-    originals = raw_with_ids.columns
-    data_cols = [c for c in originals if c not in id_cols]
+    data_cols = [c for c in raw_with_ids.columns if c not in id_cols]
     tagged = raw_with_ids.withColumn(cleaning.REASON, cleaning.drop_reason())
     ruled = tagged.filter(F.col(cleaning.REASON).isNotNull())
-    survivors = tagged.filter(F.col(cleaning.REASON).isNull())
-    keepers = survivors.groupBy(*cleaning.folded_columns(survivors, data_cols)).agg(F.min(F.struct(*id_cols)).alias("_k")).select(
-        *[F.col("_k")[c].alias(c) for c in id_cols]
+    survivors = tagged.filter(F.col(cleaning.REASON).isNull()).select(
+        *data_cols, *id_cols, *[c.alias(f"_f{i}") for i, c in enumerate(cleaning.folded_columns(tagged, data_cols))]
+    )
+    keys = [f"_f{i}" for i in range(len(data_cols))]
+    sets = (
+        survivors.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*id_cols)).alias("_keep"))
+        .filter(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_d{k}") for k in keys], "_keep")
+    )
+    # Stored once in the checkpoint folder: its size is checked and it is joined without recomputing.
+    sets = bounded_broadcast(sets.checkpoint(eager=True))
+    cond = [survivors[k].eqNullSafe(sets[f"_d{k}"]) for k in keys]
+    extras = (
+        survivors.join(sets, cond, "inner")
+        .filter(F.struct(*id_cols) != F.col("_keep"))
+        .select(*data_cols, F.lit("exact_duplicate").alias(cleaning.REASON))
     )
-    extras = survivors.join(keepers, id_cols, "left_anti").withColumn(cleaning.REASON, F.lit("exact_duplicate"))
-    return ruled.unionByName(extras).select(*data_cols, cleaning.REASON)
+    return ruled.select(*data_cols, cleaning.REASON).unionByName(extras)
 
 
 def source_file_counts(groups: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup CSV as text with its header; line numbers come from the file order."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.withColumn("line_no", F.col("_metadata.row_index") + F.lit(2))
+    """Read the lookup CSV (one small file) as text with its header; line_no counts file lines,
+    the header being line 1. The file's splits are read in order into one partition, so row
+    numbers follow the file."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path).coalesce(1)
+    return raw.withColumn("line_no", F.monotonically_increasing_id() + F.lit(2))
 
 
 def clean_zone_lookup(raw: DataFrame) -> DataFrame:

@@ -90,3 +90,21 @@ def test_geojson_source_round_trip(spark, small, tmp_path):
     for original, got in zip(shapes.collect(), back):
         assert got.LocationID == original.LocationID and got.zone == original.zone
         assert got.coordinates == original.coordinates
+
+
+def test_lookup_csv_lines_follow_the_file(spark, small, tmp_path):
+    from meterline.sources.zones import clean_zone_lookup, read_zone_lookup_csv
+
+    table = spark.read.parquet(f"{small}/zone_lookup.parquet").dropDuplicates(["line_no"]).orderBy("line_no")
+    rows = table.collect()
+    lines = [" LocationID ,Borough,Zone,service_zone"] + [
+        ",".join("" if v is None else f'"{v}"' for v in (r.LocationID, r.Borough, r.Zone, r.service_zone)) for r in rows
+    ]
+    path = tmp_path / "lookup.csv"
+    path.write_text("\n".join(lines) + "\n")
+    got = clean_zone_lookup(read_zone_lookup_csv(spark, str(path))).orderBy("line_no").collect()
+    want = clean_zone_lookup(table).orderBy("line_no").collect()
+    assert [r.line_no for r in got] == list(range(2, len(rows) + 2))
+    assert [(r.location_id, r.borough, r.zone, r.service_zone) for r in got] == [
+        (r.location_id, r.borough, r.zone, r.service_zone) for r in want
+    ]
