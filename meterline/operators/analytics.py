@@ -432,3 +432,54 @@ def dashboard_window(trips: DataFrame, listing: DataFrame, start=None, end=None)
         "average_tip_percent",
     )
     return hours.unionByName(zones).orderBy("kind", F.desc("trips"), "hour_or_zone")
+
+
+def hourly_demand_by_borough(trips: DataFrame, listing: DataFrame, start=None, end=None) -> DataFrame:
+    """Per pickup borough (null for zones without one) and pickup hour: trips, average fare and
+    tip percent. Trips are reduced per (zone, hour) first; only those rows meet the zone map."""
+    per_zone = (
+        windowed(trips, start, end)
+        .filter(F.col("pu_location_id").isNotNull())
+        .groupBy("pu_location_id", "pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("fare_amount").alias("fs"),
+            F.count("fare_amount").alias("fn"),
+            F.sum("tip_pct").alias("ts"),
+            F.count("tip_pct").alias("tn"),
+        )
+    )
+    z = bounded_broadcast(listing.select("location_id", "borough"))
+    return (
+        per_zone.join(z, per_zone["pu_location_id"] == z["location_id"], "inner")
+        .groupBy("borough", "pickup_hour")
+        .agg(
+            F.sum("n").alias("trips"),
+            (F.sum("fs").cast("double") / F.sum("fn")).alias("average_fare"),
+            (F.sum("ts").cast("double") / F.sum("tn")).alias("average_tip_percent"),
+        )
+        .orderBy(F.asc_nulls_first("borough"), "pickup_hour")
+    )
+
+
+FARE_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
+
+
+def fare_components_by_month(trips: DataFrame) -> DataFrame:
+    """Per pickup month: trips, the sum of each fare component and of total_amount, and the trips
+    whose components (all present) do not add up to their total to the cent."""
+    parts = sum((F.col(c) for c in FARE_COMPONENTS[1:]), F.col(FARE_COMPONENTS[0]))
+    complete = F.col("total_amount").isNotNull()
+    for c in FARE_COMPONENTS:
+        complete = complete & F.col(c).isNotNull()
+    mismatch = complete & (parts != F.col("total_amount"))
+    return (
+        trips.groupBy(pickup_month().alias("pickup_month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            *[F.sum(c).alias(f"sum_{c}") for c in FARE_COMPONENTS],
+            F.sum("total_amount").alias("sum_total_amount"),
+            F.count(F.when(mismatch, 1)).alias("unbalanced_trips"),
+        )
+        .orderBy("pickup_month")
+    )

@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Reports with a reference statement of their own, and the CTEs every one of them uses.
-REPORTS_WITH_SQL = ("hourly_demand", "by_zone", "trip_summary", "daily_demand")
+REPORTS_WITH_SQL = ("hourly_demand", "by_zone", "trip_summary", "daily_demand", "hourly_demand_by_borough", "fare_components_by_month")
 _CTES = ("zone_listing", "kept_trips")
 
 

@@ -380,3 +380,12 @@ def ingest_chunk_dedup_parity(spark: SparkSession, folder: str, chunk_rows: int
 
 def zone_overlap_flags(spark: SparkSession, folder: str) -> DataFrame:
     return geometry.zone_overlap_flags(inputs.zone_shapes(spark, folder))
+
+
+def hourly_demand_by_borough(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    s = store_for(spark, folder)
+    return analytics.hourly_demand_by_borough(s.trips(), s.listing(), start, end)
+
+
+def fare_components_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fare_components_by_month(store_for(spark, folder).trips())

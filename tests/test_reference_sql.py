@@ -33,6 +33,8 @@ def spark_report(spark, folder, name):
         "by_zone": lambda: analytics.by_zone(trips, z.listing()),
         "trip_summary": lambda: analytics.trip_summary(trips),
         "daily_demand": lambda: analytics.daily_demand(trips),
+        "hourly_demand_by_borough": lambda: analytics.hourly_demand_by_borough(trips, z.listing()),
+        "fare_components_by_month": lambda: analytics.fare_components_by_month(trips),
     }[name]()
 
 
