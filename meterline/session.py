@@ -67,12 +67,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking it has at most `max_rows` rows.
 
     Dimensions (zones, boroughs, codes) are small by nature, but their size is
     counted before every task gets a copy; above the limit the join shuffles
-    both sides instead.
+    both sides instead. The answer is remembered per session and plan, so a
+    stored dimension is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df

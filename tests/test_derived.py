@@ -71,3 +71,42 @@ def test_flow_arcs_end_points_and_same_zone(spark):
     assert all(math.isclose(a, 40.5) and math.isclose(b, -74.2) for a, b in same)
     style = insights.flow_style(flows).collect()
     assert style[0].weight == 6.0 and math.isclose(style[0].opacity, 0.85)
+
+
+def test_dashboard_tables_without_data(spark):
+    hourly = spark.createDataFrame([], "pickup_hour smallint, trips long, average_fare double, average_tip_percent double")
+    zones = spark.createDataFrame([], "location_id int, zone string, borough string, trips long, average_fare double, average_tip_percent double")
+    flows = spark.createDataFrame(
+        [], "pu_location_id int, do_location_id int, trips long, pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double"
+    )
+    cards = insights.insight_cards(hourly, zones, flows).collect()
+    assert [(c.position, c.label, c.value) for c in cards] == [(1, "No data", "Apply a filter")]
+    assert insights.peak_hour(hourly).count() == 0 and insights.top_zone(zones).count() == 0
+    assert insights.concentration(zones).count() == 0 and insights.corridor(flows).count() == 0
+    legend = insights.legend_bins(zones).collect()
+    assert [r.label for r in legend] == ["1 – 1", "1 – 1", "0 – 1", "0 – 0", "0 – 0", "No data"]
+    rng = spark.createDataFrame([(None, None)], "start string, end string")
+    assert [(r.position, r.label, r.start, r.end) for r in insights.window_presets(rng).collect()] == [(1, "Reset", None, None)]
+    assert insights.flow_style(flows).count() == 0
+
+
+def test_insight_cards_with_data(spark):
+    hourly = spark.createDataFrame([(7, 10, 1.0, 1.0), (8, 30, 1.0, 1.0), (9, 30, 1.0, 1.0)], "pickup_hour smallint, trips long, average_fare double, average_tip_percent double")
+    zones = spark.createDataFrame(
+        [(5, None, None, 1200, 10.0, 1.0), (3, "Quay", "Harbour", 1200, 12.0, 2.0), (4, "Mill", None, 600, 8.0, None)],
+        "location_id int, zone string, borough string, trips long, average_fare double, average_tip_percent double",
+    )
+    flows = spark.createDataFrame(
+        [(3, 5, 1500, 40.0, -74.0, 40.1, -73.9)],
+        "pu_location_id int, do_location_id int, trips long, pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double",
+    )
+    cards = insights.insight_cards(hourly, zones, flows).collect()
+    assert [(c.label, c.value, c.caption) for c in cards] == [
+        ("Peak hour", "08:00", "30 trips, 29% above the average hour in this window."),
+        ("Top pickup zone", "Quay (Harbour)", "1,200 trips, 40.0% of all pickups in this window."),
+        ("Busiest corridor", "Zone 3 → Zone 5", "1,500 trips on this single OD pair, drawn as the brightest arc on the map."),
+    ]
+    off = insights.insight_cards(hourly, zones, flows, show_flows=False).collect()
+    assert off[-1].label == "Demand concentration" and off[-1].caption.startswith("account for 100% of all pickups")
+    fmt = {(r.location_id, r.metric): r.text for r in insights.metric_format(zones).collect()}
+    assert fmt[(3, "trips")] == "1,200" and fmt[(3, "average_fare")] == "$12.00" and fmt[(4, "average_tip_percent")] == "—"
