@@ -129,16 +129,29 @@ def rejected_rows(raw_with_ids: DataFrame) -> DataFrame:
     return ruled.select(*data_cols, cleaning.REASON).unionByName(extras)
 
 
-def source_file_counts(groups: DataFrame) -> DataFrame:
-    """Per source file in name order: input rows, kept rows, least and greatest kept pickup."""
-    kept = F.col(cleaning.REASON).isNull()
+def source_file_counts(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per source file in name order: input rows, kept rows, least and greatest kept pickup.
+
+    Input rows come from the raw files (only source_file is read); the rest from
+    the stored fact's lineage column. Both sides shrink to one row per file
+    before they meet.
+    """
+    from meterline.session import bounded_broadcast
+
+    rows_in = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in"))
+    kept = fact.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_out"),
+        F.min("pickup_datetime").alias("pickup_min"),
+        F.max("pickup_datetime").alias("pickup_max"),
+    )
     return (
-        groups.groupBy("source_file")
-        .agg(
-            F.sum(cleaning.COPIES).cast("long").alias("rows_in"),
-            F.count(F.when(kept, 1)).cast("long").alias("rows_out"),
-            F.min(F.when(kept, F.col("pickup_datetime"))).alias("pickup_min"),
-            F.max(F.when(kept, F.col("pickup_datetime"))).alias("pickup_max"),
+        rows_in.join(bounded_broadcast(kept), "source_file", "left")
+        .select(
+            "source_file",
+            F.col("rows_in").cast("long"),
+            F.coalesce(F.col("rows_out"), F.lit(0)).cast("long").alias("rows_out"),
+            "pickup_min",
+            "pickup_max",
         )
         .orderBy("source_file")
     )

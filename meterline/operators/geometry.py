@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.polygons import geojson_multipolygon, geometry_stats, round_geometry, with_measures
+from meterline.functions.polygons import geojson_multipolygon, round_geometry, with_measures
 from meterline.functions.projection import inverse
 
 
@@ -108,18 +108,17 @@ def borough_outlines(zone_rows: DataFrame) -> DataFrame:
     """Per borough name: zones with geometry, area and centroid of their union.
 
     Zones never overlap, so the union's area and first moments are the sums over
-    its zones; `zone_rows` has borough (name) and geometry per zone.
+    its zones; `zone_rows` has borough (name) and geometry per zone, and may
+    already carry each zone's stored area and centroid.
     """
-    stats = zone_rows.filter(F.col("geometry").isNotNull() & F.col("borough").isNotNull()).select(
-        "borough", geometry_stats(F.col("geometry")).alias("s")
-    )
+    measured = zone_measures(zone_rows.filter(F.col("geometry").isNotNull() & F.col("borough").isNotNull()))
     return (
-        stats.groupBy("borough")
+        measured.groupBy("borough")
         .agg(
             F.count(F.lit(1)).alias("zones"),
-            F.sum("s.area").alias("geom_area"),
-            F.sum("s.mx").alias("_mx"),
-            F.sum("s.my").alias("_my"),
+            F.sum("geom_area").alias("geom_area"),
+            F.sum(F.col("geom_area") * F.col("centroid_lon")).alias("_mx"),
+            F.sum(F.col("geom_area") * F.col("centroid_lat")).alias("_my"),
         )
         .select(
             "borough",
@@ -131,7 +130,6 @@ def borough_outlines(zone_rows: DataFrame) -> DataFrame:
         .orderBy("borough")
     )
 
-
 # Distance (in the geometry's units, US survey feet for the polygon file) under which a
 # point counts as lying on an edge: shared edges and densified straight edges touch, not overlap.
 TOUCH_TOLERANCE = 0.01

@@ -62,9 +62,14 @@ class IngestResult:
 
 
 # The stored fact on disk: the 26 columns, the surrogate id and the month partition.
+# source_file is kept as a lineage column: per-file counts and reloads need no raw data.
 STORED_FACT_SCHEMA = T.StructType(
     TRIP_FACT_SCHEMA.fields
-    + [T.StructField("trip_id", T.LongType()), T.StructField("pickup_month", T.DateType())]
+    + [
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("pickup_month", T.DateType()),
+    ]
 )
 
 
@@ -116,6 +121,7 @@ def run_trip_ingest(
         .select(
             *TRIP_FACT_SCHEMA.fieldNames(),
             (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("trip_id"),
+            F.col("source_file"),
             pickup_month().alias("pickup_month"),
         )
     )
@@ -165,5 +171,5 @@ def read_summary(spark: SparkSession, audit_path: str) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The stored fact: 26 columns, trip_id and the pickup_month partition column."""
+    """The stored fact: 26 columns, trip_id, source_file and the pickup_month partition column."""
     return spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)

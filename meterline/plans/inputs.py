@@ -60,9 +60,11 @@ class ZoneTables:
         return dimensions.zone_listing(self.zones, self.boroughs)
 
     def listing_with_geometry(self) -> DataFrame:
-        """The listing plus each zone's lon/lat geometry (null when it has none)."""
+        """The listing plus each zone's lon/lat geometry (null when it has none), and its
+        stored area and centroid when the zone table carries them."""
+        measures = [c for c in ("geom_area", "centroid_lon", "centroid_lat") if c in self.zones.columns]
         return self.zones.join(F.broadcast(self.boroughs), "borough_id", "left").select(
-            "location_id", "zone", "service_zone", F.col("name").alias("borough"), "geometry"
+            "location_id", "zone", "service_zone", F.col("name").alias("borough"), "geometry", *measures
         )
 
 

@@ -168,7 +168,7 @@ def audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.source_file_counts(_audited(spark, folder))
+    return audit.source_file_counts(inputs.trip_records(spark, folder), store_for(spark, folder).trips())
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,15 @@ def test_recleaning_survivors_drops_nothing(spark, odd):
     survivors = cleaning.tag_reasons(raw).filter(F.col(cleaning.REASON).isNull()).drop(cleaning.REASON)
     again = cleaning.tag_reasons(survivors)
     assert again.filter(F.col(cleaning.REASON).isNotNull()).count() == 0
+
+
+def test_file_lineage_matches_the_audit(spark, odd):
+    from meterline.plans.warehouse import store_for
+
+    s = store_for(spark, odd)
+    lineage = {r.source_file: (r.rows_in, r.rows_out) for r in audit.source_file_counts(inputs.trip_records(spark, odd), s.trips()).collect()}
+    by_file = audit.audit_by_file(audit.audited_groups(inputs.trip_records(spark, odd), s.listing())).filter("category = 'total'")
+    totals = {}
+    for r in by_file.collect():
+        totals.setdefault(r.source_file, {})[r.reason] = r["count"]
+    assert lineage == {f: (t["rows_in"], t["rows_out"]) for f, t in totals.items()}
