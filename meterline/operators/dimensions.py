@@ -30,6 +30,10 @@ ZONE_SCHEMA = T.StructType(
 )
 
 
+# Stored measures of a zone's geometry, carried through merges when the zone table has them.
+MEASURE_COLUMNS = ("geom_area", "centroid_lon", "centroid_lat")
+
+
 def empty_boroughs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], BOROUGH_SCHEMA)
 
@@ -145,6 +149,7 @@ def load_lookup(zones: DataFrame, boroughs: DataFrame, lookup: DataFrame) -> tup
             .alias("service_zone"),
             F.when(F.col("z.location_id").isNotNull(), F.col("z.borough_id")).otherwise(F.col("_bid")).alias("borough_id"),
             F.col("z.geometry").alias("geometry"),
+            *[F.col(f"z.{c}").alias(c) for c in MEASURE_COLUMNS if c in zones.columns],
         )
     )
     return merged, boroughs2

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.functions.polygons import with_measures
+from meterline.operators.geometry import zone_measures
 from meterline.plans import ingest, inputs
 from meterline.session import bounded_broadcast, run_folder
 
@@ -44,7 +44,7 @@ class Store:
 
 def _checkpointed(tables: inputs.ZoneTables) -> inputs.ZoneTables:
     """Zone tables written to the checkpoint folder, with each zone's area and centroid stored."""
-    zones = with_measures(tables.zones, "geometry").checkpoint(eager=True)
+    zones = zone_measures(tables.zones).checkpoint(eager=True)
     return inputs.ZoneTables(zones, tables.boroughs.checkpoint(eager=True))
 
 
