@@ -12,36 +12,64 @@ from meterline.plans import ingest, inputs
 from meterline.session import bounded_broadcast
 
 
-def read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+def _fs(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return spark.read.schema(empty.schema).parquet(path) if fs.exists(jvm_path) else empty
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a small dimension table: written to a new folder, then read back from it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Version numbers written under a table folder (subfolders named v=<n>)."""
+    path, fs = _fs(spark, table_path)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, table_path: str, empty: DataFrame) -> DataFrame:
+    """The newest version of a small dimension table, or `empty` when none is stored."""
+    found = versions(spark, table_path)
+    if not found:
+        return empty
+    return spark.read.schema(empty.schema).parquet(f"{table_path}/v={found[-1]}")
+
+
+def write_next(df: DataFrame, table_path: str) -> DataFrame:
+    """Write `df` as the next version of a dimension table and read it back from there.
+
+    A merge reads the latest version and writes a new one, never the folder it
+    reads; readers always take the newest complete version.
+    """
+    spark = df.sparkSession
+    found = versions(spark, table_path)
+    target = f"{table_path}/v={(found[-1] + 1) if found else 0}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def run_full_load(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
     """Zones, then lookup, then trips; returns (table_name, rows) of the stored tables.
 
-    Each dimension step merges into the tables already in `store_folder` and
-    writes the result as the next version, so re-running a step changes nothing.
+    Each dimension step merges into the newest stored version of its tables and
+    writes the next version, so re-running a step leaves the tables as they were.
+    The trips step appends the kept rows to the fact and writes the audit.
     """
     zone_path = os.path.join(store_folder, "taxi_zone")
     borough_path = os.path.join(store_folder, "borough")
-    zones = read_or_empty(spark, zone_path + "_v0", dimensions.empty_zones(spark))
-    boroughs = read_or_empty(spark, borough_path + "_v0", dimensions.empty_boroughs(spark))
+    zones = read_latest(spark, zone_path, dimensions.empty_zones(spark))
+    boroughs = read_latest(spark, borough_path, dimensions.empty_boroughs(spark))
 
     zones, boroughs = dimensions.load_zones(zones, boroughs, inputs.zone_shapes(spark, folder))
-    zones = write_table(zones, zone_path + "_v1")
-    boroughs = write_table(boroughs, borough_path + "_v1")
+    boroughs = write_next(boroughs, borough_path)
+    zones = write_next(zones.select(*dimensions.ZONE_SCHEMA.fieldNames()), zone_path)
 
     zones, boroughs = dimensions.load_lookup(zones, boroughs, inputs.zone_lookup(spark, folder))
-    zones = write_table(zones, zone_path)
-    boroughs = write_table(boroughs, borough_path)
+    boroughs = write_next(boroughs, borough_path)
+    zones = write_next(zones.select(*dimensions.ZONE_SCHEMA.fieldNames()), zone_path)
 
     listing = bounded_broadcast(dimensions.zone_listing(zones, boroughs))
     run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, store_folder)

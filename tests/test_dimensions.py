@@ -65,3 +65,19 @@ def test_running_twice_equals_once(spark):
     z2, b2 = run_once(spark, z1, b1)
     assert sorted(b1.collect()) == sorted(b2.collect())
     assert sorted(map(str, z1.collect())) == sorted(map(str, z2.collect()))
+
+
+def test_full_load_reruns_keep_dimensions(spark, small, tmp_path):
+    from meterline.operators import dimensions as D
+    from meterline.plans import load
+
+    store = str(tmp_path / "store")
+    first = {r.table_name: r.rows for r in load.run_full_load(spark, small, store).collect()}
+    zones1 = sorted(map(str, load.read_latest(spark, f"{store}/taxi_zone", D.empty_zones(spark)).collect()))
+    boroughs1 = sorted(load.read_latest(spark, f"{store}/borough", D.empty_boroughs(spark)).collect())
+    second = {r.table_name: r.rows for r in load.run_full_load(spark, small, store).collect()}
+    zones2 = sorted(map(str, load.read_latest(spark, f"{store}/taxi_zone", D.empty_zones(spark)).collect()))
+    boroughs2 = sorted(load.read_latest(spark, f"{store}/borough", D.empty_boroughs(spark)).collect())
+    assert zones1 == zones2 and boroughs1 == boroughs2
+    assert second["taxi_zone"] == first["taxi_zone"] and second["borough"] == first["borough"]
+    assert second["trip"] == 2 * first["trip"]

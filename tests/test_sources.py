@@ -108,3 +108,18 @@ def test_lookup_csv_lines_follow_the_file(spark, small, tmp_path):
     assert [(r.location_id, r.borough, r.zone, r.service_zone) for r in got] == [
         (r.location_id, r.borough, r.zone, r.service_zone) for r in want
     ]
+
+
+def test_monthly_files_with_drifting_types_stack(spark, tmp_path):
+    from datetime import datetime
+
+    # Made-up monthly files: codes as int in one month and as double in the next.
+    jan = spark.createDataFrame([(1, 1, datetime(2026, 1, 5, 8), "a.parquet")], "VendorID int, payment_type int, tpep_pickup_datetime timestamp_ntz, source_file string")
+    feb = spark.createDataFrame([(2.0, 1.0, 3.5, datetime(2026, 2, 5, 8), "b.parquet")], "VendorID double, payment_type double, extra double, tpep_pickup_datetime timestamp_ntz, source_file string")
+    jan.write.parquet(str(tmp_path / "jan"))
+    feb.write.parquet(str(tmp_path / "feb"))
+    both = trip_sources.read_trip_files_by_month(spark, [str(tmp_path / "jan"), str(tmp_path / "feb")])
+    types = dict(both.dtypes)
+    assert types["VendorID"] == "int" and types["payment_type"] == "bigint" and types["extra"] == "double"
+    rows = sorted(both.collect(), key=lambda r: r.source_file)
+    assert [(r.VendorID, r.payment_type, r.extra) for r in rows] == [(1, 1, None), (2, 1, 3.5)]
