@@ -11,11 +11,12 @@ Catalyst pushes to the parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import in_window, iso_text, mean_of
-from meterline.functions.constants import MAX_LISTING_LIMIT, PAYMENT_TYPES, RATE_CODES, TRIP_LISTING_COLUMNS
+from meterline.functions.constants import MAX_LISTING_LIMIT, TRIP_LISTING_COLUMNS
+from meterline.operators.dimensions import code_dimensions
 from meterline.session import bounded_broadcast
 
 
@@ -145,12 +146,6 @@ def data_range(trips: DataFrame) -> DataFrame:
     )
 
 
-def with_trip_ids(trips: DataFrame, base: int = 0) -> DataFrame:
-    """Add trip_id, distinct per row (ids are unique within one write; `base` keeps later
-    appends above the ids already stored)."""
-    return trips.select((F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("trip_id"), "*")
-
-
 def check_paging(limit: int, offset: int) -> None:
     if limit is None or limit < 0 or limit > MAX_LISTING_LIMIT:
         raise ValueError(f"limit must be between 0 and {MAX_LISTING_LIMIT}")
@@ -311,10 +306,6 @@ def inter_borough_share_by_hour(trips: DataFrame, start=None, end=None) -> DataF
     )
 
 
-def _code_descriptions(spark, items: dict, id_col: str):
-    return spark.createDataFrame([(k, v) for k, v in items.items()], f"{id_col} int, description string")
-
-
 def payment_type_mix(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Per payment type code (null its own row): description, trips, fares and tipping."""
     agg = (
@@ -327,7 +318,7 @@ def payment_type_mix(trips: DataFrame, start=None, end=None) -> DataFrame:
             mean_of("tip_pct").alias("average_tip_percent"),
         )
     )
-    codes = F.broadcast(_code_descriptions(trips.sparkSession, PAYMENT_TYPES, "payment_type_id"))
+    codes = F.broadcast(code_dimensions(trips.sparkSession)["payment_type"])
     return (
         agg.join(codes, "payment_type_id", "left")
         .select("payment_type_id", "description", "trips", "average_fare", "average_tip_amount", "average_tip_percent")
@@ -347,7 +338,7 @@ def rate_code_fares(trips: DataFrame, start=None, end=None) -> DataFrame:
             mean_of("fare_per_mile").alias("average_fare_per_mile"),
         )
     )
-    codes = F.broadcast(_code_descriptions(trips.sparkSession, RATE_CODES, "rate_code_id"))
+    codes = F.broadcast(code_dimensions(trips.sparkSession)["rate_code"])
     return (
         agg.join(codes, "rate_code_id", "left")
         .select("rate_code_id", "description", "trips", "average_fare", "average_distance", "average_fare_per_mile")
@@ -393,11 +384,6 @@ def speed_by_hour(trips: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def rank_rows(df: DataFrame, *order) -> DataFrame:
-    """Number rows 1.. in the given order (for small, already-reduced results)."""
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-
-
 def dashboard_window(trips: DataFrame, listing: DataFrame, start=None, end=None) -> DataFrame:
     """Hourly demand and by-zone demand of one window from one scan and one shuffle.
 

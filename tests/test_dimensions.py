@@ -81,3 +81,13 @@ def test_full_load_reruns_keep_dimensions(spark, small, tmp_path):
     assert zones1 == zones2 and boroughs1 == boroughs2
     assert second["taxi_zone"] == first["taxi_zone"] and second["borough"] == first["borough"]
     assert second["trip"] == 2 * first["trip"]
+
+
+def test_code_seed_inserts_only_missing_codes(spark):
+    existing = {"vendor": spark.createDataFrame([(1, "Renamed vendor")], "vendor_id int, name string")}
+    seeded = dimensions.seed_code_dimensions(existing, spark)
+    vendors = {r.vendor_id: r.name for r in seeded["vendor"].collect()}
+    assert vendors == {1: "Renamed vendor", 2: "VeriFone Inc."}
+    assert seeded["rate_code"].count() == 7 and seeded["payment_type"].count() == 6
+    again = dimensions.seed_code_dimensions(seeded, spark)
+    assert sorted(again["vendor"].collect()) == sorted(seeded["vendor"].collect())
