@@ -79,18 +79,36 @@ def sampled_hourly_demand(trips: DataFrame, fraction: float = 0.01, seed: int =
     )
 
 
+def row_positions(raw_with_ids: DataFrame) -> DataFrame:
+    """Each raw row's position within its source file (0-based, in stored order).
+
+    A source file's rows are stored contiguously, possibly across several stored
+    files taken in path order. One small aggregate gives, per (source file,
+    stored file), the first row index and row count; a running sum over those
+    few rows gives each stored file's offset. Only that table (one row per
+    stored file) is joined back, so no file's rows are gathered in one task.
+    """
+    from pyspark.sql import Window
+
+    from meterline.session import bounded_broadcast
+
+    spans = raw_with_ids.groupBy("source_file", "__row_file").agg(
+        F.min("__row_index").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    before = Window.partitionBy("source_file").orderBy("__row_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select("source_file", "__row_file", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    joined = raw_with_ids.join(bounded_broadcast(offsets), ["source_file", "__row_file"])
+    return joined.withColumn("__row_position", F.col("_offset") + F.col("__row_index") - F.col("_first")).drop("_first", "_offset")
+
+
 def chunked_audit(raw_with_ids: DataFrame, chunk_rows: int = 50_000, borough_map: DataFrame | None = None) -> DataFrame:
     """Audit of an ingest that removes duplicates only within fixed-size row chunks of each file.
 
-    A row's chunk is its position within its file (rows of a file are stored
-    contiguously, in file order) divided by `chunk_rows`. The file start
-    positions come from a small aggregate (one row per file); the chunk then
-    joins the duplicate key, so copies in different chunks both survive.
+    A row's chunk is its position within its source file divided by
+    `chunk_rows`; the chunk joins the duplicate key, so copies in different
+    chunks both survive, as when each chunk is cleaned on its own.
     """
-    file_start = raw_with_ids.groupBy("source_file").agg(F.min("__row_index").alias("_start"))
-    with_chunk = raw_with_ids.join(bounded_broadcast(file_start), "source_file").withColumn(
-        "__row_chunk", F.floor((F.col("__row_index") - F.col("_start")) / F.lit(chunk_rows))
-    ).drop("_start")
+    with_chunk = row_positions(raw_with_ids).withColumn("__row_chunk", F.floor(F.col("__row_position") / F.lit(chunk_rows)))
     tagged = cleaning.tag_reasons(with_chunk)
     keys = cleaning.input_columns(tagged)
     groups = tagged.groupBy(*keys, "__row_chunk", cleaning.REASON).agg(F.count(F.lit(1)).alias(cleaning.COPIES)).drop("__row_chunk")

@@ -110,3 +110,32 @@ def test_insight_cards_with_data(spark):
     assert off[-1].label == "Demand concentration" and off[-1].caption.startswith("account for 100% of all pickups")
     fmt = {(r.location_id, r.metric): r.text for r in insights.metric_format(zones).collect()}
     assert fmt[(3, "trips")] == "1,200" and fmt[(3, "average_fare")] == "$12.00" and fmt[(4, "average_tip_percent")] == "—"
+
+
+def test_chunk_scoped_duplicates(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from meterline.operators.approximate import chunked_audit, row_positions
+
+    # Made-up trips of one source file, stored as two files; each repeated row has its
+    # copies in different chunks of 3 rows, so only a whole-file check finds them.
+    base = datetime(2026, 3, 2, 10)
+
+    def trip(i):
+        return (1, base + timedelta(minutes=i), base + timedelta(minutes=i, seconds=600), 2.0, 1.0, 1, 2, 1, 10.0, 2.0, "f.parquet")
+
+    schema = (
+        "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
+        "RatecodeID double, PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, tip_amount double, source_file string"
+    )
+    spark.createDataFrame([trip(0), trip(1), trip(2), trip(2)], schema).coalesce(1).write.parquet(str(tmp_path / "a"))
+    spark.createDataFrame([trip(3), trip(1)], schema).coalesce(1).write.parquet(str(tmp_path / "b"))
+    raw = spark.read.schema(schema).parquet(str(tmp_path / "a"), str(tmp_path / "b")).select(
+        "*", F.col("_metadata.file_path").alias("__row_file"), F.col("_metadata.row_index").alias("__row_index")
+    )
+    positions = sorted(r["__row_position"] for r in row_positions(raw).collect())
+    assert positions == list(range(6))
+    chunked = {r.reason: r["count"] for r in chunked_audit(raw, chunk_rows=3).collect()}
+    assert "exact_duplicate" not in chunked
+    whole = {r.reason: r["count"] for r in chunked_audit(raw, chunk_rows=100).collect()}
+    assert whole.get("exact_duplicate") == 2
