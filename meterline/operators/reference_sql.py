@@ -12,7 +12,27 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Reports with a reference statement of their own, and the CTEs every one of them uses.
-REPORTS_WITH_SQL = ("hourly_demand", "by_zone", "trip_summary", "daily_demand", "hourly_demand_by_borough", "fare_components_by_month")
+REPORTS_WITH_SQL = (
+    "hourly_demand",
+    "by_zone",
+    "trip_summary",
+    "daily_demand",
+    "hourly_demand_by_borough",
+    "fare_components_by_month",
+    "zone_listing",
+    "monthly_summary",
+    "speed_by_hour",
+    "inter_borough_share_by_hour",
+    "weekday_weekend_hourly",
+    "zone_hour_demand",
+    "borough_flows",
+    "payment_type_mix",
+    "rate_code_fares",
+    "data_range",
+    "late_pickups",
+)
+# Reports whose statement file has another name than the report.
+_FILES = {"zone_listing": "zone_listing_report"}
 _CTES = ("zone_listing", "kept_trips")
 
 
@@ -23,4 +43,4 @@ def _text(name: str) -> str:
 def sql_for(report: str) -> str:
     """Complete DuckDB statement of a report over views named after the raw tables."""
     ctes = ",\n".join(_text(c).strip() for c in _CTES)
-    return f"WITH {ctes}\n{_text(report)}"
+    return f"WITH {ctes}\n{_text(_FILES.get(report, report))}"

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from meterline.operators import analytics, audit
+from meterline.operators import analytics, audit, validation
 from meterline.operators.reference_sql import REPORTS_WITH_SQL, sql_for
 from meterline.plans import inputs
 
@@ -35,6 +35,17 @@ def spark_report(spark, folder, name):
         "daily_demand": lambda: analytics.daily_demand(trips),
         "hourly_demand_by_borough": lambda: analytics.hourly_demand_by_borough(trips, z.listing()),
         "fare_components_by_month": lambda: analytics.fare_components_by_month(trips),
+        "zone_listing": lambda: z.listing().orderBy("location_id"),
+        "monthly_summary": lambda: analytics.monthly_summary(trips),
+        "speed_by_hour": lambda: analytics.speed_by_hour(trips),
+        "inter_borough_share_by_hour": lambda: analytics.inter_borough_share_by_hour(trips),
+        "weekday_weekend_hourly": lambda: analytics.weekday_weekend_hourly(trips),
+        "zone_hour_demand": lambda: analytics.zone_hour_demand(trips, z.listing()),
+        "borough_flows": lambda: analytics.borough_flows(trips, z.listing()),
+        "payment_type_mix": lambda: analytics.payment_type_mix(trips),
+        "rate_code_fares": lambda: analytics.rate_code_fares(trips),
+        "data_range": lambda: analytics.data_range(trips),
+        "late_pickups": lambda: validation.late_pickups(inputs.trip_records(spark, folder)),
     }[name]()
 
 
