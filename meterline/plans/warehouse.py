@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.geometry import zone_measures
 from meterline.plans import ingest, inputs
-from meterline.session import bounded_broadcast, run_folder
+from meterline.session import bounded_broadcast, prepare_session, run_folder
 
 _LOCK = threading.Lock()
 _STORES: dict[tuple[str, str], "Store"] = {}
@@ -50,6 +50,7 @@ def _checkpointed(tables: inputs.ZoneTables) -> inputs.ZoneTables:
 
 def store_for(spark: SparkSession, folder: str) -> Store:
     """The stored tables of `folder` for this session, building them on first use."""
+    prepare_session(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(folder))
     with _LOCK:
         hit = _STORES.get(key)
