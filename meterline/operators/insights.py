@@ -337,7 +337,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Write CSV lines as one text file in `path` (nothing is written for an empty result)."""
     if lines.limit(1).count() == 0:
         return
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy("line_no").select("line").coalesce(1).write.text(path)
 
 
 def json_rows(result: DataFrame, key: str) -> DataFrame:

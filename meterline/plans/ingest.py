@@ -13,6 +13,8 @@ the run refuses to finish when rows in != rows out + rows dropped.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +42,7 @@ class IngestResult:
     fields_nulled: dict = field(default_factory=dict)
     fact_path: str = ""
     audit_path: str = ""
+    summary_path: str = ""
 
     @property
     def rows_dropped(self) -> int:
@@ -137,8 +140,11 @@ def run_trip_ingest(
     )
     if result.rows_in != result.rows_out + sum(result.by_reason.values()):
         raise AuditMismatch(f"rows in {result.rows_in} != rows out {result.rows_out} + drops {result.by_reason}")
-    result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name))
-    write_summary(spark, result, os.path.join(store_folder, audit_name + "_summary"))
+    # Each run's audit goes to a folder of its own; earlier runs' audits stay as they are.
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name, f"run={run_id}"))
+    result.summary_path = os.path.join(store_folder, audit_name + "_summary", f"run={run_id}")
+    write_summary(spark, result, result.summary_path)
     return result
 
 
@@ -146,7 +152,7 @@ def write_audit_csv(spark: SparkSession, result: IngestResult, folder: str) -> s
     """Write the audit as one CSV file (header category,reason,count) in audit-file order."""
     rows = [(i, c, r, n) for i, (c, r, n) in enumerate(result.audit_rows())]
     df = spark.createDataFrame(rows, "pos int, category string, reason string, count long")
-    df.orderBy("pos").drop("pos").coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
+    df.orderBy("pos").drop("pos").coalesce(1).write.option("header", True).csv(folder)
     return folder
 
 
@@ -158,7 +164,7 @@ def write_summary(spark: SparkSession, result: IngestResult, folder: str) -> Non
     """Store the run's one-row summary next to its audit file."""
     s = result.summary()
     row = [(s["rows_in"], s["rows_out"], s["rows_dropped"], s["by_reason"], s["fields_nulled"])]
-    spark.createDataFrame(row, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame(row, SUMMARY_SCHEMA).coalesce(1).write.parquet(folder)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
@@ -166,8 +172,9 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).option("header", True).csv(audit_path)
 
 
-def read_summary(spark: SparkSession, audit_path: str) -> DataFrame:
-    return spark.read.parquet(audit_path + "_summary")
+def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The one-row summary a run stored."""
+    return spark.read.parquet(summary_path)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

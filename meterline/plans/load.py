@@ -47,7 +47,7 @@ def write_next(df: DataFrame, table_path: str) -> DataFrame:
     spark = df.sparkSession
     found = versions(spark, table_path)
     target = f"{table_path}/v={(found[-1] + 1) if found else 0}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -160,7 +160,7 @@ def trip_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row summary the ingest run stored."""
-    return ingest.read_summary(spark, store_for(spark, folder).run.audit_path)
+    return ingest.read_summary(spark, store_for(spark, folder).run.summary_path)
 
 
 def audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of every dropped raw row with its reason, also written as a table."""
     rows = audit.rejected_rows(inputs.trip_records_with_row_ids(spark, folder))
     target = run_folder(spark, "meterline-quarantine")
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -184,7 +184,7 @@ def zone_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
     s = store_for(spark, folder)
     orphans = audit.zone_orphans(s.trips().select(*TRIP_FACT_COLUMNS), s.listing())
     target = run_folder(spark, "meterline-orphans")
-    orphans.write.mode("overwrite").parquet(target)
+    orphans.write.parquet(target)
     return spark.read.parquet(target)
 
 
