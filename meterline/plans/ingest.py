@@ -128,7 +128,9 @@ def run_trip_ingest(
             pickup_month().alias("pickup_month"),
         )
     )
-    out.write.mode("append").partitionBy("pickup_month").parquet(fact_path)
+    # Rows sorted by pickup inside each task's month files: row-group statistics then let
+    # time-window filters and listings skip most of a month.
+    out.sortWithinPartitions("pickup_month", "pickup_datetime").write.mode("append").partitionBy("pickup_month").parquet(fact_path)
 
     m = obs.get
     result = IngestResult(
