@@ -43,6 +43,7 @@ class IngestResult:
     fact_path: str = ""
     audit_path: str = ""
     summary_path: str = ""
+    max_trip_id: int | None = None
 
     @property
     def rows_dropped(self) -> int:
@@ -84,9 +85,18 @@ def create_fact_if_absent(spark: SparkSession, fact_path: str) -> None:
         fs.mkdirs(jvm_path)
 
 
-def next_trip_id(spark: SparkSession, fact_path: str) -> int:
-    """One above the greatest stored trip id (0 for an empty fact)."""
-    row = read_fact(spark, fact_path).agg(F.max("trip_id")).first()
+def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> int:
+    """One above the greatest stored trip id (0 for an empty fact).
+
+    Every run stores its highest id in its summary, so the answer comes from a
+    few one-row files; only a fact without run summaries is scanned.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(summaries_path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        row = spark.read.schema(SUMMARY_SCHEMA).parquet(summaries_path).agg(F.max("max_trip_id")).first()
+    else:
+        row = read_fact(spark, fact_path).agg(F.max("trip_id")).first()
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
@@ -104,8 +114,9 @@ def run_trip_ingest(
 ) -> IngestResult:
     """Append the kept rows of `raw` to the fact under `store_folder` and write the audit CSV."""
     fact_path = os.path.join(store_folder, FACT_TABLE)
+    summaries = os.path.join(store_folder, audit_name + "_summary")
     create_fact_if_absent(spark, fact_path)
-    base = next_trip_id(spark, fact_path)
+    base = next_trip_id(spark, fact_path, summaries)
 
     staged = staged_rows(raw, borough_map)
     kept = F.col(cleaning.REASON).isNull()
@@ -116,14 +127,17 @@ def run_trip_ingest(
     metrics.append(F.sum(F.when(kept, copies - 1).otherwise(0)).alias("exact_duplicate"))
     for flag, r in zip(_FLAGS, NULL_REASONS):
         metrics.append(F.sum(F.when(kept & F.col(flag), 1).otherwise(0)).alias(r))
+    # Surrogate ids above every stored id; the run's highest id is observed for the next run.
+    with_ids = staged.withColumn("trip_id", F.when(kept, F.lit(base).cast("long") + F.monotonically_increasing_id()))
+    metrics.append(F.max("trip_id").alias("max_trip_id"))
     obs = Observation("trip_ingest_audit")
 
     out = (
-        staged.observe(obs, *metrics)
+        with_ids.observe(obs, *metrics)
         .filter(kept)
         .select(
             *TRIP_FACT_SCHEMA.fieldNames(),
-            (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("trip_id"),
+            F.col("trip_id"),
             F.col("source_file"),
             pickup_month().alias("pickup_month"),
         )
@@ -139,13 +153,14 @@ def run_trip_ingest(
         by_reason={r: int(m[r]) for r in DROP_REASONS if m.get(r)},
         fields_nulled={r: int(m[r]) for r in NULL_REASONS if m.get(r)},
         fact_path=fact_path,
+        max_trip_id=None if m.get("max_trip_id") is None else int(m["max_trip_id"]),
     )
     if result.rows_in != result.rows_out + sum(result.by_reason.values()):
         raise AuditMismatch(f"rows in {result.rows_in} != rows out {result.rows_out} + drops {result.by_reason}")
     # Each run's audit goes to a folder of its own; earlier runs' audits stay as they are.
     run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name, f"run={run_id}"))
-    result.summary_path = os.path.join(store_folder, audit_name + "_summary", f"run={run_id}")
+    result.summary_path = os.path.join(summaries, f"run={run_id}")
     write_summary(spark, result, result.summary_path)
     return result
 
@@ -158,14 +173,17 @@ def write_audit_csv(spark: SparkSession, result: IngestResult, folder: str) -> s
     return folder
 
 
-SUMMARY_SCHEMA = "rows_in long, rows_out long, rows_dropped long, by_reason map<string,long>, fields_nulled map<string,long>"
+SUMMARY_SCHEMA = (
+    "rows_in long, rows_out long, rows_dropped long, by_reason map<string,long>, fields_nulled map<string,long>, "
+    "max_trip_id long"
+)
 AUDIT_SCHEMA = "category string, reason string, count long"
 
 
 def write_summary(spark: SparkSession, result: IngestResult, folder: str) -> None:
     """Store the run's one-row summary next to its audit file."""
     s = result.summary()
-    row = [(s["rows_in"], s["rows_out"], s["rows_dropped"], s["by_reason"], s["fields_nulled"])]
+    row = [(s["rows_in"], s["rows_out"], s["rows_dropped"], s["by_reason"], s["fields_nulled"], result.max_trip_id)]
     spark.createDataFrame(row, SUMMARY_SCHEMA).coalesce(1).write.parquet(folder)
 
 
@@ -175,8 +193,10 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The one-row summary a run stored."""
-    return spark.read.parquet(summary_path)
+    """The one-row summary a run stored: rows in, out and dropped, drops by reason, fields nulled."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).select(
+        "rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"
+    )
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

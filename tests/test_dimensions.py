@@ -91,3 +91,17 @@ def test_code_seed_inserts_only_missing_codes(spark):
     assert seeded["rate_code"].count() == 7 and seeded["payment_type"].count() == 6
     again = dimensions.seed_code_dimensions(seeded, spark)
     assert sorted(again["vendor"].collect()) == sorted(seeded["vendor"].collect())
+
+
+def test_trip_ids_stay_distinct_across_appends(spark, small, tmp_path):
+    from meterline.plans import ingest, inputs
+
+    store = str(tmp_path / "store")
+    listing = inputs.zone_tables(spark, small).listing()
+    first = ingest.run_trip_ingest(spark, inputs.trip_records(spark, small), listing, store)
+    second = ingest.run_trip_ingest(spark, inputs.trip_records(spark, small), listing, store)
+    fact = ingest.read_fact(spark, first.fact_path)
+    assert fact.count() == first.rows_out + second.rows_out
+    assert fact.select("trip_id").distinct().count() == fact.count()
+    assert second.max_trip_id > first.max_trip_id
+    assert ingest.read_summary(spark, second.summary_path).columns == ["rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"]
