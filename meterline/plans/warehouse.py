@@ -6,6 +6,11 @@ over a folder runs those jobs and stores their output in the shared
 checkpoint folder; later reports in the session read the stored tables, as a
 dashboard reads a warehouse. Stored data cuts the lineage, so a lost
 executor costs a re-read, not a re-run of the whole chain.
+
+Trip reports need only the zones' attributes (names, boroughs), so those are
+stored first, without any geometry work; the zone geometries (reprojection,
+dissolve, area and centroid) are stored the first time a map or geometry
+report asks for them.
 """
 
 from __future__ import annotations
@@ -13,7 +18,6 @@ from __future__ import annotations
 import os
 import threading
 import time
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,26 +25,52 @@ from meterline.operators.geometry import zone_measures
 from meterline.plans import ingest, inputs
 from meterline.session import bounded_broadcast, prepare_session, run_folder
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _STORES: dict[tuple[str, str], "Store"] = {}
 
+_ATTRIBUTES = ("location_id", "zone", "service_zone", "borough_id")
+
 
-@dataclass
 class Store:
-    zone_job: inputs.ZoneTables
-    zones: inputs.ZoneTables
-    fact: DataFrame
-    run: ingest.IngestResult
-    folder: str
-    timings: dict
+    """Stored tables of one source folder: zone attributes, trip fact, and (on demand) zone geometry."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, target: str, attributes: inputs.ZoneTables, fact: DataFrame, run, timings: dict
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.target = target
+        self.attributes = attributes
+        self.fact = fact
+        self.run = run
+        self.timings = timings
+        self._zone_job: inputs.ZoneTables | None = None
+        self._zones: inputs.ZoneTables | None = None
 
     def listing(self) -> DataFrame:
-        return self.zones.listing()
+        """location_id, zone, service_zone, borough (name) of the zone dimension."""
+        return self.attributes.listing()
 
     def trips(self) -> DataFrame:
-        """The stored fact (26 columns, trip_id, pickup_month partition)."""
+        """The stored fact (26 columns, trip_id, source_file, pickup_month partition)."""
         return self.fact
 
+    @property
+    def zone_job(self) -> inputs.ZoneTables:
+        """Zone tables after the zones job alone, with geometry and its measures."""
+        with _LOCK:
+            if self._zone_job is None:
+                self._zone_job = _checkpointed(inputs.zones_after_zone_job(self.spark, self.folder))
+            return self._zone_job
+
+    @property
+    def zones(self) -> inputs.ZoneTables:
+        """The zone dimension after the zones and lookup jobs, with geometry and its measures."""
+        with _LOCK:
+            if self._zones is None:
+                self._zones = _checkpointed(inputs.zone_tables(self.spark, self.folder, after_zone_job=self.zone_job))
+            return self._zones
+
 
 def _checkpointed(tables: inputs.ZoneTables) -> inputs.ZoneTables:
     """Zone tables written to the checkpoint folder, with each zone's area and centroid stored."""
@@ -48,6 +78,13 @@ def _checkpointed(tables: inputs.ZoneTables) -> inputs.ZoneTables:
     return inputs.ZoneTables(zones, tables.boroughs.checkpoint(eager=True))
 
 
+def _attributes_only(tables: inputs.ZoneTables) -> inputs.ZoneTables:
+    """Zone tables without geometry, written to the checkpoint folder. Catalyst drops the
+    reprojection and the shape grouping, since no geometry column is asked for."""
+    zones = tables.zones.select(*_ATTRIBUTES)
+    return inputs.ZoneTables(zones.checkpoint(eager=True), tables.boroughs.checkpoint(eager=True))
+
+
 def store_for(spark: SparkSession, folder: str) -> Store:
     """The stored tables of `folder` for this session, building them on first use."""
     prepare_session(spark)
@@ -57,14 +94,13 @@ def store_for(spark: SparkSession, folder: str) -> Store:
         if hit is not None:
             return hit
         t0 = time.time()
-        zone_job = _checkpointed(inputs.zones_after_zone_job(spark, folder))
-        zones = _checkpointed(inputs.zone_tables(spark, folder, after_zone_job=zone_job))
+        attributes = _attributes_only(inputs.zone_tables(spark, folder))
         target = run_folder(spark, "meterline-store")
-        listing = bounded_broadcast(zones.listing())
+        listing = bounded_broadcast(attributes.listing())
         t1 = time.time()
         run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, target)
         t2 = time.time()
         fact = ingest.read_fact(spark, run.fact_path)
-        store = Store(zone_job, zones, fact, run, target, {"zones_sec": t1 - t0, "ingest_sec": t2 - t1})
+        store = Store(spark, folder, target, attributes, fact, run, {"zones_sec": t1 - t0, "ingest_sec": t2 - t1})
         _STORES[key] = store
         return store
