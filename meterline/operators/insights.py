@@ -333,11 +333,31 @@ def csv_lines(result: DataFrame, order: list[Column]) -> DataFrame:
     return lines.select("*", non_empty.alias("_any")).filter("_any").select((F.col("_n") + 1).cast("int").alias("line_no"), "line").orderBy("line_no")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write CSV lines as one text file in `path` (nothing is written for an empty result)."""
-    if lines.limit(1).count() == 0:
-        return
-    lines.orderBy("line_no").select("line").coalesce(1).write.text(path)
+def write_lines(lines: DataFrame, folder: str, name: str) -> str | None:
+    """Write CSV lines as the file `folder/name`: lines joined by single newlines, none after
+    the last. Nothing is written for an empty result. Returns the file path.
+
+    An export is a download of an already-reduced result (at most one row per hour,
+    zone or top flow), so its text is joined by Spark into one value and written
+    as a single file through the cluster file system.
+    """
+    doc = lines.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.concat_ws("\n", F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"])).alias("text"),
+    ).first()
+    if doc is None or doc["n"] == 0:
+        return None
+    spark = lines.sparkSession
+    jvm = spark._jvm
+    target = f"{folder.rstrip('/')}/{name}"
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(doc["text"].encode("utf-8")))
+    finally:
+        out.close()
+    return target
 
 
 def json_rows(result: DataFrame, key: str) -> DataFrame:

@@ -323,7 +323,7 @@ def hourly_json(spark: SparkSession, folder: str, start=None, end=None) -> DataF
 
 def _export(spark: SparkSession, result: DataFrame, order, name: str) -> DataFrame:
     lines = insights.csv_lines(result, order)
-    insights.write_lines(lines, os.path.join(run_folder(spark, "meterline-export"), name))
+    insights.write_lines(lines, run_folder(spark, "meterline-export"), name)
     return lines
 
 
@@ -346,7 +346,7 @@ def export_top_zones_csv(spark: SparkSession, folder: str, start=None, end=None,
         "line_no",
         F.when(F.col("line_no") == 1, F.lit(",".join(zones.columns))).otherwise(F.regexp_replace("line", r"^[^,]*,", "")).alias("line"),
     )
-    insights.write_lines(header_fix, os.path.join(run_folder(spark, "meterline-export"), "top_zones.csv"))
+    insights.write_lines(header_fix, run_folder(spark, "meterline-export"), "top_zones.csv")
     return header_fix
 
 

@@ -139,3 +139,15 @@ def test_chunk_scoped_duplicates(spark, tmp_path):
     assert "exact_duplicate" not in chunked
     whole = {r.reason: r["count"] for r in chunked_audit(raw, chunk_rows=100).collect()}
     assert whole.get("exact_duplicate") == 2
+
+
+def test_export_file_is_exact(spark, tmp_path):
+    # Made-up rows with a quote and a comma to show the written text byte for byte.
+    df = spark.createDataFrame([(1, 'say "hi", ok'), (2, None)], "k int, note string")
+    lines = insights.csv_lines(df, [F.asc("k")])
+    path = insights.write_lines(lines, str(tmp_path), "notes.csv")
+    assert path.endswith("/notes.csv")
+    with open(path.replace("file:", "")) as f:
+        assert f.read() == 'k,note\n1,"say ""hi"", ok"\n2,'
+    assert insights.write_lines(insights.csv_lines(df.filter("k > 9"), [F.asc("k")]), str(tmp_path), "none.csv") is None
+    assert not (tmp_path / "none.csv").exists()
