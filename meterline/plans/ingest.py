@@ -166,11 +166,22 @@ def run_trip_ingest(
 
 
 def write_audit_csv(spark: SparkSession, result: IngestResult, folder: str) -> str:
-    """Write the audit as one CSV file (header category,reason,count) in audit-file order."""
+    """Write the audit as the file `folder/transparency_log.csv` (header category,reason,count),
+    dropped rows first, then nulled fields, each by count descending."""
+    from meterline.operators.insights import csv_lines, write_lines
+
     rows = [(i, c, r, n) for i, (c, r, n) in enumerate(result.audit_rows())]
     df = spark.createDataFrame(rows, "pos int, category string, reason string, count long")
-    df.orderBy("pos").drop("pos").coalesce(1).write.option("header", True).csv(folder)
-    return folder
+    lines = csv_lines(df.select("category", "reason", "count", "pos"), [F.asc("pos")])
+    header = lines.select(
+        "line_no",
+        F.when(F.col("line_no") == 1, F.lit("category,reason,count")).otherwise(F.regexp_replace("line", r",[^,]*$", "")).alias("line"),
+    )
+    path = write_lines(header, folder, AUDIT_FILE + ".csv")
+    if path is None:
+        # A run that dropped and nulled nothing still gets its audit file: the header alone.
+        path = write_lines(spark.createDataFrame([(1, "category,reason,count")], "line_no int, line string"), folder, AUDIT_FILE + ".csv")
+    return path
 
 
 SUMMARY_SCHEMA = (
