@@ -469,3 +469,26 @@ def fare_components_by_month(trips: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_month")
     )
+
+
+def vendor_share_by_month(trips: DataFrame) -> DataFrame:
+    """Per pickup month and vendor code (null its own row): vendor name, trips, revenue
+    (total_amount) and the vendor's share of the month's trips."""
+    per_vendor = trips.groupBy(pickup_month().alias("pickup_month"), "vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    month_trips = per_vendor.groupBy("pickup_month").agg(F.sum("trips").alias("_month_trips"))
+    names = F.broadcast(code_dimensions(trips.sparkSession)["vendor"])
+    return (
+        per_vendor.join(bounded_broadcast(month_trips), "pickup_month")
+        .join(names, "vendor_id", "left")
+        .select(
+            "pickup_month",
+            "vendor_id",
+            F.col("name").alias("vendor_name"),
+            "trips",
+            "revenue",
+            (F.col("trips") / F.col("_month_trips")).alias("trip_share"),
+        )
+        .orderBy("pickup_month", F.asc_nulls_last("vendor_id"))
+    )

@@ -30,6 +30,7 @@ REPORTS_WITH_SQL = (
     "rate_code_fares",
     "data_range",
     "late_pickups",
+    "vendor_share_by_month",
 )
 # Reports whose statement file has another name than the report.
 _FILES = {"zone_listing": "zone_listing_report"}

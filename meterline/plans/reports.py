@@ -387,5 +387,9 @@ def hourly_demand_by_borough(spark: SparkSession, folder: str, start=None, end=N
     return analytics.hourly_demand_by_borough(s.trips(), s.listing(), start, end)
 
 
+def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.vendor_share_by_month(store_for(spark, folder).trips())
+
+
 def fare_components_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fare_components_by_month(store_for(spark, folder).trips())

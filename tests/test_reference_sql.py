@@ -46,6 +46,7 @@ def spark_report(spark, folder, name):
         "rate_code_fares": lambda: analytics.rate_code_fares(trips),
         "data_range": lambda: analytics.data_range(trips),
         "late_pickups": lambda: validation.late_pickups(inputs.trip_records(spark, folder)),
+        "vendor_share_by_month": lambda: analytics.vendor_share_by_month(trips),
     }[name]()
 
 
