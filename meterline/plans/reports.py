@@ -273,7 +273,15 @@ def insight_concentration(spark: SparkSession, folder: str, start=None, end=None
 
 
 def insight_cards(spark: SparkSession, folder: str, start=None, end=None, show_flows: bool = True) -> DataFrame:
-    _, hourly, zones = _window_tables(spark, folder, start, end)
+    """Cards from one grouping-sets pass (hourly and by-zone figures together) plus the top flows."""
+    s = store_for(spark, folder)
+    both = analytics.dashboard_window(s.trips(), s.listing(), start, end)
+    hourly = both.filter(F.col("kind") == "hour").select(
+        F.col("hour_or_zone").cast("short").alias("pickup_hour"), "trips", "average_fare", "average_tip_percent"
+    )
+    zones = both.filter(F.col("kind") == "zone").select(
+        F.col("hour_or_zone").alias("location_id"), "zone", "borough", "trips", "average_fare", "average_tip_percent"
+    )
     return insights.insight_cards(hourly, zones, _flows50(spark, folder), show_flows)
 
 
