@@ -48,3 +48,35 @@ def test_file_lineage_matches_the_audit(spark, odd):
     for r in by_file.collect():
         totals.setdefault(r.source_file, {})[r.reason] = r["count"]
     assert lineage == {f: (t["rows_in"], t["rows_out"]) for f, t in totals.items()}
+
+
+def test_listing_rules(spark, small):
+    import pytest
+
+    from meterline.plans.warehouse import store_for
+
+    trips = store_for(spark, small).trips()
+    with pytest.raises(ValueError):
+        analytics.list_trips(trips, limit=1001)
+    with pytest.raises(ValueError):
+        analytics.list_trips(trips, offset=-1)
+    page = analytics.list_trips(trips, min_distance=1.0, max_distance=2.0, limit=1000).collect()
+    assert page and all(1.0 <= float(r.trip_distance) <= 2.0 for r in page)
+    times = [r.pickup_datetime for r in page]
+    assert times == sorted(times)
+    # Rows equal in every listed column but the id may come in either order.
+    everything = [tuple(r)[1:] for r in analytics.list_trips(trips, limit=30).collect()]
+    assert [tuple(r)[1:] for r in analytics.list_trips(trips, limit=10, offset=20).collect()] == everything[20:30]
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from meterline.session import bounded_broadcast
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+    assert "broadcast" not in plan(big.join(bounded_broadcast(spark.range(20).withColumnRenamed("id", "k"), max_rows=10), "k"))
