@@ -45,3 +45,15 @@ def sql_for(report: str) -> str:
     """Complete DuckDB statement of a report over views named after the raw tables."""
     ctes = ",\n".join(_text(c).strip() for c in _CTES)
     return f"WITH {ctes}\n{_text(_FILES.get(report, report))}"
+
+
+def text_ingest_sql() -> str:
+    """DuckDB statement of the rows kept by the ingest of the CSV-text months (stored columns)."""
+    parse = (_HERE.parent / "sources" / "trip_text_parse.sql").read_text().strip()
+    kept = _text("kept_trips").strip().replace("FROM trip_records", "FROM parsed_text")
+    return f"WITH {_text('zone_listing').strip()},\n{parse},\n{kept}\nSELECT * FROM kept_trips"
+
+
+def kept_trips_sql() -> str:
+    """DuckDB statement of the rows kept by the ingest of trip_records (stored columns)."""
+    return f"WITH {_text('zone_listing').strip()},\n{_text('kept_trips').strip()}\nSELECT * FROM kept_trips"

@@ -12,7 +12,7 @@ from meterline.plans import inputs
 
 def duck(folder):
     con = duckdb.connect()
-    for t in ("trip_records", "zone_lookup", "zone_shapes"):
+    for t in ("trip_records", "trip_text_records", "zone_lookup", "zone_shapes"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
@@ -79,3 +79,17 @@ def test_audit_invariants(spark, odd):
     rejected = audit.rejected_rows(inputs.trip_records_with_row_ids(spark, odd))
     per_reason = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
     assert per_reason == s.by_reason
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_text_ingest_matches_sql(spark, request, which):
+    from meterline.operators import cleaning
+    from meterline.operators.reference_sql import text_ingest_sql
+    from meterline.sources.trips import parse_trip_text
+
+    folder = request.getfixturevalue(which)
+    want = duck(folder).sql(text_ingest_sql()).fetchall()
+    text = spark.read.parquet(f"{folder}/trip_text_records.parquet")
+    got = [tuple(r) for r in cleaning.clean_trips(parse_trip_text(text), inputs.zone_tables(spark, folder).listing()).collect()]
+    key = lambda row: tuple((x is None, str(x)) for x in row)
+    assert sorted(got, key=key) == sorted(want, key=key)
