@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def build_session(master: str | None = None, app: str = "meterline", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app: str = "meterline",
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with the settings the jobs assume: zone-less timestamps pinned to UTC,
-    ANSI mode, adaptive execution with skew-join splitting, and no web UI."""
+    ANSI mode, adaptive execution with skew-join splitting, and no web UI.
+
+    `driver_memory` matters in local mode, where the driver's heap holds the executors too.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

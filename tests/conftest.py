@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from meterline.session import build_session
 
-    session = build_session("local[4]", app="meterline-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app="meterline-tests", shuffle_partitions=8, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-test-ckpt-"))
