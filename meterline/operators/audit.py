@@ -24,7 +24,7 @@ _FLAG_REASON = {
 
 def audited_groups(raw: DataFrame, borough_map: DataFrame | None = None) -> DataFrame:
     """Distinct raw rows with reason, copies and the nulled-field flags of kept rows."""
-    groups = cleaning.group_copies(cleaning.tag_reasons(raw))
+    groups = cleaning.group_copies_by_hash(cleaning.tag_reasons(raw))
     return cleaning.derive_features(groups, borough_map)
 
 

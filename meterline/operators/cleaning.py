@@ -102,9 +102,47 @@ def group_copies(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy(*keys, REASON).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+def group_copies_by_hash(tagged: DataFrame) -> DataFrame:
+    """The result of group_copies, shuffling whole rows only for rows that may repeat.
+
+    A first, light job counts a 64-bit hash of every surviving row's input
+    columns (one long per row crosses the shuffle, combined map-side) and
+    stores the hashes seen more than once. Rows whose hash is unique pass
+    through with one copy and no shuffle; dropped rows count one each; only
+    rows with a repeated hash are grouped on all their columns, which keeps
+    the result exact when two different rows share a hash. Dropped rows are
+    not grouped (each counts once), which leaves every sum of copies as in
+    group_copies. When too many hashes repeat to broadcast their set, one
+    whole-row aggregate (group_copies) is cheaper and is used instead.
+    """
+    from meterline.session import BROADCAST_ROW_LIMIT, checkpoint_folder
+
+    keys = input_columns(tagged)
+    checkpoint_folder(tagged.sparkSession)
+    hashed = tagged.withColumn("_h", F.when(F.col(REASON).isNull(), F.xxhash64(*keys)))
+    repeated = (
+        hashed.filter(F.col("_h").isNotNull())
+        .groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("_h", F.lit(True).alias("_repeated"))
+        .checkpoint(eager=True)
+    )
+    if repeated.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+        return group_copies(tagged)
+    marked = hashed.join(F.broadcast(repeated), "_h", "left")
+    single = marked.filter(F.col("_repeated").isNull()).select(*keys, REASON, F.lit(1).cast("long").alias(COPIES))
+    multi = (
+        marked.filter(F.col("_repeated"))
+        .groupBy(*keys, REASON)
+        .agg(F.count(F.lit(1)).alias(COPIES))
+    )
+    return single.unionByName(multi)
+
+
 def surviving_rows(tagged: DataFrame) -> DataFrame:
     """Distinct rows that pass every rule, each with its copy count."""
-    return group_copies(tagged.filter(F.col(REASON).isNull()))
+    return group_copies_by_hash(tagged.filter(F.col(REASON).isNull()))
 
 
 def derive_features(kept: DataFrame, borough_map: DataFrame | None) -> DataFrame:

@@ -102,7 +102,7 @@ def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> in
 
 def staged_rows(raw: DataFrame, borough_map: DataFrame | None) -> DataFrame:
     """Distinct raw rows with reason, copies, audit flags and every stored column."""
-    return cleaning.derive_features(cleaning.group_copies(cleaning.tag_reasons(raw)), borough_map)
+    return cleaning.derive_features(cleaning.group_copies_by_hash(cleaning.tag_reasons(raw)), borough_map)
 
 
 def run_trip_ingest(
