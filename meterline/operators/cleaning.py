@@ -140,9 +140,20 @@ def group_copies_by_hash(tagged: DataFrame) -> DataFrame:
     return single.unionByName(multi)
 
 
-def surviving_rows(tagged: DataFrame) -> DataFrame:
+def copies(tagged: DataFrame, dedup: str = "rows") -> DataFrame:
+    """Distinct rows with reason and copies, by the chosen strategy: "rows" groups whole rows in
+    one aggregate (one shuffle of every row); "hash" first finds the repeated row hashes and
+    groups only those rows (two light passes, for inputs where shuffling whole rows dominates)."""
+    if dedup == "hash":
+        return group_copies_by_hash(tagged)
+    if dedup != "rows":
+        raise ValueError("dedup must be 'rows' or 'hash'")
+    return group_copies(tagged)
+
+
+def surviving_rows(tagged: DataFrame, dedup: str = "rows") -> DataFrame:
     """Distinct rows that pass every rule, each with its copy count."""
-    return group_copies_by_hash(tagged.filter(F.col(REASON).isNull()))
+    return copies(tagged.filter(F.col(REASON).isNull()), dedup)
 
 
 def derive_features(kept: DataFrame, borough_map: DataFrame | None) -> DataFrame:

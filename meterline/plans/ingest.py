@@ -100,9 +100,9 @@ def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> in
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
-def staged_rows(raw: DataFrame, borough_map: DataFrame | None) -> DataFrame:
+def staged_rows(raw: DataFrame, borough_map: DataFrame | None, dedup: str = "rows") -> DataFrame:
     """Distinct raw rows with reason, copies, audit flags and every stored column."""
-    return cleaning.derive_features(cleaning.group_copies_by_hash(cleaning.tag_reasons(raw)), borough_map)
+    return cleaning.derive_features(cleaning.copies(cleaning.tag_reasons(raw), dedup), borough_map)
 
 
 def run_trip_ingest(
@@ -111,14 +111,19 @@ def run_trip_ingest(
     borough_map: DataFrame | None,
     store_folder: str,
     audit_name: str = AUDIT_FILE,
+    dedup: str = "rows",
 ) -> IngestResult:
-    """Append the kept rows of `raw` to the fact under `store_folder` and write the audit CSV."""
+    """Append the kept rows of `raw` to the fact under `store_folder` and write the audit CSV.
+
+    `dedup` picks the duplicate-check strategy (see cleaning.copies): "rows" shuffles every
+    row once; "hash" shuffles row hashes and then only the rows whose hash repeats.
+    """
     fact_path = os.path.join(store_folder, FACT_TABLE)
     summaries = os.path.join(store_folder, audit_name + "_summary")
     create_fact_if_absent(spark, fact_path)
     base = next_trip_id(spark, fact_path, summaries)
 
-    staged = staged_rows(raw, borough_map)
+    staged = staged_rows(raw, borough_map, dedup)
     kept = F.col(cleaning.REASON).isNull()
     copies = F.col(cleaning.COPIES)
     metrics = [F.sum(copies).alias("rows_in"), F.sum(F.when(kept, 1).otherwise(0)).alias("rows_out")]

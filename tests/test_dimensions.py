@@ -105,3 +105,17 @@ def test_trip_ids_stay_distinct_across_appends(spark, small, tmp_path):
     assert fact.select("trip_id").distinct().count() == fact.count()
     assert second.max_trip_id > first.max_trip_id
     assert ingest.read_summary(spark, second.summary_path).columns == ["rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"]
+
+
+def test_ingest_strategies_store_the_same_rows(spark, odd, tmp_path):
+    from meterline.functions.constants import TRIP_FACT_COLUMNS
+    from meterline.plans import ingest, inputs
+
+    listing = inputs.zone_tables(spark, odd).listing()
+    raw = inputs.trip_records(spark, odd)
+    a = ingest.run_trip_ingest(spark, raw, listing, str(tmp_path / "rows"), dedup="rows")
+    b = ingest.run_trip_ingest(spark, raw, listing, str(tmp_path / "hash"), dedup="hash")
+    assert a.summary() == b.summary()
+    fa = ingest.read_fact(spark, a.fact_path).select(*TRIP_FACT_COLUMNS)
+    fb = ingest.read_fact(spark, b.fact_path).select(*TRIP_FACT_COLUMNS)
+    assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
