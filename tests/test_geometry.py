@@ -92,3 +92,27 @@ def test_overlap_flags_tell_touching_from_overlapping(spark):
     )
     got = {r.location_id: (r.records, r.overlaps) for r in zone_overlap_flags(df).collect()}
     assert got == {1: (2, False), 2: (2, True), 3: (2, True), 4: (2, True), 5: (2, False), 6: (2, False)}
+
+
+def test_geojson_documents_follow_the_zone_tables(spark, small):
+    import json
+
+    from meterline.operators import geometry
+    from meterline.plans.warehouse import store_for
+
+    zones = store_for(spark, small).zones
+    rows = {r.location_id: r for r in geometry.zones_with_geometry(zones.listing_with_geometry()).collect()}
+    doc = json.loads(geometry.zones_feature_collection(zones.listing_with_geometry()).first().document)
+    assert doc["type"] == "FeatureCollection" and len(doc["features"]) == len(rows)
+    for f in doc["features"]:
+        p = f["properties"]
+        r = rows[p["location_id"]]
+        assert (p["zone"], p["borough"], p["service_zone"]) == (r.zone, r.borough, r.service_zone)
+    measures = {r.location_id: r for r in geometry.zone_measures(zones.zones).collect()}
+    for r in geometry.zone_geojson_features(zones.listing_with_geometry()).collect():
+        g = json.loads(r.geometry)
+        assert g["type"] == "MultiPolygon"
+        area, cx, cy = shoelace(g["coordinates"])
+        m = measures[r.location_id]
+        assert math.isclose(area, m.geom_area, rel_tol=1e-6)
+        assert math.isclose(cx, m.centroid_lon, rel_tol=1e-6) and math.isclose(cy, m.centroid_lat, rel_tol=1e-6)
