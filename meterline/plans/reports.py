@@ -8,8 +8,6 @@ dashboard starts with: no time window, metric `trips`, top 50 flows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
