@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.tables import stored
+
 MIN_CHARS = 40
 MIN_DOCS = 5
 BLANKS = " \t\n\v\f\r"
@@ -50,7 +52,7 @@ def without_shared_lines(
     one document that keeps no shared line if another holds it.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    shared = shared_lines(docs, doc_id, text, min_chars, min_docs)
+    shared = stored(shared_lines(docs, doc_id, text, min_chars, min_docs), "shared-lines")
     hashes = F.array_distinct(long_key_hashes(F.col(text), min_chars))
     held = docs.select(F.col(doc_id).alias("__doc"), F.explode(hashes).alias("key"))
     lost = (

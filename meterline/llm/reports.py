@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, line_dedup, quality_rules, sharding
+from meterline.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    sharding,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +70,51 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as byte-pair token ids, packed into rows of 2048."""
+    return packing.packed(table(spark, folder, "documents"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def joined_names(found: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and how often each of the kinds that are always reported occurs."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
+    kinds = personal_data.BASE_KINDS
+    number = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("found", lambda x: x["kind"].isin(kinds))
+    return found.select(
+        "doc_id", *map(number, kinds),
+        F.sha2(joined_names(base).cast("binary"), 256).alias("base_sha256"),
+        joined_names(F.col("found")).alias("spans"),
+    )
+
+
+def documents_as_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to the same text."""
+    return encoded(table(spark, folder, "documents"))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    ids, decoded = sentence_pieces.piece_columns(docs)
+    same = decoded == F.replace(F.coalesce("text", F.lit("")), F.lit(sentence_pieces.BLANK), F.lit(" "))
+    return docs.select("doc_id", ids.alias("ids"), same.alias("decodes_to_text")).withColumn("n_pieces", F.size("ids"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good by the weak-label classifier, and whether it is kept."""
+    docs = table(spark, folder, "documents")
+    model = quality_model.fitted(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", quality_model.quality_score(docs, model).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= quality_model.KEEP_FROM)

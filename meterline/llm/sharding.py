@@ -92,6 +92,7 @@ def even_shards(
     """
     table = stored(described(docs, doc_id, text), "shard-documents")
     groups = table.groupBy("link").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("link")
+    groups = stored(groups, "shard-links")
     linked = stored(table.join(groups, "link", "left_semi").select("row", "link"), "shard-linked")
     total = table.count()
     capacity = docs.sparkSession.range(shards).select(
