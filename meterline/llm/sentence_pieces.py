@@ -22,10 +22,16 @@ from meterline.llm.words import FACTOR, INVERSE, mix, pieces, powers
 
 BLANK = "▁"
 UNIGRAM, BYTE_PAIRS = 1, 2
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 #: Distinct stretches that a task remembers, and the longest that are encoded side by side; longer ones go one by one.
 REMEMBERED, SIDE_BY_SIDE = 2_000_000, 48
+#: Stretches advance together if their lengths differ by less.
+LENGTH_STEP = 6
+#: Pairs of pieces whose test is remembered.
+PAIRS = 1 << 21
 NEVER = 1 << 40
+#: Ids that are decoded at once.
+DECODED = 1 << 20
 
 
 def ascii_codes(codes: np.ndarray) -> np.ndarray:
@@ -79,6 +85,10 @@ class PieceModel:
         known = np.array(list(self.ids.values()))
         self.sorted_ids = known[np.argsort(self.keys[known])]
         self.sorted_keys = self.keys[self.sorted_ids]
+        self.maybe = np.zeros(1 << 20, bool)  # first bits of the keys: most substrings are no pieces, and end here
+        self.maybe[self.sorted_keys >> np.uint64(44)] = True
+        self.spelling = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.spelled_at = np.cumsum([0, *map(len, self.texts)])
         self.longest = int(self.sizes.max())
         self.rank[self.sizes == 1] = -1
         self.forget()
@@ -86,6 +96,7 @@ class PieceModel:
     def forget(self) -> None:
         self.seen, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.tokens, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.pairs, self.apart = np.empty(0, np.int64), np.empty(0, bool)
 
     @staticmethod
     def hashed(codes: np.ndarray) -> np.ndarray:
@@ -98,8 +109,12 @@ class PieceModel:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The pieces with these keys; -1 where there is none."""
+        found = np.full(len(keys), -1)
+        maybe = np.flatnonzero(self.maybe[keys >> np.uint64(44)])
+        keys = keys[maybe]
         at = np.minimum(np.searchsorted(self.sorted_keys, keys), len(self.sorted_keys) - 1)
-        return np.where(self.sorted_keys[at] == keys, self.sorted_ids[at], -1)
+        found[maybe] = np.where(self.sorted_keys[at] == keys, self.sorted_ids[at], -1)
+        return found
 
     def merged(self, text: str) -> tuple[list[str], tuple[str, str]]:
         """Byte-pair merges of one stretch, the best rank first and ties from the left; also the last pair merged."""
@@ -147,8 +162,27 @@ class PieceModel:
             a, b = np.where(from_a, self.right[a], a), np.where(from_a, b, self.left[b])
         return apart
 
-    def viterbi(self, codes: np.ndarray) -> list[np.ndarray]:
-        """Pieces of each row of characters; -1 stands for a character without a piece."""
+    def known_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """`stay_apart`, remembered for pairs that come again."""
+        if not len(self.pairs):
+            self.pairs, self.apart = np.full(PAIRS, -1), np.zeros(PAIRS, bool)
+        pair = a * len(self.usable) + b
+        slot = (mix(pair.astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
+        apart, new = self.apart[slot], np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            _, first, which = np.unique(pair[new], return_index=True, return_inverse=True)
+            first = new[first]
+            tested = self.stay_apart(a[first], b[first])
+            apart[new] = tested[which]
+            _, last = np.unique(slot[first], return_index=True)  # one pair for each slot
+            self.pairs[slot[first[last]]], self.apart[slot[first[last]]] = pair[first[last]], tested[last]
+        return apart
+
+    def viterbi(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of all rows of characters, one row after another, and how many each row has.
+
+        Only the first `lengths` characters of a row count; no later one changes how they are cut.
+        """
         m, n = codes.shape
         sums = self.hashed(codes)
         best = np.full((m, n + 1), -np.inf, np.float32)
@@ -169,41 +203,54 @@ class PieceModel:
                     own, piece = own[better], piece[better]
                     best[own, end] = total[better]
                 elif start:
-                    apart = self.stay_apart(last[own, start], piece)
+                    apart = self.known_apart(last[own, start], piece)
                     own, piece = own[apart], piece[apart]
                 last[own, end] = piece
                 if self.kind == BYTE_PAIRS:
                     rows = rows[last[rows, end] < 0]
-        found, at, row = [], np.full(m, n), np.arange(m)
+        found, at, row = [], lengths.copy(), np.arange(m)
         while at.any():
             piece = np.where(at > 0, last[row, at], -2)
             found.append(piece)
             at = at - np.where(piece >= 0, self.sizes[piece], 0)
         back = np.stack(found[::-1], axis=1)
-        return [ids[ids != -2] for ids in back]
+        return back[back != -2], (back != -2).sum(axis=1)
 
-    def spelled(self, piece: int, character: int) -> list[int]:
+    def spelled(self, character: int) -> list[int]:
         """Ids of a character without a piece."""
         return [self.byte_ids.get(b, self.unknown) for b in chr(character).encode()] if self.byte_ids else [self.unknown]
 
-    def encoded(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """Ids of each stretch of `codes`."""
-        result: list[np.ndarray] = [np.empty(0, np.int64)] * len(starts)
+    def encoded(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the stretches of `codes`, one after another; how many each has; and their order."""
+        unknown = len(self.usable) - 1
         tied = (codes[starts] == ord(BLANK)) & (sizes > 1) & (codes[np.minimum(starts + 1, len(codes) - 1)] == ord(BLANK))
         alone = (self.kind == BYTE_PAIRS) & (tied | (sizes > SIDE_BY_SIDE))
-        for i in np.flatnonzero(alone):
+        ids, counts, order = [], [], [np.flatnonzero(alone)]
+        for i in order[0]:
             text = "".join(map(chr, codes[starts[i] : starts[i] + sizes[i]]))
-            result[i] = np.array([self.ids.get(p, len(self.usable) - 1) for p in self.merged(text)[0]])
-        for size in np.unique(sizes[~alone]):
-            own = np.flatnonzero((sizes == size) & ~alone)
-            for i, ids in zip(own, self.viterbi(codes[starts[own][:, None] + np.arange(size)])):
-                result[i] = ids
-        for i, ids in enumerate(result):
-            if (ids == len(self.usable) - 1).any():
-                at = starts[i] + np.cumsum(self.sizes[ids]) - self.sizes[ids]
-                spelled = [self.spelled(p, codes[x]) if p == len(self.usable) - 1 else [p] for p, x in zip(ids, at)]
-                result[i] = np.array([p for ids in spelled for p in ids])
-        return result
+            ids.append(np.array([self.ids.get(p, unknown) for p in self.merged(text)[0]]))
+            counts.append([len(ids[-1])])
+        steps = -(-sizes // LENGTH_STEP)
+        for step in np.unique(steps[~alone]):
+            own = np.flatnonzero((steps == step) & ~alone)
+            rows = np.minimum(starts[own][:, None] + np.arange(min(step * LENGTH_STEP, sizes[own].max())), len(codes) - 1)
+            for part, found in zip((ids, counts), self.viterbi(codes[rows], sizes[own])):
+                part.append(found)
+            order.append(own)
+        flat, number, places = np.concatenate(ids), np.concatenate(counts).astype(np.int64), np.concatenate(order)
+        odd = np.flatnonzero(flat == unknown)
+        if len(odd):
+            lengths = np.cumsum(self.sizes[flat]) - self.sizes[flat]  # characters before each piece
+            owner = np.searchsorted(np.cumsum(number), odd, side="right")
+            before = np.concatenate([[0], np.cumsum(sizes[places])])[owner]
+            spelled = [self.spelled(codes[i]) for i in starts[places][owner] + lengths[odd] - before]
+            extra = np.array([len(x) for x in spelled])
+            times = np.ones(len(flat), np.int64)
+            times[odd] = extra
+            flat = np.repeat(flat, times)
+            flat[flat == unknown] = np.concatenate(spelled)
+            np.add.at(number, owner, extra - 1)
+        return flat, number, places
 
     def learn(self, keys: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Encode stretches that weren't met yet."""
@@ -213,10 +260,11 @@ class PieceModel:
         if len(self.seen):
             new = self.seen[np.minimum(np.searchsorted(self.seen, keys), len(self.seen) - 1)] != keys
         if new.any():
-            ids = self.encoded(codes, starts[new], sizes[new])
-            places = len(self.bounds) - 1 + np.arange(len(ids))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids])])
-            self.tokens = np.concatenate([self.tokens, *ids]).astype(np.int32)
+            ids, counts, order = self.encoded(codes, starts[new], sizes[new])
+            places = np.empty(len(order), np.int64)
+            places[order] = len(self.bounds) - 1 + np.arange(len(order))
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(counts)])
+            self.tokens = np.concatenate([self.tokens, ids.astype(np.int32)])
             at = np.searchsorted(self.seen, keys[new])
             self.seen, self.places = np.insert(self.seen, at, keys[new]), np.insert(self.places, at, places)
 
@@ -249,12 +297,27 @@ class PieceModel:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of ids, without the blank that encoding puts before them."""
-        texts = []
-        bounds, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).tolist()
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            text = b"".join(map(self.texts.__getitem__, values[a:b])).decode(errors="replace")
-            texts.append(text[1:] if self.prefix and text[:1] == " " else text)
-        return pa.array(texts, pa.string())
+        texts, bounds, values = [pa.array([], pa.string())], ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+        first = 0
+        while first < len(ids):
+            end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED, side="right")) - 1)
+            own = values[bounds[first] : bounds[end]]
+            at, size = self.spelled_at[own], self.spelled_at[own + 1] - self.spelled_at[own]
+            upto = np.concatenate([[0], np.cumsum(size)])
+            letters = self.spelling[np.arange(upto[-1]) + np.repeat(at - upto[:-1], size)]
+            offsets = upto[bounds[first : end + 1] - bounds[first]]
+            if self.prefix:
+                some = np.flatnonzero(np.diff(offsets) > 0)
+                some = some[letters[offsets[some]] == ord(" ")]
+                letters = np.delete(letters, offsets[some])
+                offsets = offsets - np.searchsorted(some, np.arange(len(offsets)))
+            raw = pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+            try:
+                texts.append(raw.cast(pa.string()))
+            except pa.ArrowInvalid:  # ids that spell no characters
+                texts.append(pa.array([x.decode(errors="replace") for x in raw.to_pylist()], pa.string()))
+            first = end
+        return pa.concat_arrays(texts)
 
 
 def read_model(path: str | None = None) -> bytes:
