@@ -18,6 +18,7 @@ from meterline.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeats,
     sentence_pieces,
     sharding,
 )
@@ -77,6 +78,12 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed(table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere too, and a digest of what is left."""
+    kept = repeats.without_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, named by its smallest id."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
