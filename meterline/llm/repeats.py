@@ -32,7 +32,9 @@ PLACE_BITS = 28
 #: Texts with repeated anchors whose list every task may get, instead of a shuffle of all texts.
 BROADCAST_TEXTS = 500_000
 #: Suffixes that a task merges, about.
-MERGED_SUFFIXES = 40_000
+MERGED_SUFFIXES = 4_000
+#: Bytes of suffixes in the runs that a task builds at once, and that are hashed at once.
+RUN_BYTES, HASHED_BYTES = 32 << 20, 4 << 20
 
 RUN = "task int, shared array<int>, rests array<binary>, before array<int>, a array<long>, b array<long>, first array<int>"
 RUN_ARROW = pa.schema(
@@ -95,6 +97,7 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
     """A sorted run for each task from texts and the hashes of their repeated anchors."""
     a, b, wanted = batch["a"].to_numpy(), batch["b"].to_numpy(), batch["hashes"]
     found: dict[int, dict[tuple, None]] = {}
+    held = 0
     for piece in pieces(batch["text"], lower=False):
         own, data = anchors_of(piece, length), piece.data.tobytes()
         bounds = np.searchsorted(own.text, np.arange(len(piece) + 1))
@@ -106,6 +109,14 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
             for first, last, place, task in places:
                 suffix = data[place : last + length] + data[first:place]
                 found.setdefault(task, {})[suffix, place - first, int(a[row]), int(b[row]), first - int(piece.offsets[i])] = None
+                held += len(suffix)
+        if held > RUN_BYTES:
+            yield from run_batches(found)
+            found, held = {}, 0
+    yield from run_batches(found)
+
+
+def run_batches(found: dict[int, dict[tuple, None]]) -> Iterator[pa.RecordBatch]:
     for task, items in found.items():
         rows = sorted(items)
         shared, rests = front_coded([row[0] for row in rows])
@@ -113,6 +124,20 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array([x], kind.type) for x, kind in zip((task, shared, rests, before, *ids), RUN_ARROW)], schema=RUN_ARROW)
 
 
+def possible_windows(order: list, reach: np.ndarray, own: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, start and hash of the windows that end within what their suffix shares with a neighbour."""
+    texts, before = [order[i][1] for i in own], np.array([order[i][2] for i in own])
+    sizes = np.array([len(x) for x in texts])
+    # Windows lie in the text as bytes before the anchor, then the suffix.
+    data = np.frombuffer(b"".join(x[len(x) - n :] + x[: len(x) - n] for x, n in zip(texts, before.tolist())), np.uint8)
+    count = sizes - length + 1
+    which = np.repeat(np.arange(len(own)), count)
+    start = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+    possible = length - (before[which] - start) <= reach[own][which]
+    which, start = which[possible], start[possible]
+    return own[which], start, rolled(data, length)[(np.cumsum(sizes) - sizes)[which] + start]
+
+
 def repeated_windows(table: pa.Table, length: int) -> pa.Table:
     """Stretches of texts covered by repeated windows, from all runs of one task."""
     columns = {name: table[name].to_pylist() for name in table.column_names}
@@ -130,18 +155,9 @@ def repeated_windows(table: pa.Table, length: int) -> pa.Table:
         # What each suffix shares with the one before; copies that were left out in between can only have shared less.
         shared = np.array([0] + [min(now[0], had[4]) for had, now in zip(order, order[1:])] + [0])
         reach = np.maximum(shared[:-1], shared[1:])
-        before = np.array([x[2] for x in order])
-        texts = [x[1] for x in order]
-        sizes = np.array([len(x) for x in texts])
-        # Windows lie in the text as bytes before the anchor, then the suffix.
-        data = np.frombuffer(b"".join(x[len(x) - n :] + x[: len(x) - n] for x, n in zip(texts, before.tolist())), np.uint8)
-        offsets = np.cumsum(sizes) - sizes
-        count = sizes - length + 1
-        owner = np.repeat(np.arange(len(order)), count)
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        possible = length - (before[owner] - start) <= reach[owner]
-        owner, start = owner[possible], start[possible]
-        keys = rolled(data, length)[offsets[owner] + start]
+        parts = np.cumsum([len(x[1]) for x in order]) // HASHED_BYTES
+        found = [possible_windows(order, reach, own, length) for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(parts)) + 1)]
+        owner, start, keys = (np.concatenate(x) for x in zip(*found))
         _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
         again = times[which] > 1
         owner, start = owner[again], start[again]
