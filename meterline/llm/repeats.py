@@ -34,7 +34,7 @@ BROADCAST_TEXTS = 500_000
 #: Suffixes that a task merges, about.
 MERGED_SUFFIXES = 4_000
 #: Bytes of suffixes in the runs that a task builds at once, and that are hashed at once.
-RUN_BYTES, HASHED_BYTES = 32 << 20, 4 << 20
+RUN_BYTES, HASHED_BYTES = 8 << 20, 1 << 20
 
 RUN = "task int, shared array<int>, rests array<binary>, before array<int>, a array<long>, b array<long>, first array<int>"
 RUN_ARROW = pa.schema(
@@ -175,8 +175,16 @@ def repeated_windows(table: pa.Table, length: int) -> pa.Table:
 NEVER = 1 << 40
 
 
-def kept_bytes(texts: pa.Array, spans: pa.Array, length: int) -> pa.Array:
+def kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without their spans, which may overlap, and the number of bytes and runs removed."""
+    parts = [kept_of_some(texts[i : i + 500], spans[i : i + 500]) for i in range(0, len(texts), 500)]
+    return pa.concat_arrays([pa.array([], KEPT), *parts])
+
+
+KEPT = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+
+
+def kept_of_some(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
     for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
         text, parts, at, removed, n = text or b"", [], 0, 0, 0
@@ -188,7 +196,7 @@ def kept_bytes(texts: pa.Array, spans: pa.Array, length: int) -> pa.Array:
             removed += max(0, end - at)
             at = max(at, end)
         rows.append({"kept": b"".join([*parts, text[at:]]), "n_bytes": len(text), "n_removed": removed, "n_spans": n})
-    return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    return pa.array(rows, KEPT)
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -219,5 +227,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
     joined = named.join(bounded_broadcast(changes, BROADCAST_TEXTS), ["a", "b"], "left")
     own = F.when(F.col("copied") & (size >= length), everything).otherwise(F.col("spans"))
-    keep = F.arrow_udf(lambda texts, spans: kept_bytes(texts, spans, length), "kept binary, n_bytes long, n_removed long, n_spans long")
+    keep = F.arrow_udf(kept_bytes, "kept binary, n_bytes long, n_removed long, n_spans long")
     return joined.select("doc_id", keep(F.col("text"), own).alias("k")).select("doc_id", "k.*")
