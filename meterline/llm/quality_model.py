@@ -20,7 +20,7 @@ from meterline.llm.words import ALPHANUMERIC, SPACED, pieces, shingles_of, words
 
 #: Documents that the model is fitted on at most, labelled ones first.
 SAMPLE_DOCS = 10_000
-BUCKETS = 1 << 22
+BUCKETS = 1 << 21
 #: Sampled documents that must hold a feature before it gets a weight, and how many standard deviations its number of
 #: bad documents must lie off the mean: words that happen to be in few documents would only be learnt by heart.
 LEAST_DOCS, LEAST_DEVIATION = 8, 6
