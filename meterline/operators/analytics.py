@@ -38,11 +38,10 @@ def windowed(trips: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def trip_summary(trips: DataFrame) -> DataFrame:
-    """total_trips, average_fare, average_distance (2 decimals; an average of 0 reported as null)."""
+    """total_trips, average_fare, average_distance (2 decimals; an average of exactly 0 reported as null)."""
 
     def rounded(c: str):
-        m = F.round(mean_of(c), 2)
-        return F.when(m != 0, m)
+        return F.when(mean_of(c) != 0, F.round(mean_of(c), 2))
 
     return trips.agg(
         F.count(F.lit(1)).alias("total_trips"),

@@ -68,10 +68,14 @@ def approx_top_flows(trips: DataFrame, top: int = 50) -> DataFrame:
 
 
 def sampled_hourly_demand(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Hourly demand estimated from a Bernoulli sample: each trip kept with probability `fraction`."""
+    """Hourly demand estimated from a Bernoulli sample: each trip kept with probability `fraction`.
+
+    A hash of the seed and the trip's own values decides, so the same trips give the same sample however they are stored.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    values = [F.col(c) for c in sorted(trips.columns) if c != "trip_id"]
+    sample = trips.filter(F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 30)) < int(fraction * (1 << 30)))
     return (
         sample.groupBy("pickup_hour")
         .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("estimated_trips"), analytics.mean_of("fare_amount").alias("average_fare"))

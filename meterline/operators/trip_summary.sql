@@ -1,5 +1,5 @@
--- Headline figures: trip count and mean fare and distance, 2 decimals, 0 reported as null.
+-- Headline figures: trip count and mean fare and distance, 2 decimals; a mean of exactly 0 is reported as null.
 SELECT COUNT(*) AS total_trips,
-       NULLIF(round(CAST(SUM(fare_amount) AS DOUBLE) / NULLIF(COUNT(fare_amount), 0), 2), 0) AS average_fare,
-       NULLIF(round(CAST(SUM(trip_distance) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0), 2), 0) AS average_distance
+       round(NULLIF(CAST(SUM(fare_amount) AS DOUBLE) / NULLIF(COUNT(fare_amount), 0), 0), 2) AS average_fare,
+       round(NULLIF(CAST(SUM(trip_distance) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0), 0), 2) AS average_distance
 FROM kept_trips
