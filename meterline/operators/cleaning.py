@@ -112,25 +112,24 @@ def group_copies_by_hash(tagged: DataFrame) -> DataFrame:
     rows with a repeated hash are grouped on all their columns, which keeps
     the result exact when two different rows share a hash. Dropped rows are
     not grouped (each counts once), which leaves every sum of copies as in
-    group_copies. When too many hashes repeat to broadcast their set, one
-    whole-row aggregate (group_copies) is cheaper and is used instead.
+    group_copies. The repeated hashes are joined back however many there are;
+    adaptive execution broadcasts them when they are small.
     """
-    from meterline.session import BROADCAST_ROW_LIMIT, checkpoint_folder
+    from meterline.session import checkpoint_folder
 
     keys = input_columns(tagged)
     checkpoint_folder(tagged.sparkSession)
-    hashed = tagged.withColumn("_h", F.when(F.col(REASON).isNull(), F.xxhash64(*keys)))
+    # Dropped rows have a hash too, so that a shuffled join spreads them as well.
+    hashed = tagged.withColumn("_h", F.xxhash64(*keys))
     repeated = (
-        hashed.filter(F.col("_h").isNotNull())
+        hashed.filter(F.col(REASON).isNull())
         .groupBy("_h")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select("_h", F.lit(True).alias("_repeated"))
         .checkpoint(eager=True)
     )
-    if repeated.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
-        return group_copies(tagged)
-    marked = hashed.join(F.broadcast(repeated), "_h", "left")
+    marked = hashed.join(repeated, "_h", "left")
     single = marked.filter(F.col("_repeated").isNull()).select(*keys, REASON, F.lit(1).cast("long").alias(COPIES))
     multi = (
         marked.filter(F.col("_repeated"))

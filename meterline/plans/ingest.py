@@ -6,8 +6,12 @@ before the shuffle), given their derived and stored columns, and the kept
 rows are appended to the fact, partitioned by pickup month. The audit
 counts are observed on that same job, in its final stage, where Spark
 applies each task's counts once even when tasks are retried; no second pass
-over the raw data is needed. The audit is then written as a one-file CSV and
-the run refuses to finish when rows in != rows out + rows dropped.
+over the raw data is needed. The run refuses to finish when rows in != rows
+out + rows dropped; otherwise the audit is written as a one-file CSV.
+
+A run writes its trips to a folder of its own outside the fact and moves it
+into the fact as its last step, so a run that stops earlier leaves no trips
+that readers can see, and no trip id is given twice.
 """
 
 from __future__ import annotations
@@ -77,23 +81,39 @@ STORED_FACT_SCHEMA = T.StructType(
 )
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = file_system(spark, path)
+    return fs.exists(jvm_path)
+
+
 def create_fact_if_absent(spark: SparkSession, fact_path: str) -> None:
     """Create the fact folder when absent; its schema is declared, so an empty folder reads as an empty fact."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(fact_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, jvm_path = file_system(spark, fact_path)
     if not fs.exists(jvm_path):
         fs.mkdirs(jvm_path)
 
 
+def publish(spark: SparkSession, prepared: str, target: str) -> None:
+    """Move a finished folder to its place in the fact, where readers see all of it at once."""
+    fs, source = file_system(spark, prepared)
+    _, place = file_system(spark, target)
+    if fs.exists(place) or not fs.rename(source, place):
+        raise RuntimeError(f"could not move {prepared} to {target}")
+
+
 def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> int:
     """One above the greatest stored trip id (0 for an empty fact).
 
     Every run stores its highest id in its summary, so the answer comes from a
     few one-row files; only a fact without run summaries is scanned.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(summaries_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(path):
+    if path_exists(spark, summaries_path):
         row = spark.read.schema(SUMMARY_SCHEMA).parquet(summaries_path).agg(F.max("max_trip_id")).first()
     else:
         row = read_fact(spark, fact_path).agg(F.max("trip_id")).first()
@@ -122,6 +142,8 @@ def run_trip_ingest(
     summaries = os.path.join(store_folder, audit_name + "_summary")
     create_fact_if_absent(spark, fact_path)
     base = next_trip_id(spark, fact_path, summaries)
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    prepared = os.path.join(store_folder, "_prepared", f"run={run_id}")
 
     staged = staged_rows(raw, borough_map, dedup)
     kept = F.col(cleaning.REASON).isNull()
@@ -149,7 +171,7 @@ def run_trip_ingest(
     )
     # Rows sorted by pickup inside each task's month files: row-group statistics then let
     # time-window filters and listings skip most of a month.
-    out.sortWithinPartitions("pickup_month", "pickup_datetime").write.mode("append").partitionBy("pickup_month").parquet(fact_path)
+    out.sortWithinPartitions("pickup_month", "pickup_datetime").write.partitionBy("pickup_month").parquet(prepared)
 
     m = obs.get
     result = IngestResult(
@@ -163,10 +185,10 @@ def run_trip_ingest(
     if result.rows_in != result.rows_out + sum(result.by_reason.values()):
         raise AuditMismatch(f"rows in {result.rows_in} != rows out {result.rows_out} + drops {result.by_reason}")
     # Each run's audit goes to a folder of its own; earlier runs' audits stay as they are.
-    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name, f"run={run_id}"))
     result.summary_path = os.path.join(summaries, f"run={run_id}")
     write_summary(spark, result, result.summary_path)
+    publish(spark, prepared, os.path.join(fact_path, f"run={run_id}"))
     return result
 
 
@@ -217,4 +239,4 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored fact: 26 columns, trip_id, source_file and the pickup_month partition column."""
-    return spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
+    return spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path).select(*STORED_FACT_SCHEMA.fieldNames())

@@ -1,6 +1,8 @@
 """Zone and borough merges: first line sets zone and borough, last line sets service_zone,
 existing zones keep their names, and applying the same input twice equals once."""
 
+import pytest
+
 from meterline.operators import dimensions
 from meterline.sources.zones import clean_zone_lookup
 
@@ -107,6 +109,25 @@ def test_trip_ids_stay_distinct_across_appends(spark, small, tmp_path):
     assert ingest.read_summary(spark, second.summary_path).columns == ["rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"]
 
 
+def test_stopped_ingest_leaves_no_trips_behind(spark, small, tmp_path, monkeypatch):
+    from meterline.plans import ingest, inputs
+
+    store, raw = str(tmp_path / "store"), inputs.trip_records(spark, small)
+    first = ingest.run_trip_ingest(spark, raw, None, store)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "write_summary", stop)
+        with pytest.raises(InterruptedError):
+            ingest.run_trip_ingest(spark, raw, None, store)
+    assert ingest.read_fact(spark, first.fact_path).count() == first.rows_out
+    ingest.run_trip_ingest(spark, raw, None, store)
+    fact = ingest.read_fact(spark, first.fact_path)
+    assert fact.count() == fact.select("trip_id").distinct().count() == 2 * first.rows_out
+
+
 def test_ingest_strategies_store_the_same_rows(spark, odd, tmp_path):
     from meterline.functions.constants import TRIP_FACT_COLUMNS
     from meterline.plans import ingest, inputs
