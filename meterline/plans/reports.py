@@ -17,7 +17,7 @@ from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
 from meterline.sources import trips as trip_sources
-from meterline.sources.trips import parse_trip_text
+from meterline.sources.trips import parse_trip_text, read_trip_source
 
 
 def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,6 +147,12 @@ def ingest_trip_text(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_fact(spark, run.fact_path).select(*TRIP_FACT_COLUMNS)
 
 
+def ingest_trip_files(spark: SparkSession, files: str, borough_map: DataFrame) -> DataFrame:
+    """Ingest of a folder of monthly trip files (parquet, or CSV where there is none): the stored trips, each with its file."""
+    run = ingest.run_trip_ingest(spark, read_trip_source(spark, files), borough_map, run_folder(spark, "meterline-file-ingest"))
+    return ingest.read_fact(spark, run.fact_path).select("source_file", *TRIP_FACT_COLUMNS)
+
+
 def _audited(spark: SparkSession, folder: str) -> DataFrame:
     return audit.audited_groups(inputs.trip_records(spark, folder), store_for(spark, folder).listing())
 

@@ -6,9 +6,11 @@ after cleaning, because duplicates are judged on the columns as they arrive.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,39 +31,54 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV trip files (header line, every field as text) and parse them to raw types."""
-    text = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return parse_trip_text(text)
-
-
-def has_files(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path pattern matches any file (answered by the file system, not by reading)."""
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files that a path pattern matches, in name order (answered by the file system, not by reading)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs.globStatus(jvm_path)
-    return found is not None and len(found) > 0
+    return sorted(found.getPath().toString() for found in fs.globStatus(jvm_path) or [])
+
+
+def with_file_name(raw: DataFrame) -> DataFrame:
+    """Rows with the name of the file they come from as `source_file`, unless the file says it itself."""
+    return raw if "source_file" in raw.columns else raw.select("*", F.col("_metadata.file_name").alias("source_file"))
+
+
+def stacked(reader: DataFrameReader, paths: list[str], to_raw_types: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Files whose columns or types differ, stacked by column name; columns that a file lacks are null.
+
+    Files with the same schema are read by one scan.
+    """
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        alike.setdefault(reader.load(path).schema.json(), []).append(path)
+    frames = [to_raw_types(with_file_name(reader.load(group))) for group in alike.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reader of CSV files with a header line, every field as text just as written."""
+    return spark.read.format("csv").options(
+        header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"'
+    )
 
 
 def read_trip_source(spark: SparkSession, folder: str, parquet_glob: str = "*.parquet", csv_glob: str = "*.csv") -> DataFrame:
-    """The monthly trip files of a folder: the parquet files, or the CSV files only when there is no parquet."""
-    parquet = f"{folder.rstrip('/')}/{parquet_glob}"
-    if has_files(spark, parquet):
-        return read_trip_files(spark, parquet)
-    return read_trip_csv(spark, f"{folder.rstrip('/')}/{csv_glob}")
+    """The monthly trip files of a folder: the parquet files, or the CSV files only when there is no parquet.
+
+    A file that lacks a column the cleaning rules need refuses the whole folder.
+    """
+    parquet = matching_files(spark, os.path.join(folder, parquet_glob))
+    if parquet:
+        return stacked(spark.read.format("parquet"), parquet, lambda raw: conform_raw_types(checked(raw)))
+    text = matching_files(spark, os.path.join(folder, csv_glob))
+    if not text:
+        raise FileNotFoundError(f"no trip files in {folder}")
+    return stacked(csv_reader(spark), text, lambda raw: parse_trip_text(checked(raw)))
 
 
 def read_trip_files_by_month(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read monthly files whose column types drift (int one month, double the next):
-    each file is read alone, cast to the raw types, then all are stacked by name."""
-    frames = [conform_raw_types(spark.read.parquet(p)) for p in paths]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    """Monthly parquet files whose column types drift (int one month, double the next), cast to the raw types."""
+    return stacked(spark.read.format("parquet"), paths, conform_raw_types)
 
 
 def conform_raw_types(raw: DataFrame) -> DataFrame:
@@ -83,6 +100,11 @@ def check_required_columns(raw: DataFrame) -> None:
         raise MissingRawColumns(f"trip source lacks required columns: {', '.join(missing)}")
 
 
+def checked(raw: DataFrame) -> DataFrame:
+    check_required_columns(raw)
+    return raw
+
+
 def schema_report(raw: DataFrame, source: str, spark: SparkSession) -> DataFrame:
     """One row per expected or present column: present, missing or extra, and the type as read."""
     present = {f.name: f.dataType.simpleString() for f in raw.schema.fields}

@@ -123,3 +123,23 @@ def test_monthly_files_with_drifting_types_stack(spark, tmp_path):
     assert types["VendorID"] == "int" and types["payment_type"] == "bigint" and types["extra"] == "double"
     rows = sorted(both.collect(), key=lambda r: r.source_file)
     assert [(r.VendorID, r.payment_type, r.extra) for r in rows] == [(1, 1, None), (2, 1, 3.5)]
+
+
+def test_folder_of_monthly_files_names_each_file_and_needs_all_columns(spark, tmp_path):
+    import pytest
+
+    from meterline.functions.constants import REQUIRED_RAW_COLUMNS
+
+    # Made-up monthly files without a column for their own name; codes are whole numbers in one and doubles in the other.
+    values = {c: "timestamp_ntz'2026-01-05 08:00:00'" if "datetime" in c else "2" for c in REQUIRED_RAW_COLUMNS}
+    months = {"jan": values, "feb": values | {"VendorID": "2.0D", "extra": "0.5D"}}
+    for name, columns in months.items():
+        row = spark.range(1).selectExpr(*(f"{value} as {c}" for c, value in columns.items()))
+        row.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = trip_sources.read_trip_source(spark, str(tmp_path)).orderBy("extra").collect()
+    assert [(r.VendorID, r.extra) for r in got] == [(2, None), (2, 0.5)]
+    assert len({r.source_file for r in got}) == 2 and all(r.source_file.endswith(".parquet") for r in got)
+
+    spark.range(1).selectExpr("2 as VendorID").write.parquet(str(tmp_path / "mar.parquet"))
+    with pytest.raises(trip_sources.MissingRawColumns):
+        trip_sources.read_trip_source(spark, str(tmp_path))
