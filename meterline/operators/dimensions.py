@@ -8,6 +8,8 @@ bounded set.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,3 +192,18 @@ def seed_code_dimensions(existing: dict[str, DataFrame], spark: SparkSession) ->
         else:
             out[name] = have.unionByName(seed.join(have.select(key), key, "left_anti"))
     return out
+
+
+def code_usage(tables: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
+    """Each code of the code tables with its description and the number of raw trip rows that carry it."""
+    columns = {"vendor": "VendorID", "rate_code": "RatecodeID", "payment_type": "payment_type"}
+    # One pass over the trips: few combinations of codes are left to count apart.
+    combined = raw.groupBy(*columns.values()).agg(F.count(F.lit(1)).alias("n"))
+    carried = F.array(*(F.struct(F.lit(name).alias("table_name"), F.col(c).cast("double").alias("value")) for name, c in columns.items()))
+    used = combined.select("n", F.explode(carried).alias("c")).groupBy("c.table_name", "c.value").agg(F.sum("n").alias("n"))
+    codes = reduce(
+        DataFrame.unionByName,
+        (t.select(F.lit(name).alias("table_name"), F.col(t.columns[0]).alias("code"), F.col(t.columns[1]).alias("description")) for name, t in tables.items()),
+    )
+    counted = codes.withColumn("value", F.col("code").cast("double")).join(used, ["table_name", "value"], "left")
+    return counted.select("table_name", "code", "description", F.coalesce("n", F.lit(0)).cast("long").alias("raw_rows"))

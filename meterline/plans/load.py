@@ -51,6 +51,22 @@ def write_next(df: DataFrame, table_path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def seed_code_tables(spark: SparkSession, store_folder: str) -> dict[str, DataFrame]:
+    """Create the tables of a store where they are absent, and store the codes that its code tables lack.
+
+    A code that is stored keeps its description. Returns the code tables by name.
+    """
+    ingest.create_fact_if_absent(spark, os.path.join(store_folder, ingest.FACT_TABLE))
+    for name, empty in (("taxi_zone", dimensions.empty_zones(spark)), ("borough", dimensions.empty_boroughs(spark))):
+        path = os.path.join(store_folder, name)
+        if not versions(spark, path):
+            write_next(empty, path)
+    paths = {name: os.path.join(store_folder, name) for name in dimensions.code_dimensions(spark)}
+    existing = {name: spark.read.parquet(f"{path}/v={found[-1]}") for name, path in paths.items() if (found := versions(spark, path))}
+    seeded = dimensions.seed_code_dimensions(existing, spark)
+    return {name: write_next(table, paths[name]) for name, table in seeded.items()}
+
+
 def run_full_load(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
     """Zones, then lookup, then trips; returns (table_name, rows) of the stored tables.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.constants import TRIP_FACT_COLUMNS
-from meterline.operators import analytics, approximate, audit, geometry, insights, validation
+from meterline.operators import analytics, approximate, audit, dimensions, geometry, insights, validation
 from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
@@ -147,6 +147,12 @@ def ingest_trip_text(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_fact(spark, run.fact_path).select(*TRIP_FACT_COLUMNS)
 
 
+def seed_code_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The code tables of a new store, with how often the trips use each code."""
+    tables = load.seed_code_tables(spark, run_folder(spark, "meterline-codes"))
+    return dimensions.code_usage(tables, inputs.trip_records(spark, folder))
+
+
 def ingest_trip_files(spark: SparkSession, files: str, borough_map: DataFrame) -> DataFrame:
     """Ingest of a folder of monthly trip files (parquet, or CSV where there is none): the stored trips, each with its file."""
     run = ingest.run_trip_ingest(spark, read_trip_source(spark, files), borough_map, run_folder(spark, "meterline-file-ingest"))

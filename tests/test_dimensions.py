@@ -140,3 +140,18 @@ def test_ingest_strategies_store_the_same_rows(spark, odd, tmp_path):
     fa = ingest.read_fact(spark, a.fact_path).select(*TRIP_FACT_COLUMNS)
     fb = ingest.read_fact(spark, b.fact_path).select(*TRIP_FACT_COLUMNS)
     assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
+
+
+def test_stored_codes_keep_their_description_and_count_their_trips(spark, tmp_path):
+    from meterline.plans import load
+
+    store = str(tmp_path / "store")
+    load.write_next(spark.createDataFrame([(1, "Renamed vendor")], "vendor_id int, name string"), store + "/vendor")
+    load.seed_code_tables(spark, store)
+    tables = load.seed_code_tables(spark, store)
+    raw = spark.createDataFrame([(1, 99.0, 2), (1, 1.0, 2), (7, None, 2)], "VendorID int, RatecodeID double, payment_type long")
+    rows = {(r.table_name, r.code): (r.description, r.raw_rows) for r in dimensions.code_usage(tables, raw).collect()}
+    assert len(rows) == 15
+    assert rows["vendor", 1] == ("Renamed vendor", 2) and rows["vendor", 2] == ("VeriFone Inc.", 0)
+    assert rows["rate_code", 99][1] == 1 and rows["payment_type", 2] == ("Cash", 3)
+    assert load.versions(spark, store + "/taxi_zone") == load.versions(spark, store + "/borough") == [0]
