@@ -1,0 +1,99 @@
+"""Union of polygons that share edges, as a column function."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: Points this close (in the units of the coordinates, feet for zone records) count as one.
+TOUCH = 0.01
+
+
+def united(shapes: Column, touch: float = TOUCH) -> Column:
+    """The union of an array of shapes as one MultiPolygon without seams; null stays null.
+
+    Every ring is turned so that the ground lies on its left. An edge that two polygons share then runs once each way
+    and cancels out, also where one of them has more points along it. The edges left are chained into rings. Shapes
+    must not overlap: where an edge runs twice the same way, all polygons are kept as they are.
+    """
+
+    # Defined here, so that the function travels to workers that don't have the library installed.
+    def unite(shapes):
+        import math
+        from collections import defaultdict
+
+        import numpy as np
+
+        def area(ring):
+            x, y = (ring - ring[0]).T
+            return float(x @ np.roll(y, -1) - y @ np.roll(x, -1)) / 2
+
+        def inside(point, ring):
+            (x, y), ends = point, np.roll(ring, -1, axis=0)
+            crossed = ring[(ring[:, 1] > y) != (ends[:, 1] > y)], ends[(ring[:, 1] > y) != (ends[:, 1] > y)]
+            (ax, ay), (bx, by) = crossed[0].T, crossed[1].T
+            return np.count_nonzero(x < ax + (y - ay) * (bx - ax) / (by - ay)) % 2 == 1
+
+        if shapes is None:
+            return None
+        rings = []
+        for polygon in (p for shape in shapes for p in shape):
+            for k, ring in enumerate(polygon):
+                ring = np.array(ring, dtype=float)
+                rings.append(ring if (area(ring) > 0) == (k == 0) else ring[::-1])
+        points = np.unique(np.concatenate(rings), axis=0)
+        same = [int(np.argmax(np.hypot(*(points - p).T) <= touch)) for p in points]
+        number = {tuple(p): i for p, i in zip(points.tolist(), same)}
+
+        edges = set()
+        for ring in rings:
+            corners = [number[tuple(p)] for p in ring.tolist()]
+            for a, b in zip(corners, corners[1:] + corners[:1]):
+                if a == b:
+                    continue
+                way, from_a = points[b] - points[a], points - points[a]
+                length = math.hypot(*way)
+                along = from_a @ way / length
+                beside = np.abs(from_a[:, 0] * way[1] - from_a[:, 1] * way[0]) / length
+                between = np.flatnonzero((beside <= touch) & (along > touch) & (along < length - touch))
+                path = [a, *(same[i] for i in between[np.argsort(along[between])]), b]
+                for edge in zip(path, path[1:]):
+                    if edge[::-1] in edges:
+                        edges.remove(edge[::-1])
+                    elif edge in edges:
+                        return [p for shape in shapes for p in shape]
+                    elif edge[0] != edge[1]:
+                        edges.add(edge)
+
+        following = defaultdict(list)
+        for a, b in sorted(edges):
+            following[a].append(b)
+        outer, holes = [], []
+        for start in sorted(following):
+            path = [start]
+            while following[path[-1]]:
+                here, choices = path[-1], following[path[-1]]
+                came = points[here] - points[path[-2]] if len(path) > 1 else np.array([1.0, 0.0])
+
+                def turn(b):
+                    way = points[b] - points[here]
+                    return math.atan2(came[0] * way[1] - came[1] * way[0], came @ way)
+
+                following_point = max(choices, key=turn)
+                choices.remove(following_point)
+                if following_point in path:  # a ring is closed, maybe one that only touches the rest
+                    first = path.index(following_point)
+                    ring = points[path[first:]]
+                    (outer if area(ring) > 0 else holes).append(ring)
+                    path = path[: first + 1]
+                else:
+                    path.append(following_point)
+
+        outer.sort(key=area)
+        parts = [[ring] for ring in outer]
+        for hole in holes:
+            middle = (hole[0] + hole[1]) / 2
+            next(part for part in parts if inside(middle, part[0])).append(hole)
+        return [[[*ring.tolist(), ring[0].tolist()] for ring in part] for part in parts]
+
+    return F.udf(unite, "array<array<array<array<double>>>>")(shapes)

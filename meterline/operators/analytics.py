@@ -11,7 +11,7 @@ Catalyst pushes to the parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import in_window, iso_text, mean_of
@@ -396,27 +396,22 @@ def dashboard_window(trips: DataFrame, listing: DataFrame, start=None, end=None)
         mean_of("fare_amount").alias("average_fare"),
         mean_of("tip_pct").alias("average_tip_percent"),
     )
-    hours = both.filter(F.col("_g") == 1).select(
-        F.lit("hour").alias("kind"),
-        F.col("pickup_hour").cast("int").alias("hour_or_zone"),
-        F.lit(None).cast("string").alias("zone"),
-        F.lit(None).cast("string").alias("borough"),
-        "trips",
-        "average_fare",
-        "average_tip_percent",
-    )
     z = bounded_broadcast(listing.select("location_id", "zone", "borough"))
-    per_zone = both.filter(F.col("_g") == 2)
-    zones = per_zone.join(z, per_zone["pu_location_id"] == z["location_id"], "inner").select(
-        F.lit("zone").alias("kind"),
-        F.col("location_id").cast("int").alias("hour_or_zone"),
-        "zone",
-        "borough",
-        "trips",
-        "average_fare",
-        "average_tip_percent",
+    hour = F.col("_g") == 1
+    return (
+        both.join(z, both["pu_location_id"] == z["location_id"], "left")
+        .filter(hour | F.col("location_id").isNotNull())
+        .select(
+            F.when(hour, "hour").otherwise("zone").alias("kind"),
+            F.when(hour, F.col("pickup_hour").cast("int")).otherwise(F.col("location_id").cast("int")).alias("hour_or_zone"),
+            "zone",
+            "borough",
+            "trips",
+            "average_fare",
+            "average_tip_percent",
+        )
+        .orderBy("kind", F.desc("trips"), "hour_or_zone")
     )
-    return hours.unionByName(zones).orderBy("kind", F.desc("trips"), "hour_or_zone")
 
 
 def hourly_demand_by_borough(trips: DataFrame, listing: DataFrame, start=None, end=None) -> DataFrame:
@@ -476,10 +471,10 @@ def vendor_share_by_month(trips: DataFrame) -> DataFrame:
     per_vendor = trips.groupBy(pickup_month().alias("pickup_month"), "vendor_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    month_trips = per_vendor.groupBy("pickup_month").agg(F.sum("trips").alias("_month_trips"))
+    month_trips = F.sum("trips").over(Window.partitionBy("pickup_month"))
     names = F.broadcast(code_dimensions(trips.sparkSession)["vendor"])
     return (
-        per_vendor.join(bounded_broadcast(month_trips), "pickup_month")
+        per_vendor.withColumn("_month_trips", month_trips)
         .join(names, "vendor_id", "left")
         .select(
             "pickup_month",

@@ -94,14 +94,12 @@ def row_positions(raw_with_ids: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from meterline.session import bounded_broadcast
-
     spans = raw_with_ids.groupBy("source_file", "__row_file").agg(
         F.min("__row_index").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
     before = Window.partitionBy("source_file").orderBy("__row_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("source_file", "__row_file", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    joined = raw_with_ids.join(bounded_broadcast(offsets), ["source_file", "__row_file"])
+    joined = raw_with_ids.join(offsets, ["source_file", "__row_file"])
     return joined.withColumn("__row_position", F.col("_offset") + F.col("__row_index") - F.col("_first")).drop("_first", "_offset")
 
 

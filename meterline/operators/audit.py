@@ -136,8 +136,6 @@ def source_file_counts(raw: DataFrame, fact: DataFrame) -> DataFrame:
     the stored fact's lineage column. Both sides shrink to one row per file
     before they meet.
     """
-    from meterline.session import bounded_broadcast
-
     rows_in = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in"))
     kept = fact.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_out"),
@@ -145,7 +143,7 @@ def source_file_counts(raw: DataFrame, fact: DataFrame) -> DataFrame:
         F.max("pickup_datetime").alias("pickup_max"),
     )
     return (
-        rows_in.join(bounded_broadcast(kept), "source_file", "left")
+        rows_in.join(kept, "source_file", "left")
         .select(
             "source_file",
             F.col("rows_in").cast("long"),
@@ -170,3 +168,17 @@ def zone_orphans(kept: DataFrame, listing: DataFrame) -> DataFrame:
     do_bad = F.col("do_location_id").isNotNull() & F.col("_do_known").isNull()
     side = F.when(pu_bad & do_bad, "both").when(pu_bad, "pickup").when(do_bad, "dropoff")
     return j.filter(pu_bad | do_bad).select(*kept.columns, side.alias("side"))
+
+
+def quarantine_orphans(kept: DataFrame, listing: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the orphans to `target`/trips and their number by side to `target`/counts; returns both as stored.
+
+    A side without orphans has a count of 0.
+    """
+    spark = kept.sparkSession
+    zone_orphans(kept, listing).write.parquet(f"{target}/trips")
+    orphans = spark.read.parquet(f"{target}/trips")
+    sides = ("pickup", "dropoff", "both")
+    numbers = orphans.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    numbers.unpivot([], list(sides), "side", "trips").write.parquet(f"{target}/counts")
+    return orphans, spark.read.parquet(f"{target}/counts")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.constants import PAYMENT_TYPES, RATE_CODES, VENDORS
 from meterline.functions.polygons import reproject_geometry
+from meterline.functions.union import united
 
 GEOMETRY_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
@@ -53,27 +54,26 @@ def dissolve_zone_records(shapes: DataFrame) -> DataFrame:
     """One row per zone id of the polygon records: first non-null zone and borough
     (by record number), and the union of the reprojected shapes.
 
-    The union keeps each distinct polygon as a part of one MultiPolygon (repeated
-    records collapse); zones whose records only share edges get the exact area
-    and centroid of the union this way. Ids with no shape get a null geometry.
+    Repeated records collapse, and records that share an edge become one part
+    without a seam. Ids with no shape get a null geometry.
     """
     recs = shapes.filter(F.col("LocationID").isNotNull()).select(
         F.col("LocationID").cast("int").alias("location_id"),
         F.col("record_no"),
         F.col("zone"),
         F.col("borough"),
-        F.when(F.size("coordinates") > 0, reproject_geometry(F.col("coordinates"))).alias("lonlat"),
+        F.when(F.size("coordinates") > 0, F.col("coordinates")).alias("shape"),
     )
     grouped = recs.groupBy("location_id").agg(
         first_non_null("zone", "record_no").alias("zone"),
         first_non_null("borough", "record_no").alias("borough"),
-        F.array_sort(F.collect_set("lonlat")).alias("shapes"),
+        F.array_sort(F.collect_set("shape")).alias("shapes"),
     )
-    return grouped.select(
-        "location_id",
-        "zone",
-        "borough",
-        F.when(F.size("shapes") > 0, F.flatten("shapes")).alias("geometry"),
+    several = F.when(F.size("shapes") > 1, F.col("shapes"))
+    one = F.when(F.size("shapes") == 1, F.col("shapes")[0])
+    whole = grouped.select("location_id", "zone", "borough", F.coalesce(united(several), one).alias("whole"))
+    return whole.select(
+        "location_id", "zone", "borough", F.when(F.col("whole").isNotNull(), reproject_geometry(F.col("whole"))).alias("geometry")
     )
 
 

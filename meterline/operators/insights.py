@@ -243,18 +243,17 @@ def metric_format(zones: DataFrame) -> DataFrame:
 def legend_bins(zones: DataFrame, metric: str = "trips") -> DataFrame:
     """Five equal bins from the window maximum down to zero, then a no-data row."""
     _check_metric(metric)
-    m = metric_maximum(zones, metric)
-    bins = m.select("maximum", F.posexplode(F.array(*[F.lit(i) for i in (4, 3, 2, 1, 0)])).alias("p", "i"))
+    steps = F.array(*[F.lit(i) for i in (4, 3, 2, 1, 0, None)])
+    bins = metric_maximum(zones, metric).select("maximum", F.posexplode(steps).alias("p", "i"))
     lower = F.col("maximum") * F.col("i") / F.lit(5.0)
     upper = F.col("maximum") * (F.col("i") + 1) / F.lit(5.0)
-    rows = bins.select(
+    label = F.concat(format_metric(metric, lower), F.lit(" – "), format_metric(metric, upper))
+    return bins.select(
         (F.col("p") + 1).cast("int").alias("position"),
         lower.alias("lower"),
         upper.alias("upper"),
-        F.concat(format_metric(metric, lower), F.lit(" – "), format_metric(metric, upper)).alias("label"),
-    )
-    no_data = m.select(F.lit(6).alias("position"), F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"), F.lit("No data").alias("label"))
-    return rows.unionByName(no_data).orderBy("position")
+        F.when(F.col("i").isNull(), "No data").otherwise(label).alias("label"),
+    ).orderBy("position")
 
 
 def flow_style(flows: DataFrame) -> DataFrame:

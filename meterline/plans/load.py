@@ -67,6 +67,32 @@ def seed_code_tables(spark: SparkSession, store_folder: str) -> dict[str, DataFr
     return {name: write_next(table, paths[name]) for name, table in seeded.items()}
 
 
+def _stored_tables(spark: SparkSession, store_folder: str) -> inputs.ZoneTables:
+    """The newest stored zone and borough tables, empty where there are none."""
+    return inputs.ZoneTables(
+        read_latest(spark, os.path.join(store_folder, "taxi_zone"), dimensions.empty_zones(spark)),
+        read_latest(spark, os.path.join(store_folder, "borough"), dimensions.empty_boroughs(spark)),
+    )
+
+
+def _store(zones: DataFrame, boroughs: DataFrame, store_folder: str) -> inputs.ZoneTables:
+    boroughs = write_next(boroughs, os.path.join(store_folder, "borough"))
+    zones = write_next(zones.select(*dimensions.ZONE_SCHEMA.fieldNames()), os.path.join(store_folder, "taxi_zone"))
+    return inputs.ZoneTables(zones, boroughs)
+
+
+def store_zones(spark: SparkSession, folder: str, store_folder: str) -> inputs.ZoneTables:
+    """Zones job: merge the polygon records of `folder` into the stored zone and borough tables."""
+    old = _stored_tables(spark, store_folder)
+    return _store(*dimensions.load_zones(old.zones, old.boroughs, inputs.zone_shapes(spark, folder)), store_folder)
+
+
+def store_lookup(spark: SparkSession, folder: str, store_folder: str) -> inputs.ZoneTables:
+    """Lookup job: merge the zone lookup of `folder` into the stored zone and borough tables."""
+    old = _stored_tables(spark, store_folder)
+    return _store(*dimensions.load_lookup(old.zones, old.boroughs, inputs.zone_lookup(spark, folder)), store_folder)
+
+
 def run_full_load(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
     """Zones, then lookup, then trips; returns (table_name, rows) of the stored tables.
 
@@ -74,25 +100,14 @@ def run_full_load(spark: SparkSession, folder: str, store_folder: str) -> DataFr
     writes the next version, so re-running a step leaves the tables as they were.
     The trips step appends the kept rows to the fact and writes the audit.
     """
-    zone_path = os.path.join(store_folder, "taxi_zone")
-    borough_path = os.path.join(store_folder, "borough")
-    zones = read_latest(spark, zone_path, dimensions.empty_zones(spark))
-    boroughs = read_latest(spark, borough_path, dimensions.empty_boroughs(spark))
-
-    zones, boroughs = dimensions.load_zones(zones, boroughs, inputs.zone_shapes(spark, folder))
-    boroughs = write_next(boroughs, borough_path)
-    zones = write_next(zones.select(*dimensions.ZONE_SCHEMA.fieldNames()), zone_path)
-
-    zones, boroughs = dimensions.load_lookup(zones, boroughs, inputs.zone_lookup(spark, folder))
-    boroughs = write_next(boroughs, borough_path)
-    zones = write_next(zones.select(*dimensions.ZONE_SCHEMA.fieldNames()), zone_path)
-
-    listing = bounded_broadcast(dimensions.zone_listing(zones, boroughs))
+    store_zones(spark, folder, store_folder)
+    tables = store_lookup(spark, folder, store_folder)
+    listing = bounded_broadcast(tables.listing())
     run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, store_folder)
     trips = ingest.read_fact(spark, run.fact_path)
     counts = (
-        boroughs.select(F.lit("borough").alias("table_name"))
-        .unionByName(zones.select(F.lit("taxi_zone").alias("table_name")))
+        tables.boroughs.select(F.lit("borough").alias("table_name"))
+        .unionByName(tables.zones.select(F.lit("taxi_zone").alias("table_name")))
         .unionByName(trips.select(F.lit("trip").alias("table_name")))
     )
     return counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).orderBy("table_name")

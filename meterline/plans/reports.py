@@ -192,10 +192,13 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 def zone_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Kept trips whose zone ids are not in the zone dimension, written to a quarantine table."""
     s = store_for(spark, folder)
-    orphans = audit.zone_orphans(s.trips().select(*TRIP_FACT_COLUMNS), s.listing())
-    target = run_folder(spark, "meterline-orphans")
-    orphans.write.parquet(target)
-    return spark.read.parquet(target)
+    return audit.quarantine_orphans(s.trips().select(*TRIP_FACT_COLUMNS), s.listing(), run_folder(spark, "meterline-orphans"))[0]
+
+
+def zone_orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many kept trips fail the zone check on each side (pickup, dropoff or both)."""
+    s = store_for(spark, folder)
+    return audit.quarantine_orphans(s.trips().select(*TRIP_FACT_COLUMNS), s.listing(), run_folder(spark, "meterline-orphans"))[1]
 
 
 def late_pickups(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,9 +286,10 @@ def insight_concentration(spark: SparkSession, folder: str, start=None, end=None
 
 
 def insight_cards(spark: SparkSession, folder: str, start=None, end=None, show_flows: bool = True) -> DataFrame:
-    """Cards from one grouping-sets pass (hourly and by-zone figures together) plus the top flows."""
+    """Cards from one pass over the trips (hourly and by-zone figures together, stored as they serve several cards)
+    plus the top flows."""
     s = store_for(spark, folder)
-    both = analytics.dashboard_window(s.trips(), s.listing(), start, end)
+    both = analytics.dashboard_window(s.trips(), s.listing(), start, end).checkpoint()
     hourly = both.filter(F.col("kind") == "hour").select(
         F.col("hour_or_zone").cast("short").alias("pickup_hour"), "trips", "average_fare", "average_tip_percent"
     )
@@ -340,7 +344,8 @@ def hourly_json(spark: SparkSession, folder: str, start=None, end=None) -> DataF
 
 
 def _export(spark: SparkSession, result: DataFrame, order, name: str) -> DataFrame:
-    lines = insights.csv_lines(result, order)
+    """The lines of a small result, stored once for both the file and the caller."""
+    lines = insights.csv_lines(result, order).checkpoint()
     insights.write_lines(lines, run_folder(spark, "meterline-export"), name)
     return lines
 
@@ -356,7 +361,7 @@ def export_zones_csv(spark: SparkSession, folder: str, start=None, end=None) ->
 
 
 def export_top_zones_csv(spark: SparkSession, folder: str, start=None, end=None, metric: str = "trips") -> DataFrame:
-    zones = by_zone(spark, folder, start, end)
+    zones = by_zone(spark, folder, start, end).checkpoint()
     top = insights.top_zones_by_metric(zones, metric).select("rank", F.col("location_id").alias("_id"))
     result = top.join(zones, top["_id"] == zones["location_id"]).select("rank", *zones.columns)
     ordered = insights.csv_lines(result, [F.asc("rank")])

@@ -22,11 +22,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.geometry import zone_measures
-from meterline.plans import ingest, inputs
+from meterline.plans import ingest, inputs, load
 from meterline.session import bounded_broadcast, prepare_session, run_folder
 
 _LOCK = threading.RLock()
-_STORES: dict[tuple[str, str], "Store"] = {}
+_STORES: dict[tuple[str, str, tuple], "Store"] = {}
 
 _ATTRIBUTES = ("location_id", "zone", "service_zone", "borough_id")
 
@@ -60,7 +60,7 @@ class Store:
         """Zone tables after the zones job alone, with geometry and its measures."""
         with _LOCK:
             if self._zone_job is None:
-                self._zone_job = _checkpointed(inputs.zones_after_zone_job(self.spark, self.folder))
+                self._zone_job = _measured(load.store_zones(self.spark, self.folder, self.target))
             return self._zone_job
 
     @property
@@ -68,14 +68,25 @@ class Store:
         """The zone dimension after the zones and lookup jobs, with geometry and its measures."""
         with _LOCK:
             if self._zones is None:
-                self._zones = _checkpointed(inputs.zone_tables(self.spark, self.folder, after_zone_job=self.zone_job))
+                self.zone_job  # the lookup merges into the tables that the zones job stores
+                self._zones = _measured(load.store_lookup(self.spark, self.folder, self.target))
             return self._zones
 
 
-def _checkpointed(tables: inputs.ZoneTables) -> inputs.ZoneTables:
-    """Zone tables written to the checkpoint folder, with each zone's area and centroid stored."""
-    zones = zone_measures(tables.zones).checkpoint(eager=True)
-    return inputs.ZoneTables(zones, tables.boroughs.checkpoint(eager=True))
+def _measured(tables: inputs.ZoneTables) -> inputs.ZoneTables:
+    """Stored zone tables with each zone's area and centroid, which are kept for later reports."""
+    return inputs.ZoneTables(zone_measures(tables.zones).checkpoint(eager=True), tables.boroughs)
+
+
+def _state(spark: SparkSession, folder: str) -> tuple:
+    """Number, size and last change of the files of a folder's raw tables."""
+    found = []
+    for name in ("trip_records", "zone_shapes", "zone_lookup"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(inputs.table_path(folder, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        content = files.getContentSummary(path)
+        found.append((content.getFileCount(), content.getLength(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
 
 
 def _attributes_only(tables: inputs.ZoneTables) -> inputs.ZoneTables:
@@ -86,9 +97,9 @@ def _attributes_only(tables: inputs.ZoneTables) -> inputs.ZoneTables:
 
 
 def store_for(spark: SparkSession, folder: str) -> Store:
-    """The stored tables of `folder` for this session, building them on first use."""
+    """The stored tables of `folder` for this session, built on first use and again when its files have changed."""
     prepare_session(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), _state(spark, folder))
     with _LOCK:
         hit = _STORES.get(key)
         if hit is not None:

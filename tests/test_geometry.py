@@ -116,3 +116,34 @@ def test_geojson_documents_follow_the_zone_tables(spark, small):
         m = measures[r.location_id]
         assert math.isclose(area, m.geom_area, rel_tol=1e-6)
         assert math.isclose(cx, m.centroid_lon, rel_tol=1e-6) and math.isclose(cy, m.centroid_lat, rel_tol=1e-6)
+
+
+def test_union_drops_shared_edges(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.functions.union import united
+
+    def box(x0, y0, x1, y1):
+        return [[x0, y0], [x0, y1], [x1, y1], [x1, y0], [x0, y0]]
+
+    split_edge = [[1.0, 0.0], [3.0, 0.0], [3.0, 2.0], [1.0, 2.0], [1.0, 1.5], [1.0, 0.4], [1.0, 0.0]]
+    cases = {
+        "seam": ([[[box(0.0, 0.0, 1.0, 2.0)]], [[split_edge]]], [(1, 6.0)]),
+        "apart": ([[[box(0.0, 0.0, 1.0, 1.0)]], [[box(5.0, 0.0, 6.0, 1.0)]]], [(1, 1.0), (1, 1.0)]),
+        "corner": ([[[box(0.0, 0.0, 1.0, 1.0)]], [[box(1.0, 1.0, 2.0, 2.0)]]], [(1, 1.0), (1, 1.0)]),
+        "filled hole": ([[[box(0.0, 0.0, 4.0, 4.0), box(1.0, 1.0, 2.0, 2.0)]], [[box(1.0, 1.0, 2.0, 2.0)]]], [(1, 16.0)]),
+        "hole stays": ([[[box(0.0, 0.0, 4.0, 4.0), box(1.0, 1.0, 2.0, 2.0)]], [[box(4.0, 0.0, 5.0, 4.0)]]], [(2, 19.0)]),
+        "courtyard": (
+            [[[[[0.0, 0.0], [3.0, 0.0], [3.0, 1.0], [1.0, 1.0], [1.0, 2.0], [3.0, 2.0], [3.0, 3.0], [0.0, 3.0], [0.0, 0.0]]]], [[box(3.0, 0.0, 4.0, 3.0)]]],
+            [(2, 10.0)],
+        ),
+        "none": (None, None),
+    }
+    rows = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "name string, shapes array<array<array<array<array<double>>>>>")
+    for row in rows.select("name", united(F.col("shapes")).alias("whole")).collect():
+        want = cases[row["name"]][1]
+        if want is None:
+            assert row.whole is None
+            continue
+        assert all(ring[0] == ring[-1] for part in row.whole for ring in part)
+        assert sorted((len(part), shoelace([part])[0]) for part in row.whole) == want, row["name"]

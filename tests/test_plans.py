@@ -35,3 +35,14 @@ def test_cleaning_shuffles_once_and_joins_zones_by_broadcast(spark, small):
     assert len(trip_exchanges) == 1
     assert "BroadcastHashJoin" in text
     assert "EvalPython" not in text
+
+
+def test_storing_zone_tables_twice_changes_nothing(spark, small, tmp_path):
+    from meterline.plans import load
+
+    def rows(tables):
+        return [sorted(map(str, t.collect())) for t in (tables.zones, tables.boroughs)]
+
+    for job in (load.store_zones, load.store_lookup):
+        first = rows(job(spark, small, str(tmp_path)))
+        assert len(first[0]) > 200 and rows(job(spark, small, str(tmp_path))) == first
