@@ -74,3 +74,39 @@ def test_orphans_are_stored_and_counted_by_side(spark, tmp_path):
     orphans, counts = audit.quarantine_orphans(trips, zone_rows(spark), str(tmp_path / "orphans"))
     assert orphans.count() == 4
     assert dict(map(tuple, counts.collect())) == {"pickup": 2, "dropoff": 1, "both": 1}
+
+
+def test_flows_keep_pairs_of_zones_with_a_centroid(spark):
+    trips = spark.createDataFrame([(1, 2)] * 3 + [(2, 1)] * 3 + [(1, 1)] + [(1, 9)] * 5 + [(None, 1)], "pu_location_id int, do_location_id int")
+    centroids = spark.createDataFrame([(1, 40.5, -74.0), (2, 40.6, -73.9)], "location_id int, centroid_lat double, centroid_lon double")
+    assert [tuple(r) for r in analytics.flows(trips, centroids, 2).collect()] == [
+        (1, 2, 3, 40.5, -74.0, 40.6, -73.9),
+        (2, 1, 3, 40.6, -73.9, 40.5, -74.0),
+    ]
+
+
+def test_top_zones_by_each_metric(spark):
+    top = lambda metric: [r.location_id for r in insights.top_zones_by_metric(by_zone_rows(spark), metric).collect()]
+    assert top("trips") == [1, 3, 2]
+    assert top("average_fare")[:2] == [2, 1]
+
+
+def test_window_presets_start_at_the_first_trip(spark):
+    span = spark.createDataFrame([("2026-01-01T00:00:07", "2026-02-03T10:20:30")], "start string, end string")
+    assert [(r.label, r.start, r.end) for r in insights.window_presets(span).collect()] == [
+        ("Full range", "2026-01-01T00:00", "2026-02-03T10:20"),
+        ("First day", "2026-01-01T00:00", "2026-01-02T00:00"),
+        ("First week", "2026-01-01T00:00", "2026-01-08T00:00"),
+        ("Reset", None, None),
+    ]
+
+
+def test_list_trips_by_borough_and_payment(spark, small):
+    from meterline.plans import reports
+
+    trips = reports.ingest_trips(spark, small).select("pickup_datetime", "pu_location_id", "payment_type_id").collect()
+    zones = {r.location_id: r.borough for r in reports.zone_listing(spark, small).collect()}
+    borough = next(zones[t.pu_location_id] for t in trips if zones.get(t.pu_location_id))
+    want = sorted(t.pickup_datetime for t in trips if zones.get(t.pu_location_id) == borough and t.payment_type_id == 2)
+    page = reports.list_trips_filtered(spark, small, borough=borough, payment_type_id=2, limit=20, offset=5).collect()
+    assert len(want) > 5 and [r.pickup_datetime for r in page] == want[5:25]
