@@ -4,6 +4,9 @@ Heuristic labellers (many symbols, capitals or repetitions, harsh words, reviewe
 bounded sample of documents, and may abstain. Expectation-maximisation estimates how often each is right about good
 documents and about each kind of bad ones, without knowing which are which. The posterior labels then train a linear scorer over hashed words
 and binned shares, which judges every document by its whole text.
+
+Harsh words are found for each language by itself. How much they tell together is learnt from all languages at once, so
+that languages with few reviewed documents are judged as well.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ BUCKETS = 1 << 21
 #: bad documents must lie off the mean: words that happen to be in few documents would only be learnt by heart.
 LEAST_DOCS, LEAST_DEVIATION = 8, 6
 KEEP_FROM = 0.5
+#: A harsh word is in so many toxic documents of a language at least, and so many times as common there as in others.
+#: A document counts as harsh if the product of these ratios over its harsh words reaches HARSH_TEXT.
+LEAST_TOXIC, HARSH_WORD, HARSH_TEXT = 4, 20, 200
 
 #: Shares of a text, in bins. A labeller calls a document bad if its share exceeds the limit.
 SHARES = {"symbols": 0.05, "capitals": 0.4, "repeated": 0.25}
@@ -88,26 +94,29 @@ class Model:
         return pa.array(np.concatenate([np.empty(0), *scores]), pa.float64())
 
 
-def harsh_words(rows: np.ndarray, numbers: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Words in at least a tenth of the documents that reviewers call toxic, and 20 times as common there as elsewhere.
+def harsh_words(rows: np.ndarray, numbers: np.ndarray, toxic: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """For each feature the decimal logarithm of how many times as common it is in toxic documents; 0 if it is not harsh.
 
-    `toxic` is 1, 0 or NaN.
+    `toxic` is 1, 0 or NaN, and only reviewed documents count. Toxic documents are compared with others of their own
+    language, since each language is a small share of all. A word that is harsh in several languages has its highest ratio.
     """
-    yes = np.bincount(numbers, toxic[rows] == 1, minlength=BUCKETS)
-    no = np.bincount(numbers, toxic[rows] == 0, minlength=BUCKETS)
-    times = max(np.sum(toxic == 0), 1) / max(np.sum(toxic == 1), 1)
-    harsh = (yes >= max(4, 0.1 * np.sum(toxic == 1))) & (yes * times > 20 * (no + 1))
-    harsh[: BINS * len(SHARES)] = False
-    return np.flatnonzero(harsh)
-
-
-def all_votes(sample: pd.DataFrame, rows: np.ndarray, numbers: np.ndarray) -> pd.DataFrame:
-    """One column for each labeller: BAD, GOOD or ABSTAIN."""
+    harsh = np.zeros(BUCKETS, dtype=np.float32)
+    for own in np.unique(lang[toxic == 1]):
+        bad, fine = (toxic == 1) & (lang == own), (toxic == 0) & (lang == own)
+        yes, no = (np.bincount(numbers[kind[rows]], minlength=BUCKETS) for kind in (bad, fine))
+        ratio = yes / bad.sum() * fine.sum() / (no + 1)
+        found = np.flatnonzero((yes >= LEAST_TOXIC) & (ratio > HARSH_WORD))
+        harsh[found] = np.maximum(harsh[found], np.log10(ratio[found]))
+    harsh[: BINS * len(SHARES)] = 0
+    return harsh
+
+
+def all_votes(sample: pd.DataFrame, harshness: np.ndarray) -> pd.DataFrame:
+    """One column for each labeller: BAD, GOOD or ABSTAIN. `harshness` is the sum over each document's harsh words."""
     shares = np.stack([*sample["shares"], np.empty(len(SHARES))])[:-1]
     votes = {name: np.where(shares[:, i] > limit, BAD, GOOD) for i, (name, limit) in enumerate(SHARES.items())}
     toxic, quality = sample["toxic"].to_numpy(float), sample["quality"].to_numpy(float)
-    harsh = np.bincount(rows[np.isin(numbers, harsh_words(rows, numbers, toxic))], minlength=len(sample))
-    votes["harsh words"] = np.where(harsh > 0, BAD, GOOD)
+    votes["harsh words"] = np.where(harshness >= np.log10(HARSH_TEXT), BAD, GOOD)
     reviewed = np.where((quality == 0) | (toxic == 1), BAD, GOOD)
     votes["reviewers"] = np.where(np.isnan(quality) & np.isnan(toxic), ABSTAIN, reviewed)
     return pd.DataFrame(votes)
@@ -131,45 +140,70 @@ def posterior(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarr
     return weight[0], says_good
 
 
-def linear_scorer(rows: np.ndarray, numbers: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on binary features by gradient steps of their own size (Adagrad)."""
-    held, mean = np.bincount(numbers, minlength=BUCKETS), target.mean()
+def telling(rows: np.ndarray, numbers: np.ndarray, target: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which features are held by clearly more or fewer bad documents than chance gives, among the marked documents."""
+    numbers, rows, mean = numbers[among[rows]], rows[among[rows]], target[among].mean() if among.any() else 0
+    held = np.bincount(numbers, minlength=BUCKETS)
     off = np.abs(np.bincount(numbers, target[rows], minlength=BUCKETS) - held * mean)
-    telling = (held >= LEAST_DOCS) & (off >= LEAST_DEVIATION * np.sqrt(held * mean * (1 - mean)))
-    rows, numbers = rows[telling[numbers]], numbers[telling[numbers]]
+    return (held >= LEAST_DOCS) & (off >= LEAST_DEVIATION * np.sqrt(held * mean * (1 - mean)))
+
+
+def linear_scorer(
+    rows: np.ndarray, numbers: np.ndarray, target: np.ndarray, reviewed: np.ndarray, harsh: np.ndarray, steps: int = 300
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on binary features by gradient steps of their own size (Adagrad).
+
+    Features get a weight of their own if they tell among the reviewed documents, where no bad one passes for good, or
+    among all. Harsh words also share one weight, times their entry in `harsh`.
+    """
+    harshness = np.bincount(rows, harsh[numbers], minlength=len(target))
+    kept = telling(rows, numbers, target, reviewed) | telling(rows, numbers, target, np.ones(len(target), bool))
+    rows, numbers = rows[kept[numbers]], numbers[kept[numbers]]
     used, columns = np.unique(numbers, return_inverse=True)
-    weights, bias = np.zeros(len(used)), 0.0
-    seen, seen_bias = np.full(len(used), 1e-8), 1e-8
+    weights, bias, shared = np.zeros(len(used)), 0.0, 0.0
+    seen, seen_bias, seen_shared = np.full(len(used), 1e-8), 1e-8, 1e-8
     for _ in range(steps):
-        total = np.bincount(rows, weights[columns], minlength=len(target)) + bias
+        total = np.bincount(rows, weights[columns], minlength=len(target)) + shared * harshness + bias
         error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - target) / len(target)
         slope = np.bincount(columns, error[rows], minlength=len(used)) + 1e-5 * weights
-        seen, seen_bias = seen + slope**2, seen_bias + error.sum() ** 2
+        slope_shared = error @ harshness + 1e-5 * shared
+        seen, seen_bias, seen_shared = seen + slope**2, seen_bias + error.sum() ** 2, seen_shared + slope_shared**2
         weights -= 0.5 * slope / np.sqrt(seen)
         bias -= 0.5 * error.sum() / np.sqrt(seen_bias)
-    spread = np.zeros(BUCKETS, dtype=np.float32)
-    spread[used] = weights
+        shared -= 0.5 * slope_shared / np.sqrt(seen_shared)
+    spread = (shared * harsh).astype(np.float32)
+    spread[used] += weights
     return spread, float(bias)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS) -> Model:
+def trained(sample: pd.DataFrame) -> Model:
+    """A model from sampled documents: their features and shares, language, and reviewers' labels where they exist."""
+    if sample.empty:
+        return Model(np.zeros(BUCKETS), 1.0, pd.DataFrame())
+    rows = np.repeat(np.arange(len(sample)), sample["features"].map(len).to_numpy(int))
+    numbers = np.concatenate([*sample["features"]]).astype(np.int64)
+    harsh = harsh_words(rows, numbers, sample["toxic"].to_numpy(float), sample["lang"].to_numpy(str))
+    votes = all_votes(sample, np.bincount(rows, harsh[numbers], minlength=len(sample)))
+    good, says_good = posterior(votes.to_numpy())
+    weights, bias = linear_scorer(rows, numbers, good, votes["reviewers"].to_numpy() != ABSTAIN, harsh)
+    return Model(weights, bias, pd.DataFrame(says_good.T, votes.columns, ["good", *votes.columns]))
+
+
+def fitted(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS, lang: str = "lang"
+) -> Model:
     """A model from at most `sample_docs` documents: those with reviewers' labels (doc_id, quality, toxic) first.
 
-    Repeated labels count once, with the worst verdict. Without labels the heuristics vote alone.
+    Repeated labels count once, with the worst verdict. Without labels the heuristics vote alone. Documents without a
+    language, or without that column, count as one language.
     """
     reviewed = labels.groupBy(F.col("doc_id").alias("__id")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    named = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text"))
+    language = F.coalesce(F.col(lang).cast("string"), F.lit("")) if lang in docs.columns else F.lit("")
+    named = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text"), language.alias("lang"))
     chosen = named.select("__id").distinct().join(reviewed, "__id", "left").orderBy(F.isnull("quality"), F.xxhash64("__id"))
     sample = named.join(F.broadcast(chosen.limit(sample_docs)), "__id")  # at most sample_docs rows
     udf = F.arrow_udf(described, "features array<int>, shares array<double>")
-    collected = sample.select("quality", "toxic", udf("text").alias("d")).select("quality", "toxic", "d.*").toPandas()
-    counts = collected["features"].map(len).to_numpy(int)
-    rows = np.repeat(np.arange(len(collected)), counts)
-    numbers = np.concatenate([np.empty(0, np.int64), *collected["features"]]).astype(np.int64)
-    votes = all_votes(collected, rows, numbers)
-    good, says_good = posterior(votes.to_numpy()) if len(votes) else (np.empty(0), np.zeros((votes.shape[1] + 1, votes.shape[1])))
-    weights, bias = linear_scorer(rows, numbers, good) if len(votes) else (np.zeros(BUCKETS), 1.0)
-    return Model(weights, bias, pd.DataFrame(says_good.T, votes.columns, ["good", *votes.columns]))
+    return trained(sample.select("quality", "toxic", "lang", udf("text").alias("d")).select("quality", "toxic", "lang", "d.*").toPandas())
 
 
 def quality_score(docs: DataFrame, model: Model, text: str = "text") -> Column:

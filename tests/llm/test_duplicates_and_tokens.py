@@ -178,3 +178,22 @@ def test_classifier_on_held_out_documents(spark):
     assert np.mean([(r.p >= 0.5) == r.good for r in scored]) > 0.97
     assert quality_model.without_rejected(docs, reviewed.limit(0)).count() > 0
     assert quality_model.without_rejected(docs.limit(0), reviewed).count() == 0
+
+
+def test_classifier_rejects_toxic_documents_of_small_languages(spark):
+    # Made-up words stand for the harsh ones; each language has ten of its own.
+    rows, labels = [], []
+    for i in range(2000):
+        lang, toxic = ("en", "fr")[i % 5 == 0], i // 10 % 5 == 0
+        words = [f"{lang}{w}" for w in prose(60)]
+        if toxic:
+            words[5:50:15] = [f"harsh{lang}{k}" for k in random.sample(range(10), 3)]
+        rows.append((i, " ".join(words), lang, toxic))
+        if i % 10 < 5:
+            labels.append((i, 1, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic boolean")
+    model = quality_model.fitted(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    scored = docs.where("doc_id % 10 >= 5").select("lang", "toxic", quality_model.quality_score(docs, model).alias("p")).collect()
+    for lang in ("en", "fr"):
+        assert np.mean([r.p < 0.5 for r in scored if r.lang == lang and r.toxic]) > 0.9
+        assert np.mean([r.p >= 0.5 for r in scored if r.lang == lang and not r.toxic]) > 0.97
