@@ -1,22 +1,23 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents are linked through shared keys (here: equal texts). Linked documents start on shards in even numbers. In
-each step every linked document looks at the shards of its neighbours and asks to move to the one that holds most of
-them; a shard admits only as many as it has room for, plus one for each document that goes the other way. Documents without links then fill every shard to its exact size.
+Documents are linked through shared keys (here: equal texts). Linked documents start side by side, the largest groups
+first, and fill one shard after another, so that each border between shards cuts one group at most. The groups that are
+cut then move to shards of their own members or others with room, as long as any of them gets onto fewer shards.
+Documents without links then fill every shard to its exact size.
 
 Only ids, sizes and hashes take part; texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.tables import numbered, stored
-from meterline.session import bounded_broadcast
 
 SHARDS = 40
-STEPS = 6
 #: Bytes that a document takes besides its text.
 OVERHEAD = 16
 
@@ -33,76 +34,89 @@ def described(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
-def quotas(wishes: DataFrame, room: DataFrame) -> DataFrame:
-    """How many documents may go from one shard to another: swaps are free, and the room left is dealt out by demand.
+def propagated(groups: list[dict[int, int]], room: list[int]) -> list[dict[int, int]]:
+    """How many members of each group every shard holds after the moves, from the same before them and each shard's room.
 
-    Both tables have at most one row for each pair of shards.
+    A group moves as a whole, to the shard with most of its members if it fits there, else to the fewest shards that
+    hold it. Each move leaves it on fewer shards than before, so the moves come to an end.
     """
-    back = wishes.select(F.col("shard").alias("target"), F.col("target").alias("shard"), F.col("wish").alias("back"))
-    pairs = wishes.join(back, ["shard", "target"], "left").withColumn("swap", F.least("wish", F.coalesce("back", F.lit(0))))
-    into = Window.partitionBy("target").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    wanted = pairs.withColumn("upto", F.sum(F.col("wish") - F.col("swap")).over(into))
-    upto = F.least("upto", "room")
-    earlier = F.least(F.col("upto") - F.col("wish") + F.col("swap"), F.col("room"))
-    return (
-        wanted.join(room.select(F.col("shard").alias("target"), "room"), "target")
-        .select("shard", "target", (F.col("swap") + upto - earlier).alias("quota"))
-        .where(F.col("quota") > 0)
-    )
-
-
-def propagated(linked: DataFrame, capacity: DataFrame, steps: int) -> DataFrame:
-    """Shards of the linked rows (row, link, shard) after the moves. `capacity` has the columns shard and capacity."""
-    for _ in range(steps):
-        linked = stored(linked, "shard-labels")
-        held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("near"))
-        used = linked.groupBy("shard").agg(F.count(F.lit(1)).alias("used"))
-        room = capacity.join(used, "shard", "left").select(
-            "shard", (F.col("capacity") - F.coalesce("used", F.lit(0))).alias("room")
-        )
-        # Most neighbours first; ties go by hash, so that they don't all end on one shard. Full shards can only be swapped into.
-        rank = F.struct("near", F.xxhash64("link", "shard").alias("tie"), "shard")
-        best = held.join(F.broadcast(room), "shard").groupBy("link").agg(
-            F.max(rank).alias("first"), F.max(F.when(F.col("room") > 0, rank)).alias("open")
-        )
-        own = held.join(best, "link").select("link", "shard", rank.alias("own"), "first", "open")
-        goal = F.when(F.col("open") > F.col("own"), F.col("open")["shard"]).when(
-            F.col("first") > F.col("own"), F.col("first")["shard"]
-        )
-        goals = own.select("link", "shard", goal.alias("target")).where("target is not null")
-        asking = linked.join(goals, ["link", "shard"])
-        wishes = stored(asking.groupBy("shard", "target").agg(F.count(F.lit(1)).alias("wish")), "shard-wishes")
-        if wishes.isEmpty():
-            break
-        ranked = numbered(asking, ["shard", "target"], F.struct("link", "row"), "turn", buckets=16)
-        moves = ranked.join(F.broadcast(quotas(wishes, room)), ["shard", "target"]).where(F.col("turn") < F.col("quota"))
-        moved = linked.join(moves.select("row", "target"), "row", "left")
-        linked = moved.select("row", "link", F.coalesce("target", "shard").alias("shard"))
-    return linked
-
-
-def even_shards(
-    docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text", steps: int = STEPS
-) -> DataFrame:
+    groups = [dict(held) for held in groups]
+    moved = True
+    while moved:
+        moved = False
+        for held in sorted(groups, key=lambda held: -sum(held.values())):
+            left = sum(held.values())
+            reach = [free + held.get(shard, 0) for shard, free in enumerate(room)]
+            fits = [shard for shard, most in enumerate(reach) if most >= left]
+            order = sorted(fits, key=lambda s: (-held.get(s, 0), reach[s])) or sorted(range(len(room)), key=lambda s: -reach[s])
+            goal = {}
+            for shard in order:
+                if left:
+                    goal[shard] = min(left, reach[shard])
+                    left -= goal[shard]
+            if len(goal) < len(held):
+                room = [most - goal.get(shard, 0) for shard, most in enumerate(reach)]
+                held.clear()
+                held.update(goal)
+                moved = True
+    return groups
+
+
+def lined_up(groups: DataFrame) -> DataFrame:
+    """Each group's place (`start`) in a line of all linked documents, from groups (link, copies). Large groups come first."""
+    larger = Window.orderBy(F.desc("copies")).rowsBetween(Window.unboundedPreceding, -1)  # one row for each size of a group
+    sizes = groups.groupBy("copies").agg((F.count(F.lit(1)) * F.col("copies")).alias("docs"))
+    before = sizes.select("copies", F.coalesce(F.sum("docs").over(larger), F.lit(0)).alias("before"))
+    turns = numbered(groups, ["copies"], F.col("link"), "turn")
+    return turns.join(before, "copies").select("link", "copies", (F.col("before") + F.col("turn") * F.col("copies")).alias("start"))
+
+
+def even_shards(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's shard (0 to shards - 1) and its slot there, numbered without gaps from 0.
 
     The numbers of documents on two shards differ by one at most. Documents with equal texts are linked, null and empty
-    texts among them; a group larger than a shard fills shards one after another. Repeated rows each take a slot. An
+    texts among them; a group larger than a shard fills shards one after another. Of the groups that would fit on one
+    shard, fewer than `shards` are split, and only if no shard has room for them. Repeated rows each take a slot. An
     empty table gives no rows.
     """
     table = stored(described(docs, doc_id, text), "shard-documents")
-    groups = table.groupBy("link").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("link")
-    groups = stored(groups, "shard-links")
-    linked = stored(table.join(groups, "link", "left_semi").select("row", "link"), "shard-linked")
+    groups = table.groupBy("link").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     total = table.count()
-    capacity = docs.sparkSession.range(shards).select(
-        F.col("id").cast("int").alias("shard"),
-        F.expr(f"{total} div {shards} + if(id < {total % shards}, 1, 0)").alias("capacity"),
-    )
-    start = numbered(linked, [], F.col("row"), "turn").select("row", "link", (F.col("turn") % shards).cast("int").alias("shard"))
-    placed = stored(propagated(start, capacity, steps).select("row", "shard"), "shard-placed")
+    least, larger = divmod(total, shards)
+    capacities = [least + (shard < larger) for shard in range(shards)]
+    ends = list(accumulate(capacities))
+
+    def shard_at(place: Column) -> Column:
+        beyond = F.lit(larger) + F.floor((place - larger * (least + 1)) / max(least, 1))
+        return F.when(place < larger * (least + 1), F.floor(place / (least + 1))).otherwise(beyond).cast("int")
+
+    lined = stored(lined_up(stored(groups, "shard-links")), "shard-line")
+    lined = lined.withColumn("shard", shard_at(F.col("start")))
+    cut = lined.where(F.col("shard") < shard_at(F.col("start") + F.col("copies") - 1)).select("start", "copies").collect()  # under `shards` rows
+    linked = lined.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    parts = [
+        {s: n for s, end in enumerate(ends) if (n := min(end, g.start + g.copies) - max(end - capacities[s], g.start)) > 0} for g in cut
+    ]
+    room = [min(size, max(0, end - linked)) for size, end in zip(capacities, ends)]
+    moves = [
+        F.struct(F.lit(g.start).cast("long").alias("start"), F.lit(upto).cast("long").alias("upto"), F.lit(shard).alias("shard"))
+        for g, held in zip(cut, propagated(parts, room))
+        for shard, upto in zip(held, accumulate(held.values()))
+    ]
+
+    members = stored(table.select("row", "link").join(lined.select("link", "start", "shard"), "link"), "shard-linked")
+    placed = members.select("row", "shard")
+    if moves:
+        starts = [g.start for g in cut]
+        split = numbered(members.where(F.col("start").isin(starts)).select("row", "start"), ["start"], F.col("row"), "turn", buckets=256)
+        own = F.filter(F.array(*moves), lambda x: (x["start"] == F.col("start")) & (F.col("turn") < x["upto"]))[0]["shard"]
+        placed = members.where(~F.col("start").isin(starts)).select("row", "shard").union(split.select("row", own.alias("shard")))
+    placed = stored(placed, "shard-placed")
 
     used = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("used"))
+    capacity = docs.sparkSession.range(shards).select(
+        F.col("id").cast("int").alias("shard"), F.expr(f"{least} + if(id < {larger}, 1, 0)").alias("capacity")
+    )
     room = capacity.join(used, "shard", "left").withColumn("room", F.col("capacity") - F.coalesce("used", F.lit(0)))
     upto = F.sum("room").over(Window.orderBy("shard"))  # one row for each shard
     filled = room.select("shard", upto.alias("upto"), (upto - F.col("room")).alias("from")).where("upto > from")

@@ -111,3 +111,22 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         by_text[r.text_crc32].add(r.shard)
     assert sum(len(s) - 1 for s in by_text.values()) <= 3
     assert sharding.even_shards(docs.limit(0), shards=4).count() == 0
+
+
+def test_large_groups_fill_as_few_shards_as_hold_them_and_pairs_stay_together(spark):
+    texts = ["same"] * 1333 + ["often"] * 150 + [f"pair {i // 2}" for i in range(601 * 2)] + [f"own {i}" for i in range(1315)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.even_shards(docs, shards=40).collect()
+    assert Counter(r.shard for r in rows) == {s: 100 for s in range(40)}
+    found = defaultdict(set)
+    for r in rows:
+        found[texts[r.doc_id]].add(r.shard)
+    assert (len(found.pop("same")), len(found.pop("often"))) == (14, 2)
+    assert all(len(s) == 1 for s in found.values())
+
+
+def test_split_groups_move_until_none_gets_onto_fewer_shards():
+    # The first group fits on shard 1 only once the second has left it.
+    assert sharding.propagated([{0: 1, 1: 2}, {1: 1, 2: 1}], [0, 0, 1, 2]) == [{1: 3}, {2: 2}]
+    assert sharding.propagated([{0: 5, 1: 5, 2: 5}], [3, 1, 9, 2]) == [{2: 14, 0: 1}]
+    assert sharding.propagated([{0: 1, 1: 1}], [0, 0, 0]) == [{0: 1, 1: 1}]
