@@ -130,8 +130,18 @@ def near_duplicate_groups(
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id. Rows without an id stay."""
+    """The documents without near duplicates of a document with a smaller id, and one row for each id.
+
+    Which row of an id stays is not stated. Rows without an id are linked with nothing: all of them stay, equal ones too.
+    """
     groups = near_duplicate_groups(docs, doc_id, text, **options)
     gone = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__gone")).distinct(), "near-gone")
     small = bounded_broadcast(gone, BROADCAST_MEMBERS)
-    return docs.join(small, docs[doc_id] == small["__gone"], "left_anti")
+    kept = docs.join(small, docs[doc_id] == small["__gone"], "left_anti")
+    counts = docs.groupBy(F.col(doc_id).alias("__repeated")).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = stored(counts.where("rows > 1 and __repeated is not null").select("__repeated"), "near-repeated")
+    if repeated.isEmpty():
+        return kept
+    several = bounded_broadcast(repeated, BROADCAST_MEMBERS)
+    same = kept[doc_id] == several["__repeated"]
+    return kept.join(several, same, "left_anti").union(kept.join(several, same, "left_semi").dropDuplicates([doc_id]))

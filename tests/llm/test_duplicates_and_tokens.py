@@ -60,6 +60,12 @@ def test_groups_equal_those_of_all_pairs(docs, monkeypatch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_id_stays(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "One two three"), (3, "other"), (3, "other"), (3, "other"), (4, None), (None, "x"), (None, "x")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "one two three"), (3, "other"), (4, None), (None, "x"), (None, "x")]
+
+
 def test_signature_tree_finds_all_similar_sets():
     rng = np.random.default_rng(3)
     sets = []
