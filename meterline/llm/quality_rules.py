@@ -34,9 +34,6 @@ RULES = {
     "capital_share": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
 }
 
-#: Low bits of a window's key that hold its position (texts of up to 67 million words).
-POSITION_BITS = 26
-
 
 def once(value: Column, use) -> Column:
     """`use(value)` with `value` computed once for each row, even where `use` reads it for every element of an array."""
@@ -50,23 +47,22 @@ def occurrences(text: Column, characters: str) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice in the text.
 
-    Windows are sorted as numbers: hash bits above, position below. Neighbours with equal hash bits are compared word by word.
+    Windows are sorted by their whole hash, then by position. Neighbours with equal hashes are compared word by word.
     """
-    low = (1 << POSITION_BITS) - 1
 
     def count(w: Column) -> Column:
-        hashed = lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))
+        hashed = lambda i: F.struct(F.xxhash64(w[i], w[i + 1], w[i + 2]).alias("hash"), i.alias("at"))
         windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), hashed))
 
         def repeated(s: Column) -> Column:
             def same(x: Column, y: Column) -> Column:
-                i, j = (v.bitwiseAND(F.lit(low)).cast("int") for v in (x, y))
-                alike = x.bitwiseAND(F.lit(~low)) == y.bitwiseAND(F.lit(~low))
+                i, j = x["at"], y["at"]
+                alike = x["hash"] == y["hash"]
                 return F.coalesce(alike & (w[i] == w[j]) & (w[i + 1] == w[j + 1]) & (w[i + 2] == w[j + 2]), F.lit(False))
 
             return F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1)))
 
-        starts = F.sort_array(F.transform(once(windows, repeated), lambda x: x.bitwiseAND(F.lit(low))))
+        starts = F.sort_array(F.transform(once(windows, repeated), lambda x: x["at"].cast("long")))
         covered = F.aggregate(
             starts,
             F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words")),

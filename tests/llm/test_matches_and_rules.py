@@ -84,6 +84,13 @@ def test_counts_of_quality_rules(spark, docs):
         assert got.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words)) and got.kept == (not got.base_failed)
 
 
+def test_repeated_words_are_found_around_a_window_with_a_similar_hash(spark):
+    # The hashes of "a b w1290642" and "a b w2110119" have their upper 38 bits in common.
+    text = "a b w1290642 x a b w2110119 y a b w1290642"
+    words = F.split(F.col("text"), " ")
+    assert spark.createDataFrame([(text,)], "text string").select(quality_rules.repeated_words(words)).first()[0] == 6
+
+
 def test_binomial_test_is_exact(spark):
     cases = [(0, 10), (3, 200), (40, 1500), (200, 20000), (399, 20000), (400, 20000)]
     df = spark.createDataFrame(cases, "k long, n long").select("*", quality_rules.at_most(F.col("k"), F.col("n"), 0.02).alias("p"))
