@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs carry a guarantee: at most a stated share of good documents is rejected in any stratum.
 
-Each document gets a few measures. Labelled documents serve as the holdout: for a rule and a cutoff, the number of good
-documents beyond the cutoff is binomial, and an exact binomial test tells whether the true share is below the allowed
-one. Cutoffs are tested from the loosest to the strictest until one fails, which needs no correction among them; the
-error level is divided by the number of strata and rules. A stratum with too few labels for a proof rejects nothing.
+Each document gets a few measures. Labelled documents serve as the holdout: the number of good documents that a set of
+cutoffs rejects, by any rule, is binomial, and an exact binomial test tells whether the true share is below the allowed
+one. The sets are tested in a fixed order until one fails, each rejecting all that the one before does: the first rule's
+cutoffs from the loosest to the strictest, then the second rule's on top of them, and so on. That needs no correction
+among them; the error level is divided by the number of strata. A stratum with too few labels for a proof rejects nothing.
 
 Everything is built-in functions, evaluated row by row within the scan; only the measures are stored.
 """
@@ -22,16 +23,17 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MIN_WORDS = 50
-#: Largest allowed share of good documents that one rule rejects in a stratum, and the chance that any rule exceeds it.
+#: Largest allowed share of good documents that all rules together reject in a stratum, and the chance that any stratum exceeds it.
 MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 
 #: A document is rejected if a measure exceeds the rule's cutoff; cutoffs to try, from the loosest to the strictest.
+#: Where one rule's cutoff fails, later rules are not tried: repeats come last, since good documents have them most often.
 RULES = {
     "symbol_share": [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06],
-    "repeat_share": [0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1],
     "dup_line_share": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
     "capital_share": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
+    "repeat_share": [0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1],
 }
 
 
@@ -129,19 +131,18 @@ def safe_cutoffs(
     good: DataFrame, rules: dict[str, list[float]], max_false_rejection: float, error_level: float
 ) -> DataFrame:
     """The strictest proven cutoff of each stratum and rule, from the measures of documents labelled good."""
-    counts = [
-        F.struct(
-            F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-            F.count(F.when(F.col(rule) > cutoff, 1)).alias("rejected"),
-        )
-        for rule, cutoffs in rules.items()
-        for cutoff in cutoffs
-    ]
+    counts, earlier = [], F.lit(False)
+    for rule, cutoffs in rules.items():
+        for cutoff in cutoffs:
+            rejected = F.count(F.when(earlier | (F.col(rule) > cutoff), 1))
+            step = F.lit(len(counts)).alias("step")
+            counts.append(F.struct(step, F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), rejected.alias("rejected")))
+        earlier = earlier | (F.col(rule) > min(cutoffs))
     tried = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.array(*counts).alias("tests"))
     strata = tried.agg(F.count(F.lit(1)).alias("strata"))
     tested = tried.select("stratum", "n", F.inline("tests")).join(F.broadcast(strata))  # one row
-    fails = at_most(F.col("rejected"), F.col("n"), max_false_rejection) > error_level / (F.col("strata") * len(rules))
-    looser = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    fails = at_most(F.col("rejected"), F.col("n"), max_false_rejection) > error_level / F.col("strata")
+    looser = Window.partitionBy("stratum").orderBy("step")
     passed = tested.withColumn("failed", F.max(fails).over(looser)).where(~F.col("failed"))
     return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 

@@ -106,6 +106,14 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark):
     assert [(c.stratum, c.cutoff) for c in cutoffs] == [("en", 0.2)]
 
 
+def test_all_rules_together_reject_few_good_documents(spark):
+    # Each rule alone would reject 1.2 % of the good documents, always others.
+    rows = [("en", *(0.9 if i % 1000 < 12 * (k + 1) and i % 1000 >= 12 * k else 0.0 for k in range(3))) for i in range(10000)]
+    good = spark.createDataFrame(rows, "stratum string, a double, b double, c double")
+    cutoffs = quality_rules.safe_cutoffs(good, {"a": [0.5], "b": [0.95, 0.5], "c": [0.5]}, 0.02, 0.05).collect()
+    assert sorted((c.rule, c.cutoff) for c in cutoffs) == [("a", 0.5), ("b", 0.95)]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = ["same"] * 40 + [f"pair {i // 2}" for i in range(20)] + [f"own {i}" for i in range(41)] + [None, ""]
     docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
