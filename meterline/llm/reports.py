@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import (
+    archives,
     decontamination,
     line_dedup,
     near_duplicates,
@@ -22,6 +23,8 @@ from meterline.llm import (
     sentence_pieces,
     sharding,
 )
+from meterline.llm.tables import stored
+from meterline.session import run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +128,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.fitted(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", quality_model.quality_score(docs, model).alias("score"))
     return scored.withColumn("kept", F.col("score") >= quality_model.KEEP_FROM)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of the `pages` as a web archive holds it: its payload's size and digest, and the page it repeats, if any."""
+    target = run_folder(spark, "page-archives")
+    archives.write_archives(table(spark, folder, "pages"), target)
+    records = archives.read_records(spark, target)
+    # Digests are taken, so only the metadata's payloads are stored.
+    records = stored(records.withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload"))), "archive-records")
+    page = F.regexp_extract(F.col("metadata.payload").cast("string"), "page_id: (-?[0-9]+)", 1).try_cast("long")
+    found = archives.captures(records).select(
+        page.alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to"
+    )
+    found = stored(found, "page-captures")
+    kept = found.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("kept_page"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    revisits = found.where("record_type = 'revisit'").join(kept, "refers_to", "left").select(*columns, F.col("kept_page").alias("refers_to"))
+    responses = found.where("record_type = 'response'").select(*columns, F.lit(None).cast("long").alias("refers_to"))
+    return responses.union(revisits)
