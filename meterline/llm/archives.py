@@ -4,7 +4,7 @@ A capture is a transaction of several records: what was asked for (request), wha
 an earlier response had the same payload) and what is known about it (metadata). The records name one another by
 WARC-Concurrent-To and may lie in any order and in different files.
 
-Archives are written and read by Spark's text source, whose line ends are those between records. Payloads pass byte by
+Archives are written and read by Spark's text source, a record taking the place of a line. Payloads pass byte by
 byte, and finished files appear only with their task's commit. Files are compressed with gzip, as crawlers leave them.
 """
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from meterline.llm.tables import stored
 
 EOL, GAP, VERSION = "\r\n", "\r\n\r\n", "WARC/1.1"
+#: Where reading cuts archives. No part of it equals its own beginning: Hadoop's line reader misses a separator that starts
+#: anew inside itself, as two line breaks do, where one of its buffers ends.
+START = "\nWARC/"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: `head` holds the HTTP headers of a record that has them, `payload` the rest of its block.
@@ -141,7 +144,7 @@ def whole_records(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for piece, file in zip(batch["value"].to_pylist(), batch["file"].to_pylist()):
             if begun and file == place and len(begun) < end:
-                begun += (GAP + "WARC/").encode() + piece
+                begun += START.encode() + piece
             else:
                 if begun:
                     found.append(parsed(bytes(begun[:end])))
@@ -157,7 +160,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     `payload_bytes` and `payload_digest` tell of the full payload, also for a revisit, which states both instead of
     repeating it.
     """
-    pieces = spark.read.option("lineSep", GAP + "WARC/").text(path)
+    pieces = spark.read.option("lineSep", START).text(path)
     pieces = pieces.where("value <> ''").select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"))
     records, again = pieces.mapInArrow(whole_records, RECORDS), F.col("type") == "revisit"
     stated_bytes = F.regexp_extract("head", r"(?i)\nContent-Length: *([0-9]+)", 1).try_cast("long")

@@ -11,7 +11,7 @@ PAGES = "page_id long, url string, html string"
 
 def test_round_trip_with_odd_pages(spark, tmp_path):
     # Made-up pages; one holds what looks like the start of further records.
-    start = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
+    start = "\nWARC/\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     rows = [
         (1, "http://a.example/x?y#z", "é" + 3 * start), (2, None, None), (3, "http://a.example", "same"), (4, "http://b.example/ü", "same"),
         (5, "a\nb", ""), (6, "http://c.example/", "x\n" * 300_000), (7, "http://c.example/", "\r\n\r\n"), (-8, "http://d.example/", "same"),
@@ -43,6 +43,14 @@ def test_short_payloads_are_kept_and_no_pages(spark, tmp_path):
     assert archives.captures(archives.read_records(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_no_record_is_lost_in_a_large_archive(spark, tmp_path):
+    """Records of every length from one task, so that the ends of read buffers fall everywhere in the gaps between them."""
+    pages = spark.range(0, 60_000, 1, 1).selectExpr("id AS page_id", "'u' AS url", "repeat('x', cast(id % 61 AS int)) AS html")
+    archives.write_archives(pages, str(tmp_path / "w"), least_bytes=61)
+    found = archives.read_records(spark, str(tmp_path / "w")).where("payload_bytes = octet_length(payload)").groupBy("type").count()
+    assert dict(map(tuple, found.collect())) == dict.fromkeys(("request", "response", "metadata"), 60_000)
+
+
 def test_records_from_other_crawlers(spark, tmp_path):
     """A response that names its request, metadata in another file, a stray record, and one cut off at the end."""
 
