@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from meterline.functions.constants import PAYMENT_TYPES, RATE_CODES, VENDORS
 from meterline.functions.polygons import reproject_geometry
 from meterline.functions.union import united
+from meterline.session import bounded_broadcast
 
 GEOMETRY_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
@@ -194,6 +195,20 @@ def seed_code_dimensions(existing: dict[str, DataFrame], spark: SparkSession) ->
     return out
 
 
+def with_names(trips: DataFrame, listing: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
+    """Trips with the names of their codes and zones: vendor, rate_code and payment_type, and zone, service_zone and borough
+    of the pickup and dropoff. A code or zone id that is null or unknown has null names; no trip is lost or repeated."""
+    for name, table in codes.items():
+        key, text = table.columns
+        named = bounded_broadcast(table.select(F.col(key).alias(f"_{name}"), F.col(text).alias(name)))
+        trips = trips.join(named, trips[key] == named[f"_{name}"], "left")
+    for side, key in (("pickup", "pu_location_id"), ("dropoff", "do_location_id")):
+        names = [F.col(c).alias(f"{side}_{c}") for c in ("zone", "service_zone", "borough")]
+        zones = bounded_broadcast(listing.select(F.col("location_id").alias(f"_{side}"), *names))
+        trips = trips.join(zones, trips[key] == zones[f"_{side}"], "left")
+    return trips
+
+
 def code_usage(tables: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
     """Each code of the code tables with its description and the number of raw trip rows that carry it."""
     columns = {"vendor": "VendorID", "rate_code": "RatecodeID", "payment_type": "payment_type"}

@@ -31,10 +31,11 @@ REPORTS_WITH_SQL = (
     "data_range",
     "late_pickups",
     "vendor_share_by_month",
+    "trips_under_way",
 )
 # Reports whose statement file has another name than the report.
 _FILES = {"zone_listing": "zone_listing_report"}
-_CTES = ("zone_listing", "kept_trips")
+_CTES = ("zone_listing", "kept_trips", "trip_spans")
 
 
 def _text(name: str) -> str:

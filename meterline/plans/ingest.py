@@ -9,25 +9,24 @@ applies each task's counts once even when tasks are retried; no second pass
 over the raw data is needed. The run refuses to finish when rows in != rows
 out + rows dropped; otherwise the audit is written as a one-file CSV.
 
-A run writes its trips to a folder of its own outside the fact and moves it
-into the fact as its last step, so a run that stops earlier leaves no trips
-that readers can see, and no trip id is given twice.
+A run writes its trips to folders of its own and enters them in the fact's
+manifest as its last step, so a run that stops earlier leaves no trips that
+readers can see, and no trip id is given twice.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.functions.constants import DROP_REASONS, NULL_REASONS, TRIP_FACT_SCHEMA
 from meterline.operators import cleaning
 from meterline.operators.analytics import pickup_month
+from meterline.plans.fact import add_run, create_fact_if_absent, new_run, read_fact, write_run
+from meterline.plans.versions import path_exists
 
 FACT_TABLE = "trip"
 AUDIT_FILE = "transparency_log"
@@ -69,44 +68,6 @@ class IngestResult:
         return [("dropped_row", r, n) for r, n in drops] + [("nulled_field", r, n) for r, n in nulls]
 
 
-# The stored fact on disk: the 26 columns, the surrogate id and the month partition.
-# source_file is kept as a lineage column: per-file counts and reloads need no raw data.
-STORED_FACT_SCHEMA = T.StructType(
-    TRIP_FACT_SCHEMA.fields
-    + [
-        T.StructField("trip_id", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("pickup_month", T.DateType()),
-    ]
-)
-
-
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path as it takes it."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm_path = file_system(spark, path)
-    return fs.exists(jvm_path)
-
-
-def create_fact_if_absent(spark: SparkSession, fact_path: str) -> None:
-    """Create the fact folder when absent; its schema is declared, so an empty folder reads as an empty fact."""
-    fs, jvm_path = file_system(spark, fact_path)
-    if not fs.exists(jvm_path):
-        fs.mkdirs(jvm_path)
-
-
-def publish(spark: SparkSession, prepared: str, target: str) -> None:
-    """Move a finished folder to its place in the fact, where readers see all of it at once."""
-    fs, source = file_system(spark, prepared)
-    _, place = file_system(spark, target)
-    if fs.exists(place) or not fs.rename(source, place):
-        raise RuntimeError(f"could not move {prepared} to {target}")
-
-
 def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> int:
     """One above the greatest stored trip id (0 for an empty fact).
 
@@ -132,9 +93,13 @@ def run_trip_ingest(
     store_folder: str,
     audit_name: str = AUDIT_FILE,
     dedup: str = "rows",
+    replace_files: bool = False,
 ) -> IngestResult:
     """Append the kept rows of `raw` to the fact under `store_folder` and write the audit CSV.
 
+    With `replace_files`, `raw` is a new delivery of the files it names: all trips stored from them before, whatever
+    their month, give way to the new ones in the same step. Loading a delivery again therefore changes nothing.
+
     `dedup` picks the duplicate-check strategy (see cleaning.copies): "rows" shuffles every
     row once; "hash" shuffles row hashes and then only the rows whose hash repeats.
     """
@@ -142,8 +107,9 @@ def run_trip_ingest(
     summaries = os.path.join(store_folder, audit_name + "_summary")
     create_fact_if_absent(spark, fact_path)
     base = next_trip_id(spark, fact_path, summaries)
-    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-    prepared = os.path.join(store_folder, "_prepared", f"run={run_id}")
+    run_id = new_run()
+    # One name for each file of the delivery, those whose rows are all dropped included.
+    replaced = [r[0] for r in raw.select("source_file").distinct().collect()] if replace_files else []
 
     staged = staged_rows(raw, borough_map, dedup)
     kept = F.col(cleaning.REASON).isNull()
@@ -169,9 +135,7 @@ def run_trip_ingest(
             pickup_month().alias("pickup_month"),
         )
     )
-    # Rows sorted by pickup inside each task's month files: row-group statistics then let
-    # time-window filters and listings skip most of a month.
-    out.sortWithinPartitions("pickup_month", "pickup_datetime").write.partitionBy("pickup_month").parquet(prepared)
+    write_run(out, fact_path, run_id)
 
     m = obs.get
     result = IngestResult(
@@ -188,7 +152,7 @@ def run_trip_ingest(
     result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name, f"run={run_id}"))
     result.summary_path = os.path.join(summaries, f"run={run_id}")
     write_summary(spark, result, result.summary_path)
-    publish(spark, prepared, os.path.join(fact_path, f"run={run_id}"))
+    add_run(spark, fact_path, run_id, replaced)
     return result
 
 
@@ -235,8 +199,3 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).select(
         "rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"
     )
-
-
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The stored fact: 26 columns, trip_id, source_file and the pickup_month partition column."""
-    return spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path).select(*STORED_FACT_SCHEMA.fieldNames())

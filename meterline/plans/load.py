@@ -8,61 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import dimensions
-from meterline.plans import ingest, inputs
+from meterline.plans import fact, ingest, inputs
+from meterline.plans.versions import read_latest, versions, write_next
 from meterline.session import bounded_broadcast
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers written under a table folder (subfolders named v=<n>)."""
-    path, fs = _fs(spark, table_path)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table_path: str, empty: DataFrame) -> DataFrame:
-    """The newest version of a small dimension table, or `empty` when none is stored."""
-    found = versions(spark, table_path)
-    if not found:
-        return empty
-    return spark.read.schema(empty.schema).parquet(f"{table_path}/v={found[-1]}")
-
-
-def write_next(df: DataFrame, table_path: str) -> DataFrame:
-    """Write `df` as the next version of a dimension table and read it back from there.
-
-    A merge reads the latest version and writes a new one, never the folder it
-    reads; readers always take the newest complete version.
-    """
-    spark = df.sparkSession
-    found = versions(spark, table_path)
-    target = f"{table_path}/v={(found[-1] + 1) if found else 0}"
-    df.write.parquet(target)
-    return spark.read.parquet(target)
-
-
 def seed_code_tables(spark: SparkSession, store_folder: str) -> dict[str, DataFrame]:
     """Create the tables of a store where they are absent, and store the codes that its code tables lack.
 
     A code that is stored keeps its description. Returns the code tables by name.
     """
-    ingest.create_fact_if_absent(spark, os.path.join(store_folder, ingest.FACT_TABLE))
+    fact.create_fact_if_absent(spark, os.path.join(store_folder, ingest.FACT_TABLE))
     for name, empty in (("taxi_zone", dimensions.empty_zones(spark)), ("borough", dimensions.empty_boroughs(spark))):
         path = os.path.join(store_folder, name)
         if not versions(spark, path):
             write_next(empty, path)
     paths = {name: os.path.join(store_folder, name) for name in dimensions.code_dimensions(spark)}
-    existing = {name: spark.read.parquet(f"{path}/v={found[-1]}") for name, path in paths.items() if (found := versions(spark, path))}
+    seeds = dimensions.code_dimensions(spark)
+    existing = {name: read_latest(spark, path, seeds[name].limit(0)) for name, path in paths.items()}
     seeded = dimensions.seed_code_dimensions(existing, spark)
     return {name: write_next(table, paths[name]) for name, table in seeded.items()}
 
@@ -104,7 +67,7 @@ def run_full_load(spark: SparkSession, folder: str, store_folder: str) -> DataFr
     tables = store_lookup(spark, folder, store_folder)
     listing = bounded_broadcast(tables.listing())
     run = ingest.run_trip_ingest(spark, inputs.trip_records(spark, folder), listing, store_folder)
-    trips = ingest.read_fact(spark, run.fact_path)
+    trips = fact.read_fact(spark, run.fact_path)
     counts = (
         tables.boroughs.select(F.lit("borough").alias("table_name"))
         .unionByName(tables.zones.select(F.lit("taxi_zone").alias("table_name")))

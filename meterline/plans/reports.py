@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.constants import TRIP_FACT_COLUMNS
-from meterline.operators import analytics, approximate, audit, dimensions, geometry, insights, validation
+from meterline.functions.constants import TRIP_EXTRACT_COLUMNS, TRIP_FACT_COLUMNS
+from meterline.operators import analytics, approximate, audit, dimensions, durations, fleet, geometry, insights, validation
 from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
@@ -416,3 +416,27 @@ def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_components_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fare_components_by_month(store_for(spark, folder).trips())
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at once in each clock hour, at the peak and on average."""
+    return fleet.trips_under_way(store_for(spark, folder).trips())
+
+
+def trip_duration_estimates(spark: SparkSession, folder: str, cut: str = "2026-06-01") -> DataFrame:
+    """Estimated beside actual duration of each trip of the month from `cut` on, learned from all trips before."""
+    trips, start = store_for(spark, folder).trips(), F.lit(cut).cast("timestamp_ntz")
+    # Only rows before the cut are learned from; the month after it is estimated.
+    model = durations.fitted(trips.filter(F.col("pickup_datetime") < start))
+    month = trips.filter((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < start + F.expr("INTERVAL 1 MONTH")))
+    columns = ["pickup_datetime", "pu_location_id", "do_location_id", "trip_distance", "trip_duration_sec"]
+    return durations.estimated(month, model).select(*columns, "estimated_sec")
+
+
+def trip_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored trip with names in place of codes, written as a flat table by pickup month."""
+    s, target = store_for(spark, folder), run_folder(spark, "meterline-extract")
+    codes = load.seed_code_tables(spark, run_folder(spark, "meterline-codes"))
+    named = dimensions.with_names(s.trips(), s.listing(), codes).select(*TRIP_EXTRACT_COLUMNS, "pickup_month")
+    named.write.partitionBy("pickup_month").parquet(target)
+    return spark.read.schema(named.schema).parquet(target).select(*TRIP_EXTRACT_COLUMNS)

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from meterline.operators import analytics, audit, validation
+from meterline.operators import analytics, audit, fleet, validation
 from meterline.operators.reference_sql import REPORTS_WITH_SQL, sql_for
 from meterline.plans import inputs
 
@@ -47,6 +47,7 @@ def spark_report(spark, folder, name):
         "data_range": lambda: analytics.data_range(trips),
         "late_pickups": lambda: validation.late_pickups(inputs.trip_records(spark, folder)),
         "vendor_share_by_month": lambda: analytics.vendor_share_by_month(trips),
+        "trips_under_way": lambda: fleet.trips_under_way(trips),
     }[name]()
 
 
