@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.constants import PAYMENT_TYPES, RATE_CODES, VENDORS
 from meterline.functions.polygons import reproject_geometry
-from meterline.functions.union import united
+from meterline.functions.overlay import united
 from meterline.session import bounded_broadcast
 
 GEOMETRY_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
@@ -55,8 +55,8 @@ def dissolve_zone_records(shapes: DataFrame) -> DataFrame:
     """One row per zone id of the polygon records: first non-null zone and borough
     (by record number), and the union of the reprojected shapes.
 
-    Repeated records collapse, and records that share an edge become one part
-    without a seam. Ids with no shape get a null geometry.
+    Records that overlap or share an edge become one part without a seam, and
+    repeated ones collapse. Ids with no shape get a null geometry.
     """
     recs = shapes.filter(F.col("LocationID").isNotNull()).select(
         F.col("LocationID").cast("int").alias("location_id"),

@@ -1,5 +1,5 @@
-"""Zone geometry work: vertex reprojection, areas and centroids, GeoJSON, borough outlines,
-and the overlap check run before a dissolve.
+"""Zone geometry work: vertex reprojection, areas and centroids, GeoJSON, borough outlines, unions,
+overlaps and neighbours of zones, and where pickups cluster.
 
 Geometries are nested arrays handled with higher-order functions, one zone per
 row; grouping happens only by zone id or borough, whose groups are bounded by
@@ -8,12 +8,16 @@ the size of the zone files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.polygons import geojson_multipolygon, round_geometry, with_measures
+from meterline.functions.overlay import greatest_overlap, shared_border, united
+from meterline.functions.polygons import geojson_multipolygon, geometry_stats, round_geometry, with_measures
 from meterline.functions.projection import inverse
 
+#: Square feet from which two shapes overlap at all; less is rounding.
+LEAST_OVERLAP = 0.01
+
 
 def reproject_vertices(shapes: DataFrame) -> DataFrame:
     """One row per polygon vertex: record_no, part, ring, idx and its longitude/latitude."""
@@ -130,127 +134,101 @@ def borough_outlines(zone_rows: DataFrame) -> DataFrame:
         .orderBy("borough")
     )
 
-# Distance (in the geometry's units, US survey feet for the polygon file) under which a
-# point counts as lying on an edge: shared edges and densified straight edges touch, not overlap.
-TOUCH_TOLERANCE = 0.01
-# How far beside an edge the interior probes sit (well above the tolerance, far below a zone's size).
-PROBE_OFFSET = 0.1
-
-
-def _edges(coords: Column) -> Column:
-    """Every ring edge of a geometry as struct(x1, y1, x2, y2)."""
-    rings = F.flatten(coords)
-    return F.flatten(
-        F.transform(
-            rings,
-            lambda ring: F.transform(
-                F.sequence(F.lit(0), F.size(ring) - 2),
-                lambda i: F.struct(
-                    ring[i][0].alias("x1"), ring[i][1].alias("y1"), ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")
-                ),
-            ),
-        )
+
+def shapes_by_zone(records: DataFrame) -> DataFrame:
+    """location_id, its number of records with a shape, and their different shapes. Groups are as small as the drawings of
+    one zone; equal shapes are combined before they meet."""
+    shaped = records.filter(F.col("LocationID").isNotNull() & (F.size("coordinates") > 0))
+    return shaped.groupBy(F.col("LocationID").cast("int").alias("location_id")).agg(
+        F.count(F.lit(1)).alias("records"), F.array_sort(F.collect_set("coordinates")).alias("shapes")
     )
 
 
-def _side(e, px: Column, py: Column) -> Column:
-    """Signed distance of (px, py) from the line through edge e (positive on its left)."""
-    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
-    length = F.sqrt(dx * dx + dy * dy)
-    return F.when(length > 0, (dx * (py - e["y1"]) - dy * (px - e["x1"])) / length).otherwise(F.lit(0.0))
-
-
-def _on_edge(e, px: Column, py: Column) -> Column:
-    """(px, py) lies within the tolerance of segment e."""
-    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / len2).otherwise(F.lit(0.0))
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    qx, qy = e["x1"] + t * dx - px, e["y1"] + t * dy - py
-    return F.sqrt(qx * qx + qy * qy) <= F.lit(TOUCH_TOLERANCE)
-
-
-def _strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """Even-odd ray test (holes and parts included), false for points on the boundary."""
-    crossings = F.aggregate(
-        edges,
-        F.lit(0),
-        lambda acc, e: acc
-        + F.when(
-            ((e["y1"] > py) != (e["y2"] > py))
-            & (px < (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]),
-            1,
-        ).otherwise(0),
-    )
-    return (F.pmod(crossings, F.lit(2)) == 1) & ~F.exists(edges, lambda e: _on_edge(e, px, py))
+def zone_overlap_flags(records: DataFrame) -> DataFrame:
+    """Per zone id with shaped records: record count, and whether two different shapes overlap in positive area.
+    Touching along edges or at points does not count, nor does a repeated record."""
+    overlap = greatest_overlap(F.col("shapes"), 0.0) > LEAST_OVERLAP
+    return shapes_by_zone(records).select("location_id", "records", overlap.alias("overlaps")).orderBy("location_id")
 
 
-def _crosses(edges: Column, s) -> Column:
-    """Segment s properly crosses some edge (each strictly on opposite sides of the other)."""
-    tol = F.lit(TOUCH_TOLERANCE)
+def zone_overlaps(records: DataFrame) -> DataFrame:
+    """Per zone id with shaped records: record count, and the greatest area in square feet that two records both cover.
 
-    def proper(e):
-        a1, a2 = _side(e, s["x1"], s["y1"]), _side(e, s["x2"], s["y2"])
-        b1, b2 = _side(s, e["x1"], e["y1"]), _side(s, e["x2"], e["y2"])
-        return (((a1 > tol) & (a2 < -tol)) | ((a1 < -tol) & (a2 > tol))) & (((b1 > tol) & (b2 < -tol)) | ((b1 < -tol) & (b2 > tol)))
+    Areas below a square foot count as none. Records that draw the same ground, each less than a square foot beyond the
+    other, don't overlap: one of them is superfluous, not wrong.
+    """
+    area = F.col("area")
+    found = shapes_by_zone(records).withColumn("area", greatest_overlap(F.col("shapes"), 1.0))
+    return found.select(
+        "location_id", "records", (area >= 1).alias("overlaps"), F.when(area >= 1, area).otherwise(0.0).alias("overlap_area")
+    )
 
-    return F.exists(edges, proper)
 
+def zone_unions(records: DataFrame) -> DataFrame:
+    """location_id and the union of its records as one MultiPolygon, in the records' own coordinates."""
+    return shapes_by_zone(records).select("location_id", united(F.col("shapes")).alias("shape"))
 
-def zone_overlap_flags(shapes: DataFrame) -> DataFrame:
-    """Per zone id with shaped records: record count, and whether two different shapes overlap
-    in positive area (touching along edges or at points does not count).
 
-    Shapes are compared only within their zone id, one row per ordered pair of
-    distinct shapes (a repeated identical record is one shape); a zone's records
-    are few, and ids never meet each other. Within the row, every edge of the
-    first shape is probed against the second: its start vertex strictly inside,
-    a proper crossing, or a point just beside its midpoint inside both shapes.
-    """
-    recs = shapes.filter(F.col("LocationID").isNotNull() & (F.size("coordinates") > 0)).select(
-        F.col("LocationID").cast("int").alias("location_id"), "coordinates"
-    )
-    counts = recs.groupBy("location_id").agg(F.count(F.lit(1)).alias("records"))
-    edges = _edges(F.col("coordinates"))
-    distinct = recs.distinct().select("location_id", F.xxhash64(F.to_json("coordinates")).alias("shape_id"), edges.alias("edges"))
-    distinct = distinct.select(
-        "*",
-        F.array_min(F.transform("edges", lambda e: F.least(e["x1"], e["x2"]))).alias("bx0"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["x1"], e["x2"]))).alias("bx1"),
-        F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"]))).alias("by0"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"]))).alias("by1"),
+def union_report(unions: DataFrame) -> DataFrame:
+    """Per united shape: separate parts, holes, length of the whole border, and area."""
+    ring_length = lambda ring: F.aggregate(
+        F.sequence(F.lit(1), F.size(ring) - 1),
+        F.lit(0.0),
+        lambda had, i: had + F.hypot(ring[i][0] - ring[i - 1][0], ring[i][1] - ring[i - 1][1]),
     )
-    a = distinct.select("location_id", F.col("shape_id").alias("a_id"), F.col("edges").alias("a_edges"))
-    b = distinct.select(
-        "location_id", F.col("shape_id").alias("b_id"), F.col("edges").alias("b_edges"), "bx0", "bx1", "by0", "by1"
+    add = lambda had, x: had + x
+    return unions.select(
+        "location_id",
+        F.size("shape").alias("parts"),
+        F.aggregate("shape", F.lit(0), lambda had, part: had + F.size(part) - 1).alias("holes"),
+        F.aggregate(F.transform(F.flatten("shape"), ring_length), F.lit(0.0), add).alias("border_feet"),
+        geometry_stats(F.col("shape"))["area"].alias("area_sqft"),
     )
-    pairs = a.join(b, "location_id").filter(F.col("a_id") != F.col("b_id"))
-    pad = F.lit(PROBE_OFFSET + TOUCH_TOLERANCE)
-    own, other = F.col("a_edges"), F.col("b_edges")
-
-    def probe(s):
-        dx, dy = s["x2"] - s["x1"], s["y2"] - s["y1"]
-        length = F.sqrt(dx * dx + dy * dy)
-        mx, my = (s["x1"] + s["x2"]) / 2, (s["y1"] + s["y2"]) / 2
-        nx = F.when(length > 0, -dy / length).otherwise(F.lit(0.0)) * F.lit(PROBE_OFFSET)
-        ny = F.when(length > 0, dx / length).otherwise(F.lit(0.0)) * F.lit(PROBE_OFFSET)
-        near = (
-            (F.greatest(s["x1"], s["x2"]) + pad >= F.col("bx0"))
-            & (F.least(s["x1"], s["x2"]) - pad <= F.col("bx1"))
-            & (F.greatest(s["y1"], s["y2"]) + pad >= F.col("by0"))
-            & (F.least(s["y1"], s["y2"]) - pad <= F.col("by1"))
-        )
-        # Two points just off the midpoint, one on each side: one of them lies inside the own shape.
-        beside = (_strictly_inside(other, mx + nx, my + ny) & _strictly_inside(own, mx + nx, my + ny)) | (
-            _strictly_inside(other, mx - nx, my - ny) & _strictly_inside(own, mx - nx, my - ny)
-        )
-        return near & (_strictly_inside(other, s["x1"], s["y1"]) | _crosses(other, s) | beside)
 
-    flagged = pairs.select("location_id", F.exists(own, probe).alias("hit")).groupBy("location_id").agg(
-        F.max(F.col("hit").cast("int")).alias("_hit")
+
+def zone_neighbours(records: DataFrame, least_border: float = 1.0) -> DataFrame:
+    """Pairs of zone ids, each both ways, whose shapes share at least `least_border` of border; a common point is not enough.
+
+    Only zones whose boxes meet are compared. Their number follows the map, not the trips.
+    """
+    points = F.flatten(F.flatten(F.flatten("shapes")))
+    values = lambda axis: F.transform(points, lambda point: point[axis])
+    ends = [f(values(axis)).alias(f"{name}{axis}") for axis in (0, 1) for f, name in ((F.array_min, "low"), (F.array_max, "high"))]
+    zones = shapes_by_zone(records).select("location_id", "shapes", *ends).checkpoint()
+    a, b = zones.alias("a"), zones.alias("b")
+    meet = [F.col(f"a.low{i}") <= F.col(f"b.high{i}") + least_border for i in (0, 1)]
+    meet += [F.col(f"b.low{i}") <= F.col(f"a.high{i}") + least_border for i in (0, 1)]
+    close = a.join(b, (F.col("a.location_id") < F.col("b.location_id")) & meet[0] & meet[1] & meet[2] & meet[3])
+    border = shared_border(F.col("a_shapes"), F.col("b_shapes"))
+    close = close.select(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("location_id", "shapes")))
+    # The comparisons take long for so few rows, so they are dealt to all cores. Stored first, or Spark would compare before
+    # it deals, and once for each use.
+    dealt = close.repartition(4 * records.sparkSession.sparkContext.defaultParallelism, "a_location_id", "b_location_id").checkpoint()
+    pairs = dealt.filter(border >= least_border).select(F.col("a_location_id").alias("location_id"), F.col("b_location_id").alias("neighbour_id")).checkpoint()
+    return pairs.union(pairs.select("neighbour_id", "location_id"))
+
+
+def zone_hotspots(trips: DataFrame, records: DataFrame) -> DataFrame:
+    """For each zone with a shape and each hour of day: its trips, and how far pickups there and in the neighbouring zones
+    exceed what chance would give (Getis-Ord Gi*), null where the figure has no meaning."""
+    zones = records.filter(F.col("LocationID").isNotNull() & (F.size("coordinates") > 0)).select(F.col("LocationID").cast("int").alias("location_id")).distinct()
+    counts = trips.groupBy(F.col("pu_location_id").alias("location_id"), "pickup_hour").agg(F.count(F.lit(1)).alias("n"))
+    grid = zones.select("location_id", F.explode(F.sequence(F.lit(0), F.lit(23)).cast("array<short>")).alias("pickup_hour"))
+    grid = grid.join(counts, ["location_id", "pickup_hour"], "left").select("location_id", "pickup_hour", F.coalesce("n", F.lit(0)).alias("trips")).checkpoint()
+    near = zone_neighbours(records).union(zones.select("location_id", F.col("location_id").alias("neighbour_id")))
+    around = near.join(grid.withColumnRenamed("location_id", "neighbour_id"), "neighbour_id").groupBy("location_id", "pickup_hour").agg(
+        F.sum("trips").alias("a"), F.count(F.lit(1)).alias("k")
     )
+    hours = grid.groupBy("pickup_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("trips").alias("m"), F.avg(F.col("trips") * F.col("trips")).alias("squares")
+    )
+    n, k, m = F.col("n"), F.col("k"), F.col("m")
+    spread = F.sqrt(F.greatest(F.col("squares") - m * m, F.lit(0.0))) * F.sqrt((n * k - k * k) / F.nullif(n - 1, F.lit(0)))
     return (
-        counts.join(flagged, "location_id", "left")
-        .select("location_id", "records", F.coalesce(F.col("_hit") == 1, F.lit(False)).alias("overlaps"))
-        .orderBy("location_id")
+        grid.join(around, ["location_id", "pickup_hour"]).join(F.broadcast(hours), "pickup_hour")
+        .select(
+            "location_id", "pickup_hour", "trips", (k - 1).cast("int").alias("neighbours"),
+            ((F.col("a") - m * k) / F.nullif(spread, F.lit(0.0))).alias("gi_star"),
+        )
+        .orderBy("location_id", "pickup_hour")
     )

@@ -45,6 +45,10 @@ def zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return zone_sources.read_zone_shapes(spark, table_path(folder, "zone_shapes"))
 
 
+def zone_shape_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_sources.read_zone_shapes(spark, table_path(folder, "zone_shape_drafts"))
+
+
 def zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup lines, cleaned: location_id, borough, zone, service_zone, line_no."""
     return zone_sources.clean_zone_lookup(zone_sources.read_zone_lookup(spark, table_path(folder, "zone_lookup")))

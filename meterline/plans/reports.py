@@ -440,3 +440,22 @@ def trip_extract(spark: SparkSession, folder: str) -> DataFrame:
     named = dimensions.with_names(s.trips(), s.listing(), codes).select(*TRIP_EXTRACT_COLUMNS, "pickup_month")
     named.write.partitionBy("pickup_month").parquet(target)
     return spark.read.schema(named.schema).parquet(target).select(*TRIP_EXTRACT_COLUMNS)
+
+
+def zone_union_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts, holes, border and area of each zone's united shape; the shapes are written as a table."""
+    unions, target = geometry.zone_unions(inputs.zone_shapes(spark, folder)), run_folder(spark, "meterline-unions")
+    unions.write.parquet(target)
+    return geometry.union_report(spark.read.schema(unions.schema).parquet(target))
+
+
+def zone_overlap_flags_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """How far records of one zone overlap, among the loaded shapes and among the drafts."""
+    tables = {"zone_shapes": inputs.zone_shapes(spark, folder), "zone_shape_drafts": inputs.zone_shape_drafts(spark, folder)}
+    loaded, drafts = (geometry.zone_overlaps(records).select(F.lit(name).alias("source"), "*") for name, records in tables.items())
+    return loaded.unionByName(drafts)
+
+
+def zone_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where pickups cluster in each hour of the day."""
+    return geometry.zone_hotspots(store_for(spark, folder).trips(), inputs.zone_shapes(spark, folder))

@@ -121,7 +121,7 @@ def test_geojson_documents_follow_the_zone_tables(spark, small):
 def test_union_drops_shared_edges(spark):
     from pyspark.sql import functions as F
 
-    from meterline.functions.union import united
+    from meterline.functions.overlay import united
 
     def box(x0, y0, x1, y1):
         return [[x0, y0], [x0, y1], [x1, y1], [x1, y0], [x0, y0]]
