@@ -4,6 +4,8 @@ and the quarantine of dropped rows.
 All counts come from one aggregate over the raw rows (group_copies): each
 group is a distinct input row with its drop reason and number of copies, so
 drops, duplicates and nulled fields are sums over groups, computed in one pass.
+The ingest writes dropped rows beside its trips in the same job (by_outcome), so
+the quarantine and the audit by file are read, not worked out again.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from meterline.functions.constants import DROP_REASONS, NULL_REASONS
 from meterline.operators import cleaning
 
+#: The input row of a dropped row, in one column.
+RAW = "__row_raw"
+
 _FLAG_REASON = {
     "flag_tip": "implausible_tip_pct",
     "flag_vendor": "unknown_vendor_id",
@@ -39,21 +44,50 @@ def counts_by_file(groups: DataFrame) -> DataFrame:
     aggs.append(F.sum(F.when(kept, copies - 1).otherwise(0)).alias("exact_duplicate"))
     for flag, r in _FLAG_REASON.items():
         aggs.append(F.sum(F.when(kept & F.col(flag), 1).otherwise(0)).alias(r))
-    per_file = groups.groupBy("source_file").agg(*aggs)
-    entries = (
-        [F.struct(F.lit("total").alias("category"), F.lit(n).alias("reason"), F.col(n).cast("long").alias("count")) for n in ("rows_in", "rows_out")]
-        + [F.struct(F.lit("dropped_row").alias("category"), F.lit(r).alias("reason"), F.col(r).cast("long").alias("count")) for r in DROP_REASONS]
-        + [F.struct(F.lit("nulled_field").alias("category"), F.lit(r).alias("reason"), F.col(r).cast("long").alias("count")) for r in NULL_REASONS]
-    )
-    return per_file.select("source_file", F.explode(F.array(*entries)).alias("e")).select(
-        "source_file", "e.category", "e.reason", "e.count"
-    )
+    return _one_row_each(groups.groupBy("source_file").agg(*aggs))
+
+
+def _one_row_each(per_file: DataFrame) -> DataFrame:
+    """The counts of a file, a column each, as (source_file, category, reason, count)."""
+    names = [("total", n) for n in ("rows_in", "rows_out")] + [("dropped_row", r) for r in DROP_REASONS] + [("nulled_field", r) for r in NULL_REASONS]
+    entries = [F.struct(F.lit(category).alias("category"), F.lit(n).alias("reason"), F.col(n).cast("long").alias("count")) for category, n in names]
+    return per_file.select("source_file", F.explode(F.array(*entries)).alias("e")).select("source_file", "e.*")
+
 
+def by_outcome(staged: DataFrame) -> DataFrame:
+    """Kept trips and dropped rows side by side, from distinct rows with their reason and copies.
 
-def audit_by_file(groups: DataFrame) -> DataFrame:
+    A dropped row has its reason, the number of its copies and the row as it came (RAW); a trip has nulls there. A trip
+    with further copies appears a second time, for these.
+    """
+    kept, copies, trip = F.col(cleaning.REASON).isNull(), F.col(cleaning.COPIES), F.col("_trip")
+    outcomes = F.when(~kept, F.array(F.lit(False))).when(copies > 1, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    one = kept.cast("long")
+    of_dropped = {
+        cleaning.REASON: F.coalesce(cleaning.REASON, F.lit("exact_duplicate")),
+        cleaning.COPIES: copies - one,
+        cleaning.COPIES_WITHOUT_NAN: F.greatest(F.col(cleaning.COPIES_WITHOUT_NAN) - one, F.lit(0)),
+        cleaning.NAN_COLUMNS: F.col(cleaning.NAN_COLUMNS),
+        RAW: F.col(RAW),
+    }
+    rows = staged.withColumn("_trip", F.explode(outcomes))
+    return rows.withColumns({name: F.when(~trip, value) for name, value in of_dropped.items()}).withColumn(
+        "pickup_month", F.when(trip, F.col("pickup_month"))
+    ).drop("_trip")
+
+
+def stored_counts_by_file(written: DataFrame) -> DataFrame:
+    """counts_by_file of what by_outcome told apart. Only names, reasons and flags are read."""
+    reason, copies = F.col(cleaning.REASON), F.coalesce(cleaning.COPIES, F.lit(1))
+    aggs = [F.sum(copies).alias("rows_in"), F.count_if(reason.isNull()).alias("rows_out")]
+    aggs += [F.sum(F.when(reason == r, copies).otherwise(0)).alias(r) for r in DROP_REASONS]
+    aggs += [F.count_if(reason.isNull() & F.col(flag)).alias(r) for flag, r in _FLAG_REASON.items()]
+    return _one_row_each(written.groupBy("source_file").agg(*aggs))
+
+
+def audit_by_file(counts: DataFrame) -> DataFrame:
     """Per source file: rows_in, rows_out, and every drop or null reason with a count above zero."""
-    c = counts_by_file(groups)
-    return c.filter((F.col("category") == "total") | (F.col("count") > 0)).orderBy("source_file", "category", "reason")
+    return counts.filter((F.col("category") == "total") | (F.col("count") > 0)).orderBy("source_file", "category", "reason")
 
 
 def audit_log(groups: DataFrame) -> DataFrame:
@@ -89,44 +123,23 @@ def audit_summary(groups: DataFrame) -> DataFrame:
     ).select("rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_dropped"), "by_reason", "fields_nulled")
 
 
-def rejected_rows(raw_with_ids: DataFrame) -> DataFrame:
-    """Every dropped input row, unchanged, with the single reason that removed it.
+def dropped_rows(written: DataFrame) -> DataFrame:
+    """Every dropped input row, as it came, with the single reason that removed it, from what by_outcome told apart.
 
-    Rows failing a rule are a plain filter. For exact duplicates, one aggregate
-    over the surviving rows (combined map-side, so a hot set of copies is reduced
-    before the shuffle) finds each set of equal rows with more than one copy and
-    the least row id among them. Those sets are joined back to the survivors on
-    every column (null equal to null) — broadcast when their count is small,
-    shuffled otherwise — and every copy but the least row id is quarantined. No
-    set of copies is gathered into one task. The sets are written to the
-    checkpoint folder before the join, so the aggregate runs once. `raw_with_ids` carries internal
-    `__row_*` columns that identify each row.
+    Rows that came many times are counted out in two steps, so that no task holds all copies at once.
     """
-    from meterline.session import bounded_broadcast
-
-    id_cols = [c for c in raw_with_ids.columns if c.startswith(cleaning.ROW_ID_PREFIX)]
-    data_cols = [c for c in raw_with_ids.columns if c not in id_cols]
-    tagged = raw_with_ids.withColumn(cleaning.REASON, cleaning.drop_reason())
-    ruled = tagged.filter(F.col(cleaning.REASON).isNotNull())
-    survivors = tagged.filter(F.col(cleaning.REASON).isNull()).select(
-        *data_cols, *id_cols, *[c.alias(f"_f{i}") for i, c in enumerate(cleaning.folded_columns(tagged, data_cols))]
-    )
-    keys = [f"_f{i}" for i in range(len(data_cols))]
-    sets = (
-        survivors.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*id_cols)).alias("_keep"))
-        .filter(F.col("_n") > 1)
-        .select(*[F.col(k).alias(f"_d{k}") for k in keys], "_keep")
-    )
-    # Stored once in the checkpoint folder: its size is checked and it is joined without recomputing.
-    sets = bounded_broadcast(sets.checkpoint(eager=True))
-    cond = [survivors[k].eqNullSafe(sets[f"_d{k}"]) for k in keys]
-    extras = (
-        survivors.join(sets, cond, "inner")
-        .filter(F.struct(*id_cols) != F.col("_keep"))
-        .select(*data_cols, F.lit("exact_duplicate").alias(cleaning.REASON))
-    )
-    return ruled.select(*data_cols, cleaning.REASON).unionByName(extras)
+    step, copies = 10_000, F.col(cleaning.COPIES)
+    some = written.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / step))))
+    one = some.withColumn("_copy", F.explode(F.sequence(F.col("_block") * step, F.least(copies, (F.col("_block") + 1) * step) - 1)))
+    schema, columns = written.schema[RAW].dataType, []
+    places = {name: 1 << i for i, name in enumerate(cleaning.floating(schema))}
+    for name in schema.fieldNames():
+        value = F.col(f"{RAW}.{name}")
+        if name in places:
+            was_nan = (F.col("_copy") >= F.col(cleaning.COPIES_WITHOUT_NAN)) & (F.col(cleaning.NAN_COLUMNS).bitwiseAND(places[name]) != 0)
+            value = F.when(was_nan, F.lit(float("nan"))).otherwise(value)
+        columns.append(value.alias(name))
+    return one.select(*columns, cleaning.REASON)
 
 
 def source_file_counts(raw: DataFrame, fact: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ repeated a billion times is reduced before it reaches the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,9 @@ from meterline.sources.trips import check_required_columns
 REASON = "reason"
 COPIES = "copies"
 ROW_ID_PREFIX = "__row_"
+#: Which columns of a row hold NaN (a bit for each), and how many copies of a row hold none. NaN and null count as equal when
+#: rows are compared; these columns let dropped rows be told as they came.
+NAN_COLUMNS, COPIES_WITHOUT_NAN = "__row_nan", "__row_without_nan"
 
 
 def input_columns(raw: DataFrame) -> list[str]:
@@ -86,12 +91,29 @@ def drop_reason() -> Column:
     )
 
 
-def tag_reasons(raw: DataFrame) -> DataFrame:
-    """Raw rows (NaN folded to null) with the drop reason of the rules, null for survivors."""
+def floating(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+
+
+def tag_reasons(raw: DataFrame, note_nan: bool = False) -> DataFrame:
+    """Raw rows (NaN folded to null) with the drop reason of the rules, null for survivors.
+
+    With `note_nan`, NAN_COLUMNS tells where NaN stood."""
     check_required_columns(raw)
+    if note_nan:
+        bits = (F.when(F.isnan(name), F.lit(1 << i)).otherwise(0) for i, name in enumerate(floating(raw.schema)))
+        raw = raw.withColumn(NAN_COLUMNS, reduce(lambda a, b: a + b, bits, F.lit(0)).cast("long"))
     return fold_nan(raw).withColumn(REASON, drop_reason())
 
 
+def copy_counts(tagged: DataFrame) -> list[Column]:
+    """What is told of the copies of a row: their number and, where it was noted, how many hold NaN and in which columns."""
+    counts = [F.count(F.lit(1)).alias(COPIES)]
+    if NAN_COLUMNS in tagged.columns:
+        counts += [F.count_if(F.col(NAN_COLUMNS) == 0).alias(COPIES_WITHOUT_NAN), F.max(NAN_COLUMNS).alias(NAN_COLUMNS)]
+    return counts
+
+
 def group_copies(tagged: DataFrame) -> DataFrame:
     """One row per distinct input row with its reason and number of copies.
 
@@ -99,7 +121,7 @@ def group_copies(tagged: DataFrame) -> DataFrame:
     kept row and `copies - 1` exact duplicates.
     """
     keys = input_columns(tagged)
-    return tagged.groupBy(*keys, REASON).agg(F.count(F.lit(1)).alias(COPIES))
+    return tagged.groupBy(*keys, REASON).agg(*copy_counts(tagged))
 
 
 def group_copies_by_hash(tagged: DataFrame) -> DataFrame:
@@ -130,12 +152,11 @@ def group_copies_by_hash(tagged: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     marked = hashed.join(repeated, "_h", "left")
-    single = marked.filter(F.col("_repeated").isNull()).select(*keys, REASON, F.lit(1).cast("long").alias(COPIES))
-    multi = (
-        marked.filter(F.col("_repeated"))
-        .groupBy(*keys, REASON)
-        .agg(F.count(F.lit(1)).alias(COPIES))
-    )
+    noted = []
+    if NAN_COLUMNS in tagged.columns:
+        noted = [(F.col(NAN_COLUMNS) == 0).cast("long").alias(COPIES_WITHOUT_NAN), F.col(NAN_COLUMNS)]
+    single = marked.filter(F.col("_repeated").isNull()).select(*keys, REASON, F.lit(1).cast("long").alias(COPIES), *noted)
+    multi = marked.filter(F.col("_repeated")).groupBy(*keys, REASON).agg(*copy_counts(tagged))
     return single.unionByName(multi)
 
 

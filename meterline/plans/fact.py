@@ -96,7 +96,7 @@ def write_run(trips: DataFrame, fact_path: str, run: str) -> None:
 def parts_of(spark: SparkSession, fact_path: str, run: str, schema: T.StructType = STORED_FACT_SCHEMA) -> list[Part]:
     """The folders that a run wrote, with the files that their trips came from. Only the file names are read."""
     written = spark.read.schema(schema).parquet(os.path.join(fact_path, f"run={run}"))
-    by_month = written.groupBy("pickup_month").agg(F.sort_array(F.collect_set(F.coalesce("source_file", F.lit("")))).alias("files"))
+    by_month = written.where("pickup_month IS NOT NULL").groupBy("pickup_month").agg(F.sort_array(F.collect_set(F.coalesce("source_file", F.lit("")))).alias("files"))
     return [Part(run, str(r.pickup_month), tuple(r.files)) for r in by_month.collect()]
 
 

@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.constants import DROP_REASONS, NULL_REASONS, TRIP_FACT_SCHEMA
-from meterline.operators import cleaning
+from meterline.operators import audit, cleaning
 from meterline.operators.analytics import pickup_month
 from meterline.plans.fact import add_run, create_fact_if_absent, new_run, read_fact, write_run
 from meterline.plans.versions import path_exists
@@ -31,6 +32,7 @@ from meterline.plans.versions import path_exists
 FACT_TABLE = "trip"
 AUDIT_FILE = "transparency_log"
 _FLAGS = ("flag_tip", "flag_vendor", "flag_rate", "flag_payment")
+_OUTCOME_SCHEMA = "source_file string, reason string, copies long, " + ", ".join(f"{flag} boolean" for flag in _FLAGS)
 
 
 class AuditMismatch(RuntimeError):
@@ -47,6 +49,9 @@ class IngestResult:
     audit_path: str = ""
     summary_path: str = ""
     max_trip_id: int | None = None
+    by_file_path: str = ""
+    run_path: str = ""
+    raw_schema: T.StructType | None = None
 
     @property
     def rows_dropped(self) -> int:
@@ -81,9 +86,12 @@ def next_trip_id(spark: SparkSession, fact_path: str, summaries_path: str) -> in
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
-def staged_rows(raw: DataFrame, borough_map: DataFrame | None, dedup: str = "rows") -> DataFrame:
-    """Distinct raw rows with reason, copies, audit flags and every stored column."""
-    return cleaning.derive_features(cleaning.copies(cleaning.tag_reasons(raw), dedup), borough_map)
+def staged_rows(raw: DataFrame, borough_map: DataFrame | None, dedup: str = "rows", with_raw: bool = False) -> DataFrame:
+    """Distinct raw rows with reason, copies, audit flags and every stored column; `with_raw` adds the row as it came."""
+    rows = cleaning.copies(cleaning.tag_reasons(raw, note_nan=with_raw), dedup)
+    if with_raw:
+        rows = rows.withColumn(audit.RAW, F.struct(*cleaning.input_columns(rows)))
+    return cleaning.derive_features(rows, borough_map)
 
 
 def run_trip_ingest(
@@ -111,7 +119,7 @@ def run_trip_ingest(
     # One name for each file of the delivery, those whose rows are all dropped included.
     replaced = [r[0] for r in raw.select("source_file").distinct().collect()] if replace_files else []
 
-    staged = staged_rows(raw, borough_map, dedup)
+    staged = staged_rows(raw, borough_map, dedup, with_raw=True)
     kept = F.col(cleaning.REASON).isNull()
     copies = F.col(cleaning.COPIES)
     metrics = [F.sum(copies).alias("rows_in"), F.sum(F.when(kept, 1).otherwise(0)).alias("rows_out")]
@@ -125,15 +133,11 @@ def run_trip_ingest(
     metrics.append(F.max("trip_id").alias("max_trip_id"))
     obs = Observation("trip_ingest_audit")
 
-    out = (
-        with_ids.observe(obs, *metrics)
-        .filter(kept)
-        .select(
-            *TRIP_FACT_SCHEMA.fieldNames(),
-            F.col("trip_id"),
-            F.col("source_file"),
-            pickup_month().alias("pickup_month"),
-        )
+    observed = with_ids.observe(obs, *metrics).withColumn("pickup_month", pickup_month())
+    # Dropped rows have no month here, and so a folder of their own that the fact never names.
+    out = audit.by_outcome(observed).select(
+        *TRIP_FACT_SCHEMA.fieldNames(), "trip_id", "source_file", "pickup_month", *_FLAGS, cleaning.REASON, cleaning.COPIES,
+        cleaning.COPIES_WITHOUT_NAN, cleaning.NAN_COLUMNS, audit.RAW,
     )
     write_run(out, fact_path, run_id)
 
@@ -152,6 +156,10 @@ def run_trip_ingest(
     result.audit_path = write_audit_csv(spark, result, os.path.join(store_folder, audit_name, f"run={run_id}"))
     result.summary_path = os.path.join(summaries, f"run={run_id}")
     write_summary(spark, result, result.summary_path)
+    result.run_path, result.raw_schema = os.path.join(fact_path, f"run={run_id}"), raw.schema
+    result.by_file_path = os.path.join(store_folder, audit_name + "_files", f"run={run_id}")
+    written = spark.read.schema(_OUTCOME_SCHEMA).parquet(result.run_path)
+    audit.audit_by_file(audit.stored_counts_by_file(written)).coalesce(1).write.parquet(result.by_file_path)
     add_run(spark, fact_path, run_id, replaced)
     return result
 
@@ -199,3 +207,20 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).select(
         "rows_in", "rows_out", "rows_dropped", "by_reason", "fields_nulled"
     )
+
+
+def read_rejected(spark: SparkSession, run: IngestResult) -> DataFrame:
+    """The rows that a run dropped, as they came, each with its reason."""
+    path = os.path.join(run.run_path, "pickup_month=__HIVE_DEFAULT_PARTITION__")
+    schema = T.StructType(
+        [T.StructField(cleaning.REASON, T.StringType())]
+        + [T.StructField(name, T.LongType()) for name in (cleaning.COPIES, cleaning.COPIES_WITHOUT_NAN, cleaning.NAN_COLUMNS)]
+        + [T.StructField(audit.RAW, run.raw_schema)]
+    )
+    found = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return audit.dropped_rows(found)
+
+
+def read_audit_by_file(spark: SparkSession, run: IngestResult) -> DataFrame:
+    """What a run read, kept, dropped and nulled of each source file."""
+    return spark.read.schema("source_file string, category string, reason string, count long").parquet(run.by_file_path)

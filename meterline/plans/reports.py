@@ -159,10 +159,6 @@ def ingest_trip_files(spark: SparkSession, files: str, borough_map: DataFrame) -
     return ingest.read_fact(spark, run.fact_path).select("source_file", *TRIP_FACT_COLUMNS)
 
 
-def _audited(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audited_groups(inputs.trip_records(spark, folder), store_for(spark, folder).listing())
-
-
 def trip_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit table the ingest run wrote (dropped rows, then nulled fields, by count)."""
     return ingest.read_audit(spark, store_for(spark, folder).run.audit_path)
@@ -174,7 +170,8 @@ def trip_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_by_file(_audited(spark, folder))
+    """What the ingest run stored of each file: rows in and out, drops and nulled fields."""
+    return ingest.read_audit_by_file(spark, store_for(spark, folder).run).orderBy("source_file", "category", "reason")
 
 
 def source_file_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,11 +179,8 @@ def source_file_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of every dropped raw row with its reason, also written as a table."""
-    rows = audit.rejected_rows(inputs.trip_records_with_row_ids(spark, folder))
-    target = run_folder(spark, "meterline-quarantine")
-    rows.write.parquet(target)
-    return spark.read.parquet(target)
+    """Quarantine of every dropped raw row with its reason, as the ingest run wrote it."""
+    return ingest.read_rejected(spark, store_for(spark, folder).run)
 
 
 def zone_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_file_lineage_matches_the_audit(spark, odd):
 
     s = store_for(spark, odd)
     lineage = {r.source_file: (r.rows_in, r.rows_out) for r in audit.source_file_counts(inputs.trip_records(spark, odd), s.trips()).collect()}
-    by_file = audit.audit_by_file(audit.audited_groups(inputs.trip_records(spark, odd), s.listing())).filter("category = 'total'")
+    by_file = audit.audit_by_file(audit.counts_by_file(audit.audited_groups(inputs.trip_records(spark, odd), s.listing()))).filter("category = 'total'")
     totals = {}
     for r in by_file.collect():
         totals.setdefault(r.source_file, {})[r.reason] = r["count"]

@@ -1,13 +1,16 @@
 """Reports compared with their reference SQL run in DuckDB over the same raw tables."""
 
 import math
+from functools import reduce
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterline.operators import analytics, audit, fleet, validation
 from meterline.operators.reference_sql import REPORTS_WITH_SQL, sql_for
-from meterline.plans import inputs
+from meterline.plans import ingest, inputs
 
 
 def duck(folder):
@@ -72,14 +75,24 @@ def test_kept_rows_match_sql(spark, request, which):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
-def test_audit_invariants(spark, odd):
-    groups = audit.audited_groups(inputs.trip_records(spark, odd), inputs.zone_tables(spark, odd).listing())
+@pytest.mark.parametrize("dedup", ["rows", "hash"])
+def test_dropped_rows_are_those_that_came(spark, odd, tmp_path, dedup):
+    raw, listing = inputs.trip_records(spark, odd), inputs.zone_tables(spark, odd).listing()
+    # Repeats that differ only in how a missing value is written.
+    repeated = raw.filter("trip_distance > 1").limit(3)
+    missing = [repeated.withColumn("trip_distance", F.lit(x).cast("double")) for x in (None, None, "NaN", "NaN", "NaN")]
+    raw = reduce(DataFrame.unionAll, missing, raw).checkpoint()
+    run = ingest.run_trip_ingest(spark, raw, listing, str(tmp_path), dedup=dedup)
+    rejected = ingest.read_rejected(spark, run).cache()
+    groups = audit.audited_groups(raw, listing)
     s = audit.audit_summary(groups).first()
-    assert s.rows_in == s.rows_out + sum(s.by_reason.values())
-    assert s.rows_in == inputs.trip_records(spark, odd).count()
-    rejected = audit.rejected_rows(inputs.trip_records_with_row_ids(spark, odd))
-    per_reason = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
-    assert per_reason == s.by_reason
+    assert s.rows_in == s.rows_out + sum(s.by_reason.values()) == raw.count()
+    assert {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()} == s.by_reason == run.by_reason
+    assert rejected.drop("reason").exceptAll(raw).count() == 0
+    # Without the dropped rows, nothing is left to drop.
+    again = ingest.run_trip_ingest(spark, raw.exceptAll(rejected.drop("reason")), listing, str(tmp_path / "again"))
+    assert again.rows_in == again.rows_out == run.rows_out and ingest.read_rejected(spark, again).count() == 0
+    assert ingest.read_audit_by_file(spark, run).collect() == audit.audit_by_file(audit.counts_by_file(groups)).collect()
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
