@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ BLOCK_TOKENS = 4 << 20
 #: How the vocabulary's tokenizer cuts text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
+#: Blanks, as the tokenizer knows them, in runs so long that looking ahead from them would exhaust its stack.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 PACKED = (
     "ids binary, cu_seqlens array<int>, position_resets array<int>, "
@@ -110,6 +113,17 @@ def tokenizer(ranks: dict[bytes, int]):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The ids of a text. A long run of blanks is one stretch to the tokenizer, but for its last blank where more text
+    follows; it is handed over as such, so the ids are the same."""
+    ids, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -129,16 +143,17 @@ def packed(
     document ends with the token `end`, which also fills rows up, so a null or empty text is that one token. `ids` is a
     line of the id matrix: little-endian, two bytes a token if all ids fit, else four. Documents lie next to each other
     at `cu_seqlens`; positions start anew at `position_resets`. Repeated documents are packed each time they occur.
+    Texts may be of any length, runs of blanks included. Without documents there are no rows.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
     kind = "<u2" if max(end, *ranks.value.values()) < 1 << 16 else "<u4"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block, size = tokenizer(ranks.value).encode_ordinary, [], 0
+        encoding, block, size = tokenizer(ranks.value), [], 0
         for batch in batches:
             for key, content in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encode(content.as_py() or ""), end], dtype=kind)
+                ids = np.array([*token_ids(encoding, content.as_py() or ""), end], dtype=kind)
                 block.append((key.as_py(), ids))
                 size += len(ids)
                 if size >= BLOCK_TOKENS:

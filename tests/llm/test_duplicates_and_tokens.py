@@ -125,6 +125,19 @@ def test_packed_rows_give_back_all_tokens(spark):
     assert len(rows) <= 1.02 * sum(map(len, parts.values())) / 128 + 1
 
 
+def test_long_runs_of_blanks_have_the_same_tokens(spark):
+    encoding = packing.tokenizer(packing.read_ranks(f"{__import__('os').environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"))
+    for blanks in (" " * 60_000, "\n\t \u3000" * 20_000, " \n" * 40_000):
+        for text in (blanks, f"a{blanks}", f"{blanks}b", f"a.{blanks}7{blanks}!", f"\x1f{blanks}\x1f"):
+            assert packing.token_ids(encoding, text) == encoding.encode_ordinary(text)
+    text = f"one{' ' * 5_000_000}two"
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string").withColumn("ids", F.lit("a clashing name"))
+    rows = packing.packed(docs, row_tokens=1 << 20).collect()
+    assert sum(s.tokens for r in rows for s in r.segments) == 2 * (5_000_002)
+    assert encoding.decode(packing.token_ids(encoding, text)) == text
+    assert packing.packed(docs.limit(0)).count() == 0
+
+
 def test_best_fit_takes_the_fullest_row_with_room():
     sizes = [random.randint(1, 50) for _ in range(400)]
     room, expected = [], []

@@ -34,3 +34,18 @@ def test_removed_bytes_equal_those_of_all_windows(spark):
         expected.append((key, bytes(c for j, c in enumerate(t) if j not in gone), len(t), len(gone), sum(j - 1 not in gone for j in gone)))
     result = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in result) == sorted(expected)
+
+
+def test_shared_passages_go_and_clean_documents_stay(spark):
+    """A made-up passage of 600 bytes in every third document; only its bytes are removed."""
+    random.seed(8)
+    prose = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    passage = prose(600)
+    texts = {i: prose(700) + f"|{passage}|" + prose(500) if i % 3 == 0 else prose(1800) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    for i, text in texts.items():  # a few neighbouring bytes may be alike by chance
+        assert found[i].n_bytes == len(text)
+        assert 602 <= found[i].n_removed < 620 if i % 3 == 0 else found[i].n_removed == 0
+        assert found[i].n_spans == (i % 3 == 0)
+    assert repeats.without_repeats(docs.limit(0)).count() == 0
