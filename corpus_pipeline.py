@@ -21,8 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents share, and count the characters anew."""
-    kept = line_dedup.without_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.select(docs.columns)
+    own = {name: f"__own_{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}  # the operator counts under these names
+    kept = line_dedup.without_shared_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({name: old for old, name in own.items()})
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
