@@ -1,4 +1,4 @@
-"""How many trips are under way at once."""
+"""Use of the fleet: trips under way at once, cabs to place, and trips to expect."""
 
 from __future__ import annotations
 
@@ -56,3 +56,67 @@ def trips_under_way(trips: DataFrame) -> DataFrame:
         F.col("after").cast("double").alias("mean_trips"),
     )
     return busy.filter(F.col("peak_trips") > 0).unionByName(quiet).orderBy("hour_start")
+
+
+def cabs_to_place(trips: DataFrame) -> DataFrame:
+    """Per date and zone: pickups, dropoffs, and the fewest cabs that must stand there at midnight so that each pickup of the
+    day finds one. A dropoff leaves a free cab, also for a pickup at the same moment; no cab drives empty.
+
+    Pickups and dropoffs shrink to one row for each zone and moment first, so the busiest zone's day stays small.
+    """
+    side = lambda at, zone, pickups: F.struct(
+        F.col(at).alias("at"), F.col(zone).alias("location_id"), F.lit(pickups).alias("pickups"), F.lit(1 - pickups).alias("dropoffs")
+    )
+    sides = F.array(side("pickup_datetime", "pu_location_id", 1), side("dropoff_datetime", "do_location_id", 0))
+    moments = (
+        trips.select(F.explode(sides).alias("s")).select("s.*").filter(F.col("location_id").isNotNull())
+        .groupBy(F.to_date("at").alias("service_date"), "location_id", "at")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    )
+    so_far = Window.partitionBy("service_date", "location_id").orderBy("at")
+    missing = moments.withColumn("missing", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))
+    return (
+        missing.groupBy("service_date", "location_id")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("dropoffs").alias("dropoffs"),
+            F.greatest(F.max("missing"), F.lit(0)).alias("cabs_needed"),
+        )
+        .orderBy("service_date", "location_id")
+    )
+
+
+#: Days before a month from which its demand is forecast, and how many trips a zone's own hour must have had to count for
+#: half against the hour's share in the whole city.
+PAST_DAYS, HALF_TRUST = 91, 30
+
+
+def demand_forecast(trips: DataFrame, zones: DataFrame, cut: str) -> DataFrame:
+    """Trips to expect in each zone and clock hour of the month from `cut` on, beside those that came.
+
+    A zone's trips per day are spread over the day as the whole city's are; where the zone's own hours have many trips,
+    they count for more. Only trips of the 91 days before the cut are looked at, or of as many as there are.
+    """
+    start = F.lit(cut).cast("timestamp_ntz")
+    end, pickup = start + F.expr("INTERVAL 1 MONTH"), F.col("pickup_datetime")
+    past = trips.filter((pickup < start) & (pickup >= start - F.expr(f"INTERVAL {PAST_DAYS} DAYS")))
+    seen = past.groupBy(F.col("pu_location_id").alias("location_id"), F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("seen"), F.min("pickup_datetime").alias("first")
+    ).checkpoint()
+    whole = seen.agg(F.sum("seen").alias("all"), F.greatest(F.ceil(F.timestamp_diff("HOUR", F.min("first"), start) / 24), F.lit(1)).alias("days"))
+    by_zone = seen.groupBy("location_id").agg(F.sum("seen").alias("of_zone"))
+    by_hour = seen.groupBy("hour").agg(F.sum("seen").alias("of_hour"))
+    hours = F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+    grid = zones.select("location_id", F.explode(hours).alias("hour_start")).withColumn("hour", F.hour("hour_start"))
+    came = trips.filter((pickup >= start) & (pickup < end)).groupBy(
+        F.col("pu_location_id").alias("location_id"), F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    known = (
+        grid.join(F.broadcast(whole)).join(by_zone, "location_id", "left").join(F.broadcast(by_hour), "hour", "left")
+        .join(seen.drop("first"), ["location_id", "hour"], "left").join(came, ["location_id", "hour_start"], "left")
+    )
+    usual = F.col("of_zone") * F.col("of_hour") / F.col("all")  # over all days
+    expected = (F.coalesce("seen", F.lit(0)) + HALF_TRUST) / (1 + HALF_TRUST / usual) / F.col("days")
+    return known.select(
+        "location_id", "hour_start", F.coalesce("trips", F.lit(0)).alias("trips"), F.coalesce(expected, F.lit(0.0)).alias("expected_trips")
+    ).orderBy("location_id", "hour_start")

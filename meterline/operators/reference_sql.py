@@ -32,6 +32,8 @@ REPORTS_WITH_SQL = (
     "late_pickups",
     "vendor_share_by_month",
     "trips_under_way",
+    "cabs_to_place",
+    "overcharged_trips",
 )
 # Reports whose statement file has another name than the report.
 _FILES = {"zone_listing": "zone_listing_report"}

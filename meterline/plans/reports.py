@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.constants import TRIP_EXTRACT_COLUMNS, TRIP_FACT_COLUMNS
-from meterline.operators import analytics, approximate, audit, dimensions, durations, fleet, geometry, insights, validation
+from meterline.operators import analytics, approximate, audit, dimensions, durations, fares, fleet, geometry, insights, validation
 from meterline.plans import ingest, inputs, load
 from meterline.plans.warehouse import store_for
 from meterline.session import run_folder
@@ -453,3 +453,24 @@ def zone_overlap_flags_strict(spark: SparkSession, folder: str) -> DataFrame:
 def zone_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Where pickups cluster in each hour of the day."""
     return geometry.zone_hotspots(store_for(spark, folder).trips(), inputs.zone_shapes(spark, folder))
+
+
+def cabs_to_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Cabs that must stand in each zone when a day begins."""
+    return fleet.cabs_to_place(store_for(spark, folder).trips())
+
+
+def demand_forecast(spark: SparkSession, folder: str, cut: str = "2026-06-01") -> DataFrame:
+    """Expected beside actual trips of each zone and hour of the month from `cut` on."""
+    s = store_for(spark, folder)
+    return fleet.demand_forecast(s.trips(), s.listing(), cut)
+
+
+def overcharged_trips(spark: SparkSession, folder: str, times: int = 5) -> DataFrame:
+    """Trips that cost far more than their route usually does."""
+    return fares.overcharged_trips(store_for(spark, folder).trips(), times)
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the raw values of each file month moved from the month before."""
+    return validation.delivery_drift(inputs.trip_records(spark, folder))

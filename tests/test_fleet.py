@@ -1,5 +1,6 @@
 """Trips under way, duration estimates and names of codes, on small made-up trips."""
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -61,3 +62,33 @@ def test_names_never_drop_or_repeat_a_trip(spark):
     )
     known = ("Creative Mobile Technologies", "Unknown", "Credit card", "Alder ", "North", None, "South")
     assert sorted(map(tuple, named.collect()), key=str) == sorted([known, known, ("VeriFone Inc.", *[None] * 6)], key=str)
+
+
+def test_forecast_follows_zone_and_hour_of_the_past_alone(spark):
+    random.seed(6)
+    start, rows = datetime(2026, 1, 1), []
+    for day in range(120):  # zone 1 is three times as busy as zone 2, and evenings twice as busy as mornings
+        for zone, hour, usual in ((1, 18, 6), (1, 8, 3), (2, 18, 2), (2, 8, 1)):
+            rows += [(start + timedelta(days=day, hours=hour, minutes=i), zone) for i in range(sum(random.random() < 0.5 for _ in range(2 * usual)))]
+    trips = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, pu_location_id int")
+    zones = spark.createDataFrame([(1,), (2,), (3,)], "location_id int")
+    found = {(r.location_id, r.hour_start): r for r in fleet.demand_forecast(trips, zones, "2026-04-01").collect()}
+    assert len(found) == 3 * 30 * 24 and sum(r.trips for r in found.values()) == trips.filter("pickup_datetime >= '2026-04-01'").count()
+    for zone, hour, usual in ((1, 18, 6), (1, 8, 3), (2, 18, 2), (2, 8, 1), (2, 9, 0), (3, 18, 0)):
+        assert abs(found[zone, datetime(2026, 4, 9, hour)].expected_trips - usual) < 0.6
+    past = fleet.demand_forecast(trips.filter("pickup_datetime < '2026-04-01'"), zones, "2026-04-01")
+    assert all(r.expected_trips == found[r.location_id, r.hour_start].expected_trips for r in past.collect())
+    assert fleet.demand_forecast(trips, zones, "2020-01-01").filter("expected_trips = 0 AND trips = 0").count() == 3 * 31 * 24
+
+
+def test_drift_is_the_greatest_difference_of_shares(spark):
+    from meterline.operators.validation import delivery_drift
+
+    nan = float("nan")
+    months = {"2026-01": [1.0, 2.0, 3.0, 4.0, None], "2026-02": [-0.0, 0.0, nan, 4.0], "2026-04": [0.0] * 4 + [4.0] * 2, "2026-05": [nan], "2026-06": [1.0]}
+    rows = [(x, 5, f"trips_{month}_00{i % 2}.parquet") for month, values in months.items() for i, x in enumerate(values)]
+    found = delivery_drift(spark.createDataFrame([*rows, (9.0, 1, "other")], "fare double, code int, source_file string")).collect()
+    assert [tuple(r)[2:4] for r in found if r.column_name == "fare"] == [(5, 1), (4, 1), (6, 0), (1, 1), (1, 0)]
+    drift = {(r.file_month, r.column_name): r.drift for r in found}
+    assert [drift[m, "code"] for m in months] == [None, 0, 0, 0, 0]
+    assert [drift[m, "fare"] and round(drift[m, "fare"], 9) for m in months] == [None, round(2 / 3, 9), 0, None, None]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators import analytics, audit, fleet, validation
+from meterline.operators import analytics, audit, fares, fleet, validation
 from meterline.operators.reference_sql import REPORTS_WITH_SQL, sql_for
 from meterline.plans import ingest, inputs
 
@@ -51,6 +51,8 @@ def spark_report(spark, folder, name):
         "late_pickups": lambda: validation.late_pickups(inputs.trip_records(spark, folder)),
         "vendor_share_by_month": lambda: analytics.vendor_share_by_month(trips),
         "trips_under_way": lambda: fleet.trips_under_way(trips),
+        "cabs_to_place": lambda: fleet.cabs_to_place(trips),
+        "overcharged_trips": lambda: fares.overcharged_trips(trips),
     }[name]()
 
 
