@@ -11,7 +11,7 @@ Catalyst pushes to the parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import in_window, iso_text, mean_of
@@ -160,20 +160,26 @@ def list_trips(
     max_distance: float | None = None,
     limit: int = 100,
     offset: int = 0,
+    after: dict | Row | None = None,
 ) -> DataFrame:
     """A page of trips ordered by pickup time (ties by the other listed columns, nulls first).
 
     `trips` must carry trip_id. Distance bounds are inclusive; a null distance
     fails either bound. Spark plans this as a top-k (TakeOrderedAndProject), so
-    only offset + limit rows per task reach the final merge.
+    only offset + limit rows per task reach the final merge. To leaf through many
+    pages, give the last row of a page as `after`: earlier months and row groups
+    are then skipped, and every page costs what the first one does.
     """
     check_paging(limit, offset)
     rows = windowed(trips, start, end)
+    order = ["pickup_datetime"] + [c for c in TRIP_LISTING_COLUMNS if c not in ("trip_id", "pickup_datetime")] + ["trip_id"]
+    if after is not None:
+        last = F.struct(*(F.lit(None if after[c] is None else str(after[c])).cast(trips.schema[c].dataType).alias(c) for c in order))
+        rows = windowed(rows, str(after["pickup_datetime"])).filter(F.struct(*order) > last)
     if min_distance is not None:
         rows = rows.filter(F.col("trip_distance") >= F.lit(min_distance))
     if max_distance is not None:
         rows = rows.filter(F.col("trip_distance") <= F.lit(max_distance))
-    order = ["pickup_datetime"] + [c for c in TRIP_LISTING_COLUMNS if c not in ("trip_id", "pickup_datetime")]
     return (
         rows.select(*TRIP_LISTING_COLUMNS)
         .orderBy(*[F.asc_nulls_first(c) for c in order])
@@ -193,6 +199,7 @@ def list_trips_filtered(
     payment_type_id: int | None = None,
     limit: int = 100,
     offset: int = 0,
+    after: dict | Row | None = None,
 ) -> DataFrame:
     """list_trips with two more optional filters: the pickup zone's borough name
     (exact text) and the payment type code."""
@@ -203,7 +210,7 @@ def list_trips_filtered(
         rows = rows.join(names, rows["pu_location_id"] == names["_zid"], "left_semi")
     if payment_type_id is not None:
         rows = rows.filter(F.col("payment_type_id") == F.lit(payment_type_id))
-    return list_trips(rows, start, end, min_distance, max_distance, limit, offset)
+    return list_trips(rows, start, end, min_distance, max_distance, limit, offset, after)
 
 
 def daily_demand(trips: DataFrame, start=None, end=None) -> DataFrame:

@@ -71,10 +71,12 @@ def sampled_hourly_demand(trips: DataFrame, fraction: float = 0.01, seed: int =
     """Hourly demand estimated from a Bernoulli sample: each trip kept with probability `fraction`.
 
     A hash of the seed and the trip's own values decides, so the same trips give the same sample however they are stored.
+    A few columns tell trips apart well enough, and only these are read.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    values = [F.col(c) for c in sorted(trips.columns) if c != "trip_id"]
+    telling = ("pickup_datetime", "dropoff_datetime", "fare_amount", "total_amount", "source_file")
+    values = [F.col(c) for c in telling if c in trips.columns]
     sample = trips.filter(F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 30)) < int(fraction * (1 << 30)))
     return (
         sample.groupBy("pickup_hour")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.constants import DROP_REASONS, NULL_REASONS, TRIP_FACT_SCHEMA
+from meterline.functions.location import ZoneMap, zone_at
 from meterline.operators import audit, cleaning
 from meterline.operators.analytics import pickup_month
 from meterline.plans.fact import add_run, create_fact_if_absent, new_run, read_fact, write_run
@@ -164,6 +165,29 @@ def run_trip_ingest(
     return result
 
 
+def run_coordinate_ingest(
+    spark: SparkSession, raw: DataFrame, shapes: DataFrame, borough_map: DataFrame | None, store_folder: str
+) -> tuple[IngestResult, DataFrame]:
+    """Ingest trips that carry points (pickup_x, pickup_y, dropoff_x, dropoff_y, in the coordinates of the zone shapes) in
+    place of zone ids, and tell how many points of each side lie in no zone.
+
+    Each point is looked up once and the rows are stored with their zones, so that neither the count nor a repeated task
+    looks it up again. Trips without a zone stay.
+    """
+    zones, folder = ZoneMap(shapes), os.path.join(store_folder, "_located", new_run())
+    sides = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
+    found = {column: zone_at(zones, F.col(f"{side}_x"), F.col(f"{side}_y")) for side, column in sides.items()}
+    lost = [F.col(f"{side}_x").isNotNull() & F.col(f"{side}_y").isNotNull() & F.col(column).isNull() for side, column in sides.items()]
+    points = [f"{side}_{axis}" for side in sides for axis in "xy"]
+    located = raw.withColumns(found).withColumns({f"{side}_lost": x for side, x in zip(sides, lost)}).drop(*points)
+    located.write.parquet(folder)
+    stored = spark.read.schema(located.schema).parquet(folder)
+    outside = stored.agg(*(F.count_if(f"{side}_lost").alias(side) for side in sides)).unpivot([], list(sides), "side", "points")
+    run = run_trip_ingest(spark, stored.drop(*(f"{side}_lost" for side in sides)), borough_map, store_folder)
+    outside.coalesce(1).write.parquet(os.path.join(store_folder, "points_outside", os.path.basename(run.run_path)))
+    return run, outside
+
+
 def write_audit_csv(spark: SparkSession, result: IngestResult, folder: str) -> str:
     """Write the audit as the file `folder/transparency_log.csv` (header category,reason,count),
     dropped rows first, then nulled fields, each by count descending."""

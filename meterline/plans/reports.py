@@ -47,8 +47,8 @@ def data_range(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.data_range(store_for(spark, folder).trips())
 
 
-def list_trips(spark: SparkSession, folder: str, start=None, end=None, min_distance=None, max_distance=None, limit: int = 100, offset: int = 0) -> DataFrame:
-    return analytics.list_trips(store_for(spark, folder).trips(), start, end, min_distance, max_distance, limit, offset)
+def list_trips(spark: SparkSession, folder: str, start=None, end=None, min_distance=None, max_distance=None, limit: int = 100, offset: int = 0, after=None) -> DataFrame:
+    return analytics.list_trips(store_for(spark, folder).trips(), start, end, min_distance, max_distance, limit, offset, after)
 
 
 def list_trips_filtered(
@@ -62,9 +62,10 @@ def list_trips_filtered(
     payment_type_id: int | None = None,
     limit: int = 100,
     offset: int = 0,
+    after=None,
 ) -> DataFrame:
     s = store_for(spark, folder)
-    return analytics.list_trips_filtered(s.trips(), s.listing(), start, end, min_distance, max_distance, borough, payment_type_id, limit, offset)
+    return analytics.list_trips_filtered(s.trips(), s.listing(), start, end, min_distance, max_distance, borough, payment_type_id, limit, offset, after)
 
 
 def daily_demand(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:

@@ -110,3 +110,19 @@ def test_list_trips_by_borough_and_payment(spark, small):
     want = sorted(t.pickup_datetime for t in trips if zones.get(t.pu_location_id) == borough and t.payment_type_id == 2)
     page = reports.list_trips_filtered(spark, small, borough=borough, payment_type_id=2, limit=20, offset=5).collect()
     assert len(want) > 5 and [r.pickup_datetime for r in page] == want[5:25]
+
+
+def test_pages_follow_one_another(spark):
+    """Made-up trips with equal times, missing values and full repeats: pages after a row hold each trip once, in order."""
+    from meterline.functions.constants import TRIP_FACT_SCHEMA, TRIP_LISTING_COLUMNS
+
+    types = {f.name: f.dataType.simpleString() for f in TRIP_FACT_SCHEMA.fields} | {"trip_id": "long"}
+    columns = {"trip_id": "id", "pickup_datetime": "timestamp_ntz '2026-03-01' + make_interval(0, 0, 0, cast(id % 7 as int))", "fare_amount": "if(id % 3 = 0, null, id % 2)"}
+    trips = spark.range(45).selectExpr(*(f"cast({columns.get(c, 'null')} as {types[c]}) as {c}" for c in TRIP_LISTING_COLUMNS))
+    trips = trips.selectExpr("*", "trunc(pickup_datetime, 'month') as pickup_month")
+    pages, last = [], None
+    while rows := analytics.list_trips(trips, limit=10, after=last).collect():
+        pages += rows
+        last = rows[-1]
+    assert pages == analytics.list_trips(trips, limit=1000).collect() and len({r.trip_id for r in pages}) == 45
+    assert analytics.list_trips(trips, limit=5, after=pages[19].asDict()).collect() == pages[20:25]
