@@ -166,7 +166,9 @@ def zone_overlaps(records: DataFrame) -> DataFrame:
 
 def zone_unions(records: DataFrame) -> DataFrame:
     """location_id and the union of its records as one MultiPolygon, in the records' own coordinates."""
-    return shapes_by_zone(records).select("location_id", united(F.col("shapes")).alias("shape"))
+    # Few rows with much work each, so they are dealt to all cores.
+    dealt = shapes_by_zone(records).repartition(4 * records.sparkSession.sparkContext.defaultParallelism, "location_id")
+    return dealt.select("location_id", united(F.col("shapes")).alias("shape"))
 
 
 def union_report(unions: DataFrame) -> DataFrame:
