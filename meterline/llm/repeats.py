@@ -8,6 +8,8 @@ least hash. Equal windows have equal anchors, so nothing is missed.
 2. The other suffixes, with the bytes before them that windows of this anchor may take in, are sorted by each task and
    sent as front-coded runs. Tasks merge them with a loser tree that never compares known prefixes again.
 3. In the merged order, the prefixes shared by neighbours tell how far windows can be repeated; those left are compared.
+4. An anchor of very many texts (a footer that all pages of a site share) would fill one task. The windows around it are
+   counted by their hashes instead, which spreads them over all tasks.
 
 Equal texts take part once, however many there are.
 """
@@ -19,18 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.merged_runs import front_coded, merged
 from meterline.llm.tables import stored
 from meterline.llm.words import BYTE_VALUES, FACTOR, INVERSE, Piece, mix, pieces, powers
-from meterline.session import bounded_broadcast
 
 LENGTH, ANCHOR = 400, 32
-PLACE_BITS = 28
-#: Texts with repeated anchors whose list every task may get, instead of a shuffle of all texts.
-BROADCAST_TEXTS = 500_000
+PLACE_BITS = 31  # no text has more bytes
+#: Numbers in the lists of anchors or spans that every task may get, instead of a shuffle of all texts.
+BROADCAST_NUMBERS = 8_000_000
+#: Suffixes with one anchor that are merged in one task; windows at more common anchors are counted by hash.
+COMMON_ANCHOR = 20_000
 #: Suffixes that a task merges, about.
 MERGED_SUFFIXES = 4_000
 #: Bytes of suffixes in the runs that a task builds at once, and that are hashed at once.
@@ -43,6 +46,9 @@ RUN_ARROW = pa.schema(
 )
 
 
+WINDOW = "a long, b long, start long, anchor long, hash long"
+
+
 @dataclass
 class Anchors:
     """Anchors of a piece: text, first and last start of their windows, place (all from the piece's start), and hash."""
@@ -116,6 +122,39 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
     yield from run_batches(found)
 
 
+def common_windows(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """Start and hash of each window at the common anchors of its text."""
+    a, b, wanted = batch["a"].to_numpy(), batch["b"].to_numpy(), batch["common"]
+    for piece in pieces(batch["text"], lower=False):
+        own = anchors_of(piece, length)
+        bounds = np.searchsorted(own.text, np.arange(len(piece) + 1))
+        hashes = own.hashes.view(np.int64)
+        some = [np.isin(hashes[i:j], wanted[piece.first + k].values.to_numpy()) for k, (i, j) in enumerate(zip(bounds, bounds[1:]))]
+        some = np.flatnonzero(np.concatenate(some))
+        if len(some):
+            count = own.last[some] - own.first[some] + 1
+            which = np.repeat(some, count)
+            start = own.first[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+            text = own.text[which]
+            columns = (a[piece.first + text], b[piece.first + text], start - piece.offsets[text], hashes[which], rolled(piece.data, length)[start].view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["a", "b", "start", "anchor", "hash"])
+
+
+def common_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Stretches of texts covered by repeated windows at common anchors."""
+    windows = stored(texts.mapInArrow(lambda batches: (x for batch in batches for x in common_windows(batch, length)), WINDOW), "repeat-windows")
+    again = stored(windows.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeat-common")
+    order = F.row_number().over(Window.partitionBy("a", "b").orderBy("start"))
+    stretches = windows.join(again, ["anchor", "hash"]).withColumn("stretch", F.col("start") - order).groupBy("a", "b", "stretch")
+    return stretches.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("stretch")
+
+
+def sent_to_all(lists: DataFrame, values: str) -> DataFrame:
+    """`lists` for a broadcast join if its arrays hold few numbers in all."""
+    numbers = lists.agg(F.sum(F.coalesce(F.size(values), F.lit(0)) + 4)).first()[0] or 0
+    return F.broadcast(lists) if numbers <= BROADCAST_NUMBERS else lists
+
+
 def run_batches(found: dict[int, dict[tuple, None]]) -> Iterator[pa.RecordBatch]:
     for task, items in found.items():
         rows = sorted(items)
@@ -199,33 +238,45 @@ def kept_of_some(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, KEPT)
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, common_anchor: int = COMMON_ANCHOR
+) -> DataFrame:
     """For each document (doc_id, kept, n_bytes, n_removed, n_spans): its UTF-8 bytes without repeated strings.
 
     A byte goes if it lies in a string of `length` bytes that also starts elsewhere, in this text or another; strings
     don't reach across texts. Null and empty texts keep nothing and lose nothing. Repeated rows are copies of each other.
+    Without documents the result is empty. `common_anchor` only chooses how windows are compared, not what is found.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     named = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), F.xxhash64(whole).alias("a"), F.xxhash64(F.lit("text"), whole).alias("b"))
     find = F.arrow_udf(lambda texts: anchor_hashes(texts, length), "array<long>")
-    rows = stored(named.select("a", "b", find("text").alias("hashes")), "repeat-anchors")
-    texts = stored(rows.groupBy("a", "b").agg(F.first("hashes").alias("hashes"), F.count(F.lit(1)).alias("copies")), "repeat-texts")
-    anchors = texts.select("a", "b", F.explode("hashes").alias("hash"))
-    known = stored(anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeat-hashes")
-    repeated = anchors.join(known, "hash").groupBy("a", "b").agg(F.collect_set("hash").alias("hashes"))
+    rows = stored(named.select("doc_id", "a", "b", find("text").alias("hashes")), "repeat-anchors")
+    one = [F.first("hashes").alias("hashes"), F.first("doc_id").alias("sender"), F.count(F.lit(1)).alias("copies")]
+    texts = stored(rows.groupBy("a", "b").agg(*one), "repeat-texts")
+    anchors = texts.select("a", "b", "sender", F.explode("hashes").alias("hash"))
+    known = stored(anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeat-hashes")
+    common = F.col("n") > common_anchor
+    repeated = anchors.join(known, "hash").groupBy("a", "b").agg(
+        F.first("sender").alias("sender"),
+        F.collect_set(F.when(~common, F.col("hash"))).alias("hashes"),
+        F.collect_set(F.when(common, F.col("hash"))).alias("common"),
+    )
     repeated = stored(repeated, "repeat-candidates")
 
     tasks = max(1, repeated.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0] // MERGED_SUFFIXES)
-    chosen = named.join(bounded_broadcast(repeated, BROADCAST_TEXTS), ["a", "b"]).select("a", "b", "text", "hashes")
-    sent = chosen.mapInArrow(lambda batches: (run for batch in batches for run in runs(batch, tasks, length)), RUN)
+    # One row of each text sends its suffixes.
+    chosen = named.join(sent_to_all(repeated, "hashes"), ["a", "b"]).where(F.col("doc_id").eqNullSafe(F.col("sender")))
+    sent = chosen.select("a", "b", "text", "hashes").mapInArrow(lambda batches: (run for batch in batches for run in runs(batch, tasks, length)), RUN)
     found = sent.groupBy("task").applyInArrow(lambda table: repeated_windows(table, length), "a long, b long, start long, end long")
+    if not known.where(common).isEmpty():
+        found = found.union(common_spans(chosen.where(F.size("common") > 0).select("a", "b", "text", "common"), length))
     spans = found.groupBy("a", "b").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     copied = texts.where("copies > 1").select("a", "b", F.lit(True).alias("copied"))
     changes = stored(spans.join(copied, ["a", "b"], "full"), "repeat-spans")
 
     size = F.octet_length("text").cast("long")
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
-    joined = named.join(bounded_broadcast(changes, BROADCAST_TEXTS), ["a", "b"], "left")
+    joined = named.join(sent_to_all(changes, "spans"), ["a", "b"], "left")
     own = F.when(F.col("copied") & (size >= length), everything).otherwise(F.col("spans"))
     keep = F.arrow_udf(kept_bytes, "kept binary, n_bytes long, n_removed long, n_spans long")
     return joined.select("doc_id", keep(F.col("text"), own).alias("k")).select("doc_id", "k.*")

@@ -32,8 +32,10 @@ def test_removed_bytes_equal_those_of_all_windows(spark):
     for (key, _), t in zip(rows, content):
         gone = {j for i in range(len(t) - length + 1) if windows[t[i : i + length]] > 1 for j in range(i, i + length)}
         expected.append((key, bytes(c for j, c in enumerate(t) if j not in gone), len(t), len(gone), sum(j - 1 not in gone for j in gone)))
-    result = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in result) == sorted(expected)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for common_anchor in (repeats.COMMON_ANCHOR, 5, 1):  # windows at more common anchors are counted instead of merged
+        result = repeats.without_repeats(docs, common_anchor=common_anchor).collect()
+        assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in result) == sorted(expected)
 
 
 def test_shared_passages_go_and_clean_documents_stay(spark):
