@@ -61,11 +61,13 @@ class PieceModel:
             self.texts[i] = bytes([value])
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == 2)
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == normal}
-        self.neighbours = np.zeros((128, 128), bool)  # characters that stand next to each other in some piece
-        self.neighbours[127, :] = self.neighbours[:, 127] = True
-        for piece in self.ids:
-            near = ascii_codes(np.array([ord(c) for c in piece]))
-            self.neighbours[near[:-1], near[1:]] = True
+        # Characters that stand next to each other in some piece: as a table for ASCII, and as sorted pairs for all.
+        near = {(ord(a), ord(b)) for piece in self.ids for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(a << 21 | b for a, b in near) + [1 << 62])
+        self.ascii_neighbours = np.zeros((128, 128), bool)
+        self.ascii_neighbours[127, :] = self.ascii_neighbours[:, 127] = True
+        for a, b in near:
+            self.ascii_neighbours[tuple(ascii_codes(np.array([a, b])))] = True
 
         n = len(proto.pieces) + 1  # the last number stands for a character without a piece
         self.scores = np.array([p.score for p in proto.pieces] + [min(p.score for p in proto.pieces) - 10], np.float32)
@@ -107,6 +109,15 @@ class PieceModel:
             sums[:, i + 1] = sums[:, i] * np.uint64(FACTOR) + values[:, i]
         return sums
 
+    def joined(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each character but the first stands next to the one before it in some piece."""
+        low = ascii_codes(codes)
+        near = self.ascii_neighbours[low[:-1], low[1:]]
+        other = np.flatnonzero(near & ((low[:-1] == 127) | (low[1:] == 127)))
+        pairs = codes[other].astype(np.int64) << 21 | codes[other + 1]
+        near[other] = self.neighbours[np.searchsorted(self.neighbours, pairs)] == pairs
+        return near
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The pieces with these keys; -1 where there is none."""
         found = np.full(len(keys), -1)
@@ -278,9 +289,8 @@ class PieceModel:
                 codes = np.insert(codes, offsets[:-1][some], ord(BLANK))
                 offsets = offsets + np.concatenate([[0], np.cumsum(some)])
             codes = np.where(codes == 32, ord(BLANK), codes)
-            near = ascii_codes(codes)
             cut = np.ones(len(codes), bool)
-            cut[1:] = ~self.neighbours[near[:-1], near[1:]]
+            cut[1:] = ~self.joined(codes)
             cut[offsets[:-1][np.diff(offsets) > 0]] = True
             starts = np.flatnonzero(cut)
             sizes = np.diff(np.append(starts, len(codes)))

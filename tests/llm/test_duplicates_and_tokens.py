@@ -159,12 +159,17 @@ def test_pieces_equal_those_of_the_library(spark):
     raw = sentence_pieces.read_model()
     texts = [None, "", " ", "  a", "a  b   c", " " * 40 + "x" + " " * 20, "\n\n a\n", "\tdef f(x):\n        return  x", "日本語 текст 🙂", "ha" * 900]
     texts += ["".join(random.choices("abeintho  \nsr=-.1É", k=random.randint(1, 60))) for _ in range(1500)]
+    texts += ["".join(random.choices("привет на ово  ст日本中的 é🙂a", k=random.randint(1, 200))) for _ in range(500)]
     encode = sentencepiece.SentencePieceProcessor(model_proto=raw).encode
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     ids, decoded = sentence_pieces.piece_columns(df)
     for row in df.select("text", ids.alias("ids"), decoded.alias("decoded")).collect():
         assert row.ids == encode(row.text or "") and row.decoded == (row.text or "")
 
+    model = sentence_pieces.PieceModel(raw)
+    joined = model.joined(np.array([ord(c) for c in "слово слово".replace(" ", sentence_pieces.BLANK)], np.uint32))
+    assert not joined[4]  # no piece has a blank after a letter, so texts of all scripts are cut there
+
     # The same pieces as a unigram model, with scores that hardly ever tie.
     proto = sentencepiece_model_pb2.ModelProto.FromString(raw)
     proto.trainer_spec.model_type = sentence_pieces.UNIGRAM
