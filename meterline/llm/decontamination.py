@@ -4,7 +4,8 @@ Each task turns its documents, shard by shard, into a suffix array: the position
 start, sorted by the words that follow. Every suffix of every test is binary-searched in it, which gives all places
 where a window of the test occurs word for word. Neighbouring hits of one test join to its longest verbatim matches.
 
-Only the tests travel to the tasks, in blocks of bounded size; documents are never shuffled or collected.
+Only the tests travel to the tasks, in blocks of bounded size, one after another; documents are never shuffled or
+collected.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.tables import stored
 from meterline.llm.words import ALPHANUMERIC, pieces, words_of
 
 WINDOW_WORDS = 10
@@ -158,36 +161,49 @@ def test_blocks(tests: DataFrame, item_id: str, text: str, limit: int) -> Iterat
         yield block
 
 
-def benchmark_matches(
+def with_matches(
     docs: DataFrame,
     tests: DataFrame,
+    name: str,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW_WORDS,
     block_chars: int = BLOCK_CHARS,
-) -> Column:
-    """A column with what each document shares word for word with the tests.
+) -> DataFrame:
+    """The documents with a column `name`: what each shares word for word with the tests.
 
     Words are runs of digits, letters and characters beyond ASCII, A-Z lower-cased. A test is searched by its windows
     of `window` words; one with fewer words counts as one window, one without words is ignored. The result has
     n_words; hits (maximal spans of covered words); items (ids of the tests, sorted as text; tests without an id
     cover words but aren't listed); longest (the longest match with one test). Null and empty texts have no words and
-    no hits. Repeated tests count once by id; without tests nothing is hit.
+    no hits. Repeated tests count once by id; without tests nothing is hit; without documents the result is empty.
+
+    Each block of tests is searched and its matches are stored before the next one is built, so that neither the driver
+    nor a task ever holds more than one.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = [
-        context.broadcast(TestSuffixes(block, window))
-        for block in test_blocks(tests, item_id, item_text, block_chars)
-    ] or [context.broadcast(TestSuffixes([], window))]
+    context, found, block = docs.sparkSession.sparkContext, docs, None
+    for items in test_blocks(tests, item_id, item_text, block_chars):
+        if block is None:
+            block = context.broadcast(TestSuffixes(items, window))
+            found = docs.withColumn(name, first_matches(block)(F.col(text)))
+        else:
+            found = stored(found, "benchmark-matches")
+            block.destroy()
+            block = context.broadcast(TestSuffixes(items, window))
+            found = found.withColumn(name, further_matches(block)(F.col(text), F.col(name)))
+    return found if block else docs.withColumn(name, first_matches(context.broadcast(TestSuffixes([], window)))(F.col(text)))
+
+
+def first_matches(block: Broadcast):
+    return F.arrow_udf(lambda texts: pa.array(search(block.value, texts), MATCH_TYPE), MATCHES)
+
 
-    def matches(texts: pa.Array) -> pa.Array:
-        results = list(search(blocks[0].value, texts))
-        for block in blocks[1:]:
-            results = [combined(one, other) for one, other in zip(results, search(block.value, texts))]
-        return pa.array(results, MATCH_TYPE)
+def further_matches(block: Broadcast):
+    def matches(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(map(combined, known.to_pylist(), search(block.value, texts)), MATCH_TYPE)
 
-    return F.arrow_udf(matches, MATCHES)(F.col(text))
+    return F.arrow_udf(matches, MATCHES)
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -203,4 +219,5 @@ MATCH_TYPE = pa.struct(
 
 def without_contaminated(docs: DataFrame, tests: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that share no window with any test, with their own columns."""
-    return docs.where(F.size(benchmark_matches(docs, tests, text, **options)["hits"]) == 0)
+    name = "_".join(["matches", *docs.columns])  # longer than any column of the documents
+    return with_matches(docs, tests, name, text, **options).where(F.size(F.col(name)["hits"]) == 0).drop(name)

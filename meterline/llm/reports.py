@@ -38,9 +38,8 @@ def covered(spans: Column) -> Column:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of `benchmark` texts, how many of their words, and from which items."""
-    docs, tests = table(spark, folder, "documents"), table(spark, folder, "benchmark")
-    matches = decontamination.benchmark_matches(docs, tests)
-    return docs.select("doc_id", matches.alias("m")).select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.with_matches(docs, table(spark, folder, "benchmark"), "m").select(
         "doc_id",
         "m.n_words",
         covered(F.col("m.hits")).alias("n_hit"),

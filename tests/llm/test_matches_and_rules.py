@@ -34,8 +34,7 @@ def test_hits_equal_a_plain_search_of_every_window(spark, docs):
     tests = spark.createDataFrame(TESTS, "item_id string, text string")
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
     for block_chars in (1, 1 << 20):
-        matches = decontamination.benchmark_matches(docs, tests, block_chars=block_chars)
-        for row in docs.select("text", matches.alias("m")).collect():
+        for row in decontamination.with_matches(docs, tests, "m", block_chars=block_chars).collect():
             own, hit, items = words(row.text), set(), set()
             for item, text in TESTS:
                 test = words(text)
@@ -49,7 +48,10 @@ def test_hits_equal_a_plain_search_of_every_window(spark, docs):
             assert {i for x in row.m.hits for i in range(x.start, x.end)} == hit
             if hit and block_chars > 1:
                 assert row.m.longest.words <= len(hit)
-    assert {r.doc_id for r in decontamination.without_contaminated(docs, tests).collect()} < {r.doc_id for r in docs.collect()}
+    clean = decontamination.without_contaminated(docs, tests)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} < {r.doc_id for r in docs.collect()}
+    assert decontamination.without_contaminated(docs, tests.limit(0)).count() == docs.count()
+    assert decontamination.without_contaminated(docs.limit(0), tests).count() == 0
 
 
 def test_shared_lines_stay_only_in_the_largest_document(spark, docs):
