@@ -3,9 +3,10 @@
 1. Each document becomes a set of five-word shingles; equal sets count once from then on.
 2. Sets meet by min-hash bands. With 32 bands of 3 hashes, two sets at the threshold miss each other with a chance
    below 10^-9; more similar sets even less.
-3. Sets that meet directly or through others form clusters. A signature tree joins the sets of a cluster exactly. A
-   cluster too large for a task is cut into blocks, and each pair of blocks has a task.
-4. The similar pairs give the groups, as connected components.
+3. Sets that meet directly or through others form clusters. A signature tree joins the sets of a cluster exactly.
+4. A cluster too large for a task is cut into blocks, which share a few sets. These mostly tie the blocks' groups
+   together; then only the sets outside the cluster's largest group are compared with all blocks.
+5. The similar pairs give the groups, as connected components.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ PERCENT = 80
 BANDS, BAND_HASHES = 32, 3
 #: Sets that are compared in one task: small clusters are bundled up to this number, larger ones cut into blocks.
 BLOCK_SETS = 1000
+#: Sets of a large cluster that all of its blocks share, about.
+SHARED_SETS = 20
 #: Members of clusters, as pairs of ids, that every task may get instead of a shuffle of the texts.
 BROADCAST_MEMBERS = 1_000_000
 
@@ -59,11 +62,6 @@ def signatures(texts: pa.Array, n: int = SHINGLE_WORDS) -> pa.Array:
     return pa.array(rows, SIGNATURE)
 
 
-def signature(text: Column) -> Column:
-    kind = "n_shingles long, set_key binary, bands array<long>"
-    return F.arrow_udf(signatures, kind)(text)
-
-
 def clusters(sets: DataFrame) -> DataFrame:
     """Sets that share a band, directly or through others, as (id, cluster)."""
     banded = sets.select("id", F.explode("bands").alias("band"))
@@ -72,15 +70,39 @@ def clusters(sets: DataFrame) -> DataFrame:
     return components(edges).withColumnRenamed("component", "cluster")
 
 
+def blocks_of(n: Column) -> Column:
+    return F.ceil(n / BLOCK_SETS)
+
+
 def dealt(members: DataFrame) -> DataFrame:
-    """The task, or tasks, in which each member of a cluster is compared."""
-    total = members.count()
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    bundle = F.pmod(F.xxhash64("cluster"), F.lit(max(1, total // BLOCK_SETS)))
-    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    own = members.join(sizes, "cluster").select("id", "cluster", "blocks", bundle.alias("bundle"), block.alias("block"), other.alias("other"))
-    pair = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
-    return own.select("id", "cluster", F.when(F.col("blocks") == 1, F.col("bundle")).otherwise(pair).alias("task"))
+    """The task in which each member of a cluster is compared first; shared sets of a large cluster go to all its tasks."""
+    bundles = max(1, members.count() // BLOCK_SETS)
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    own = members.join(sizes, "cluster").withColumn("blocks", blocks_of(F.col("n")))
+    shared = F.pmod(F.xxhash64("id", F.lit("shared")), F.ceil(F.col("n") / SHARED_SETS)) == 0
+    every, one = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    own = own.withColumn("block", F.explode(F.when(shared, every).otherwise(one)))
+    bundle = F.pmod(F.xxhash64("cluster"), F.lit(bundles))
+    task = F.when(F.col("blocks") == 1, bundle).otherwise(F.xxhash64("cluster", "block"))
+    return own.select("id", "cluster", task.alias("task"), (F.col("blocks") > 1).alias("large"))
+
+
+def dealt_again(members: DataFrame, similar: DataFrame) -> DataFrame:
+    """Tasks for large clusters that the first links leave in several groups.
+
+    Each pair of blocks has a task, but for pairs within the largest group, whose sets are linked already.
+    """
+    large = members.where("large").select("id", "cluster").distinct()
+    grouped = stored(large.join(components(similar), "id", "left").withColumn("component", F.coalesce("component", "id")), "near-large")
+    sizes = grouped.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster")
+    sizes = sizes.agg(F.max_by("component", "n").alias("largest"), F.max("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside"))
+    own = grouped.join(stored(sizes.where("outside > 0"), "near-largest"), "cluster")
+    inside, number = F.col("component") == F.col("largest"), F.xxhash64("id")
+    few, many = blocks_of(F.col("outside")), blocks_of(F.col("inside"))
+    own = own.withColumn("block", F.when(inside, few + F.pmod(number, many)).otherwise(F.pmod(number, few)))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, few).otherwise(few + many) - 1)
+    own = own.withColumn("other", F.explode(others))
+    return own.select("id", "cluster", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
 
 
 def links(table: pa.Table, percent: int, n: int) -> pa.Table:
@@ -108,7 +130,7 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, A-Z lower-cased; a text of fewer than five words is one shingle. Null and
     empty texts have no shingles and no links. Ids are integers; rows that share one count as one document, and a row
-    without an id is linked with nothing.
+    without an id is linked with nothing. Without documents the result is empty.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sign = F.arrow_udf(lambda texts: signatures(texts, shingle_words), "n_shingles long, set_key binary, bands array<long>")
@@ -116,11 +138,15 @@ def near_duplicate_groups(
     known = rows.where("n_shingles > 0 and doc_id is not null")
     sets = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "near-sets")
 
+    def compared(members: DataFrame) -> DataFrame:
+        texts = named.join(bounded_broadcast(members, BROADCAST_MEMBERS), named["doc_id"] == members["id"])
+        tasks = texts.select("id", "cluster", "task", "text").groupBy("task")
+        return stored(tasks.applyInArrow(lambda table: links(table, percent, shingle_words), "a long, b long"), "near-links")
+
     members = stored(dealt(stored(clusters(sets), "near-clusters")), "near-members")
-    texts = named.join(bounded_broadcast(members, BROADCAST_MEMBERS), named["doc_id"] == members["id"])
-    similar = texts.select("id", "cluster", "task", "text").groupBy("task").applyInArrow(
-        lambda table: links(table, percent, shingle_words), "a long, b long"
-    )
+    similar = compared(members)
+    if not members.where("large").isEmpty():
+        similar = similar.union(compared(stored(dealt_again(members, similar), "near-members")))
     groups = components(similar)
     by_set = sets.select("set_key", "id").join(groups, "id", "left")
     by_set = stored(by_set.select("set_key", F.coalesce("component", "id").alias("component_id")), "near-groups")

@@ -49,8 +49,9 @@ def test_groups_equal_those_of_all_pairs(docs, monkeypatch):
                 if a and 100 * len(a & b) >= 80 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     assert len(set(group.values())) < len(rows) - 5
-    for block in (1000, 3):  # clusters in one task, and cut into blocks
+    for block, shared in ((1000, 20), (3, 20), (3, 1)):  # clusters in one task, and cut into blocks that share many sets or few
         monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+        monkeypatch.setattr(near_duplicates, "SHARED_SETS", shared)
         result = near_duplicates.near_duplicate_groups(docs).collect()
         assert {r.doc_id: r.component_id for r in result if r.doc_id is not None} == group
         sizes = {i: len(s) for i, s in rows}
@@ -60,6 +61,18 @@ def test_groups_equal_those_of_all_pairs(docs, monkeypatch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_work_grows_with_the_size_of_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 100)
+    for n in (1000, 4000):
+        members = near_duplicates.dealt(spark.range(n).select("id", F.lit(0).cast("long").alias("cluster"))).cache()
+        assert n < members.count() < 1.5 * n
+        # All but 50 sets are linked; those meet all others, which don't meet each other again.
+        links = spark.range(1, n - 50).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+        again = near_duplicates.dealt_again(members, links)
+        assert again.count() == n - 50 + 50 * (1 + -(-(n - 50) // 100))
+        assert near_duplicates.dealt_again(members, links.union(spark.sql(f"select id a, 0L b from range({n - 50}, {n})"))).count() == 0
+
+
 def test_one_row_of_each_id_stays(spark):
     rows = [(1, "one two three"), (1, "one two three"), (2, "One two three"), (3, "other"), (3, "other"), (3, "other"), (4, None), (None, "x"), (None, "x")]
     kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
