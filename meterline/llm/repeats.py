@@ -38,6 +38,8 @@ COMMON_ANCHOR = 20_000
 MERGED_SUFFIXES = 4_000
 #: Bytes of suffixes in the runs that a task builds at once, and that are hashed at once.
 RUN_BYTES, HASHED_BYTES = 8 << 20, 1 << 20
+#: Bytes of texts whose anchors are sought at once.
+SCANNED_BYTES = 1 << 20
 
 RUN = "task int, shared array<int>, rests array<binary>, before array<int>, a array<long>, b array<long>, first array<int>"
 RUN_ARROW = pa.schema(
@@ -92,7 +94,7 @@ def anchors_of(piece: Piece, length: int = LENGTH) -> Anchors:
 def anchor_hashes(texts: pa.Array, length: int) -> pa.Array:
     found = [np.empty(0, np.int64)]
     ends = [np.zeros(1, np.int64)]
-    for piece in pieces(texts, lower=False):
+    for piece in pieces(texts, SCANNED_BYTES, lower=False):
         own = anchors_of(piece, length)
         found.append(own.hashes.view(np.int64))
         ends.append(ends[-1][-1] + np.searchsorted(own.text, np.arange(1, len(piece) + 1)))
@@ -104,7 +106,7 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
     a, b, wanted = batch["a"].to_numpy(), batch["b"].to_numpy(), batch["hashes"]
     found: dict[int, dict[tuple, None]] = {}
     held = 0
-    for piece in pieces(batch["text"], lower=False):
+    for piece in pieces(batch["text"], SCANNED_BYTES, lower=False):
         own, data = anchors_of(piece, length), piece.data.tobytes()
         bounds = np.searchsorted(own.text, np.arange(len(piece) + 1))
         for i in range(len(piece)):
@@ -125,7 +127,7 @@ def runs(batch: pa.RecordBatch, tasks: int, length: int) -> Iterator[pa.RecordBa
 def common_windows(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Start and hash of each window at the common anchors of its text."""
     a, b, wanted = batch["a"].to_numpy(), batch["b"].to_numpy(), batch["common"]
-    for piece in pieces(batch["text"], lower=False):
+    for piece in pieces(batch["text"], SCANNED_BYTES, lower=False):
         own = anchors_of(piece, length)
         bounds = np.searchsorted(own.text, np.arange(len(piece) + 1))
         hashes = own.hashes.view(np.int64)
