@@ -84,32 +84,42 @@ def dealt(members: DataFrame) -> DataFrame:
     own = own.withColumn("block", F.explode(F.when(shared, every).otherwise(one)))
     bundle = F.pmod(F.xxhash64("cluster"), F.lit(bundles))
     task = F.when(F.col("blocks") == 1, bundle).otherwise(F.xxhash64("cluster", "block"))
-    return own.select("id", "cluster", task.alias("task"), (F.col("blocks") > 1).alias("large"))
+    return own.select("id", "cluster", task.alias("task"), F.when(F.col("blocks") > 1, shared).alias("shared"))
 
 
-def dealt_again(members: DataFrame, similar: DataFrame) -> DataFrame:
+def dealt_again(similar: DataFrame) -> DataFrame:
     """Tasks for large clusters that the first links leave in several groups.
 
-    Each pair of blocks has a task, but for pairs within the largest group, whose sets are linked already.
+    Each pair of blocks has a task, but for pairs within the largest group, whose sets are linked already. That group
+    holds whatever is linked, in any of the first tasks, with the shared set that has most such sets.
     """
-    large = members.where("large").select("id", "cluster").distinct()
-    grouped = stored(large.join(components(similar), "id", "left").withColumn("component", F.coalesce("component", "id")), "near-large")
-    sizes = grouped.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster")
-    sizes = sizes.agg(F.max_by("component", "n").alias("largest"), F.max("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside"))
-    own = grouped.join(stored(sizes.where("outside > 0"), "near-largest"), "cluster")
-    inside, number = F.col("component") == F.col("largest"), F.xxhash64("id")
-    few, many = blocks_of(F.col("outside")), blocks_of(F.col("inside"))
-    own = own.withColumn("block", F.when(inside, few + F.pmod(number, many)).otherwise(F.pmod(number, few)))
-    others = F.sequence(F.lit(0).cast("long"), F.when(inside, few).otherwise(few + many) - 1)
-    own = own.withColumn("other", F.explode(others))
-    return own.select("id", "cluster", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+    first = similar.where("shared is not null")
+    sizes = first.groupBy("task", "b").agg(F.count(F.lit(1)).alias("n"))
+    shared = first.where("shared").select("cluster", "task", "b", F.col("a").alias("hub"))
+    hubs = shared.join(sizes, ["task", "b"]).groupBy("cluster", "hub").agg(F.sum("n").alias("n"))
+    hubs = hubs.groupBy("cluster").agg(F.max_by("hub", "n").alias("hub"))
+    linked = shared.join(hubs, ["cluster", "hub"]).select("task", "b", F.lit(True).alias("inside"))
+    grouped = first.join(linked, ["task", "b"], "left").groupBy("cluster", F.col("a").alias("id"))
+    grouped = stored(grouped.agg(F.coalesce(F.bool_or("inside"), F.lit(False)).alias("inside")), "near-large")
+    sizes = grouped.groupBy("cluster").agg(
+        blocks_of(F.count_if("inside")).alias("many"), blocks_of(F.count_if(~F.col("inside"))).alias("few")
+    )
+    own, number = grouped.join(sizes.where("few > 0"), "cluster"), F.xxhash64("id")
+    few, many = F.col("few"), F.col("many")
+    own = own.withColumn("block", F.when(F.col("inside"), few + F.pmod(number, many)).otherwise(F.pmod(number, few)))
+    own = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("inside"), few).otherwise(few + many) - 1)))
+    task = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
+    return own.select("id", "cluster", task.alias("task"), F.lit(None).cast("boolean").alias("shared"))
+
+
+LINKS = pa.schema([("cluster", pa.int64()), ("task", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("shared", pa.bool_())])
 
 
 def links(table: pa.Table, percent: int, n: int) -> pa.Table:
-    """Spanning links between similar documents of each cluster in the task."""
+    """Each document of the task (a) with the smallest one (b) that links within its cluster and task lead to."""
     found = []
     table = table.sort_by("cluster").combine_chunks()
-    ids, owner = table["id"].to_numpy(), table["cluster"].to_numpy()
+    ids, owner, shared = table["id"].to_numpy(), table["cluster"].to_numpy(), table["shared"].to_pylist()
     if len(ids):
         texts = table["text"].chunk(0)
         cuts = np.flatnonzero(np.diff(owner)) + 1
@@ -118,9 +128,11 @@ def links(table: pa.Table, percent: int, n: int) -> pa.Table:
             some = [i for i, s in enumerate(sets) if len(s)]
             groups = SignatureTree([sets[i] for i in some]).connected(percent) if some else []
             least: dict[int, int] = {}
-            for i, g in sorted(zip((ids[a + i] for i in some), groups)):
-                found.append((i, least.setdefault(g, i)))
-    return pa.table({"a": pa.array([a for a, b in found if a != b], pa.int64()), "b": pa.array([b for a, b in found if a != b], pa.int64())})
+            task = table["task"][a].as_py()
+            for place, g in sorted(zip((a + i for i in some), groups), key=lambda x: ids[x[0]]):
+                i = int(ids[place])
+                found.append((int(owner[a]), task, i, least.setdefault(g, i), shared[place]))
+    return pa.table([pa.array(column, kind) for column, kind in zip(zip(*found), LINKS.types)] if found else LINKS.empty_table().columns, schema=LINKS)
 
 
 def near_duplicate_groups(
@@ -140,13 +152,15 @@ def near_duplicate_groups(
 
     def compared(members: DataFrame) -> DataFrame:
         texts = named.join(bounded_broadcast(members, BROADCAST_MEMBERS), named["doc_id"] == members["id"])
-        tasks = texts.select("id", "cluster", "task", "text").groupBy("task")
-        return stored(tasks.applyInArrow(lambda table: links(table, percent, shingle_words), "a long, b long"), "near-links")
+        tasks = texts.select("id", "cluster", "task", "shared", "text").groupBy("task")
+        kind = "cluster long, task long, a long, b long, shared boolean"
+        return stored(tasks.applyInArrow(lambda table: links(table, percent, shingle_words), kind), "near-links")
 
     members = stored(dealt(stored(clusters(sets), "near-clusters")), "near-members")
     similar = compared(members)
-    if not members.where("large").isEmpty():
-        similar = similar.union(compared(stored(dealt_again(members, similar), "near-members")))
+    if not members.where("shared is not null").isEmpty():
+        again = stored(dealt_again(similar), "near-members")
+        similar = similar if again.isEmpty() else similar.union(compared(again))
     groups = components(similar)
     by_set = sets.select("set_key", "id").join(groups, "id", "left")
     by_set = stored(by_set.select("set_key", F.coalesce("component", "id").alias("component_id")), "near-groups")

@@ -67,10 +67,9 @@ def test_work_grows_with_the_size_of_a_cluster(spark, monkeypatch):
         members = near_duplicates.dealt(spark.range(n).select("id", F.lit(0).cast("long").alias("cluster"))).cache()
         assert n < members.count() < 1.5 * n
         # All but 50 sets are linked; those meet all others, which don't meet each other again.
-        links = spark.range(1, n - 50).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
-        again = near_duplicates.dealt_again(members, links)
-        assert again.count() == n - 50 + 50 * (1 + -(-(n - 50) // 100))
-        assert near_duplicates.dealt_again(members, links.union(spark.sql(f"select id a, 0L b from range({n - 50}, {n})"))).count() == 0
+        linked = lambda last: members.select("cluster", "task", F.col("id").alias("a"), F.when(F.col("id") < last, -1).otherwise(F.col("id")).alias("b"), "shared")
+        assert near_duplicates.dealt_again(linked(n - 50)).count() == n - 50 + 50 * (1 + -(-(n - 50) // 100))
+        assert near_duplicates.dealt_again(linked(n)).count() == 0
 
 
 def test_one_row_of_each_id_stays(spark):
