@@ -1,9 +1,14 @@
 """Session settings, size-checked broadcasts, and what the stored tables of a folder load."""
 
-from meterline.session import bounded_broadcast
+from meterline.session import bounded_broadcast, prepare_session
 
 
 def test_tables_above_the_limit_are_shuffled(spark):
     ids = spark.range(10)
     plan = ids.join(bounded_broadcast(spark.range(9), 5), "id")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_generated_code_stays_within_what_java_compiles(spark):
+    prepare_session(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
