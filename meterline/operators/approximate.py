@@ -92,16 +92,20 @@ def row_positions(raw_with_ids: DataFrame) -> DataFrame:
     files taken in path order. One small aggregate gives, per (source file,
     stored file), the first row index and row count; a running sum over those
     few rows gives each stored file's offset. Only that table (one row per
-    stored file) is joined back, so no file's rows are gathered in one task.
+    stored file) is joined back, as a broadcast unless it is large, so the trips
+    stay where they are and no file's rows are gathered in one task.
     """
     from pyspark.sql import Window
 
+    from meterline.session import bounded_broadcast, checkpoint_folder
+
     spans = raw_with_ids.groupBy("source_file", "__row_file").agg(
         F.min("__row_index").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
     before = Window.partitionBy("source_file").orderBy("__row_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("source_file", "__row_file", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    joined = raw_with_ids.join(offsets, ["source_file", "__row_file"])
+    checkpoint_folder(raw_with_ids.sparkSession)
+    joined = raw_with_ids.join(bounded_broadcast(offsets.checkpoint()), ["source_file", "__row_file"])
     return joined.withColumn("__row_position", F.col("_offset") + F.col("__row_index") - F.col("_first")).drop("_first", "_offset")
 
 

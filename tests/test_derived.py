@@ -135,6 +135,14 @@ def test_chunk_scoped_duplicates(spark, tmp_path):
     )
     positions = sorted(r["__row_position"] for r in row_positions(raw).collect())
     assert positions == list(range(6))
+    # The trips stay where they are, whatever Spark thinks of the size of the few offsets.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = row_positions(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     chunked = {r.reason: r["count"] for r in chunked_audit(raw, chunk_rows=3).collect()}
     assert "exact_duplicate" not in chunked
     whole = {r.reason: r["count"] for r in chunked_audit(raw, chunk_rows=100).collect()}
