@@ -143,3 +143,19 @@ def test_folder_of_monthly_files_names_each_file_and_needs_all_columns(spark, tm
     spark.range(1).selectExpr("2 as VendorID").write.parquet(str(tmp_path / "mar.parquet"))
     with pytest.raises(trip_sources.MissingRawColumns):
         trip_sources.read_trip_source(spark, str(tmp_path))
+
+
+def test_schemas_of_many_files_are_read_at_once(spark, tmp_path):
+    from threading import Barrier
+
+    paths, meeting = [str(tmp_path / name) for name in "abc"], Barrier(3, timeout=60)
+    for n, path in enumerate(paths):
+        spark.range(n, n + 1).selectExpr("id", "'f' as source_file").write.parquet(path)
+
+    class Reader:
+        def load(self, path):
+            if isinstance(path, str):
+                meeting.wait()  # breaks unless all three files are asked for at the same time
+            return spark.read.parquet(*([path] if isinstance(path, str) else path))
+
+    assert sorted(r.id for r in trip_sources.stacked(Reader(), paths, lambda raw: raw).collect()) == [0, 1, 2]
