@@ -55,7 +55,8 @@ def trips_under_way(trips: DataFrame) -> DataFrame:
         F.col("after").alias("peak_trips"),
         F.col("after").cast("double").alias("mean_trips"),
     )
-    return busy.filter(F.col("peak_trips") > 0).unionByName(quiet).orderBy("hour_start")
+    # Stored first: Spark looks at rows once before it sorts them, and would work out all moments for that again.
+    return busy.filter(F.col("peak_trips") > 0).unionByName(quiet).checkpoint().orderBy("hour_start")
 
 
 def cabs_to_place(trips: DataFrame) -> DataFrame:
