@@ -28,4 +28,5 @@ def overcharged_trips(trips: DataFrame, times: int = 5) -> DataFrame:
     spread = compared.groupBy(*ROUTE).agg(median(apart).alias("spread"))
     high = compared.join(spread, ROUTE).filter(F.col("fare_amount") - F.col("usual_fare") > F.col("spread") * times).drop("n")
     found = known.join(high, [*ROUTE, "fare_amount"]).select(*COLUMNS, "usual_fare", "spread", "route_trips")
-    return found.orderBy(*COLUMNS)
+    # Stored first: Spark looks at rows once before it sorts them, and would search all trips for that again.
+    return found.checkpoint().orderBy(*COLUMNS)

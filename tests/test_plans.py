@@ -1,7 +1,7 @@
 """Physical plan checks: pruning reaches the scan, dimensions are broadcast, listings are top-k,
 and no Python runs per row."""
 
-from meterline.operators import analytics, fleet
+from meterline.operators import analytics, fares, fleet
 from meterline.plans import inputs
 from meterline.plans.warehouse import store_for
 
@@ -39,7 +39,7 @@ def test_cleaning_shuffles_once_and_joins_zones_by_broadcast(spark, small):
 
 def test_sorting_a_report_does_not_work_it_out_again(spark, small):
     trips = store_for(spark, small).trips()
-    for report in (fleet.trips_under_way,):
+    for report in (fleet.trips_under_way, fares.overcharged_trips):
         text = plan_text(report(trips))
         assert "Sort" in text and "Join" not in text and "Window" not in text
 
