@@ -143,3 +143,9 @@ def test_hash_path_equals_whole_row_grouping(spark, odd):
     assert a.filter(kept).exceptAll(b.filter(kept)).count() == 0 and b.filter(kept).exceptAll(a.filter(kept)).count() == 0
     sums = lambda g: sorted(g.groupBy(cleaning.REASON).agg(F.sum(cleaning.COPIES)).collect(), key=str)
     assert sums(a) == sums(b)
+
+
+def test_duration_is_worked_out_once_for_all_rules(spark):
+    tagged = cleaning.tag_reasons(spark.createDataFrame([raw_row()], RAW_SCHEMA))
+    assert tagged.columns == [*RAW_SCHEMA.fieldNames(), cleaning.REASON]
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().lower().count("timestampdiff") == 1
