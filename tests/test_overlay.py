@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from meterline.functions.location import ZoneMap
 from meterline.functions.overlay import EXACT, TOUCH, Overlay
 from meterline.operators import geometry
 
@@ -99,3 +101,15 @@ def test_hotspots_on_a_grid(spark):
         trips_there, neighbours, score = found[zone, 8]
         assert neighbours == k - 1
         assert math.isclose(score, (around - mean * k) / (spread * math.sqrt((9 * k - k * k) / 8)))
+
+
+def test_only_points_near_borders_are_compared_with_edges(spark, monkeypatch):
+    slanted = [[[[300.0, 20.0], [380.0, 90.0], [310.0, 160.0], [300.0, 20.0]]]]
+    shapes = {7: [box(0, 0, 100, 100, box(40, 40, 20, 20))], 3: [box(90, 0, 60, 100, back=True)], 5: [box(150, 0, 50, 80, points=4)], 9: [slanted]}
+    zones = ZoneMap(table(spark, shapes))
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.uniform(-20, 400, (20_000, 2)), draw.integers(-2, 40, (2_000, 2)) * 10.0, [[1e300, -1e300]]])
+    expected, compared = zones.compared(points), []
+    monkeypatch.setattr(zones, "compared", lambda some, plain=zones.compared: compared.append(len(some)) or plain(some))
+    assert (zones.zones(points) == expected).all() and set(expected) == {0, 3, 5, 7, 9}
+    assert sum(compared) < len(points) / 3
